@@ -71,17 +71,48 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table has been written at `path`."""
+    """True when a Parquet table has been committed at `path`."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath)) and bool(
-        fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
-        or len(fs.listStatus(hpath)) > 0
-    )
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")))
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Drop and recreate a named query over the written tables."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def merge_latest_into(
+    incoming: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    order_by: Sequence,
+    partition_col: str,
+    partition_expr,
+) -> DataFrame:
+    """Upsert: keep the latest row per key across the table and `incoming`.
+
+    The table is partitioned by `partition_col` (derived from the key by
+    `partition_expr`).  Only partitions that receive rows are read, merged and
+    rewritten; the merged rows are checkpointed first so the rewrite never
+    reads the files it replaces.  Merging the same rows again changes nothing.
+    Returns the merged rows of the touched partitions.
+    """
+    from dashlake.operators.dedup import latest_per_key
+
+    spark = incoming.sparkSession
+    staged = incoming.withColumn(partition_col, partition_expr)
+    payload = [c for c in staged.columns if c not in keys]
+    if table_exists(spark, path):
+        existing = spark.read.parquet(path)
+        # Partition values come back from folder names; restore the written type.
+        existing = existing.withColumn(
+            partition_col, existing[partition_col].cast(staged.schema[partition_col].dataType))
+        touched = staged.select(partition_col).distinct()
+        existing = existing.join(touched, partition_col, "left_semi").select(*staged.columns)
+        staged = existing.unionByName(staged)
+    merged = latest_per_key(staged, keys, order_by, payload).checkpoint()
+    overwrite_partitions(merged, path, [partition_col])
+    return merged.select(*[c for c in merged.columns if c != partition_col])
