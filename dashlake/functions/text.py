@@ -56,7 +56,7 @@ def to_date_strict(c: ColumnLike, formats: dict[str, str] | None = None) -> Colu
     c = col_of(c)
     expr = None
     for pattern, fmt in (formats or DATE_FORMATS).items():
-        parsed = F.try_to_date(c, F.lit(fmt))
+        parsed = F.try_to_date(c, fmt)
         expr = F.when(c.rlike(pattern), parsed) if expr is None else expr.when(
             c.rlike(pattern), parsed)
     return expr

@@ -43,8 +43,10 @@ def _sort_key(row):
     for v in row:
         if v is None:
             out.append((0, ""))
-        elif isinstance(v, (int, float, decimal.Decimal)) and not isinstance(v, bool):
-            out.append((1, float(f"{float(v):.6g}")))
+        elif isinstance(v, int) and not isinstance(v, bool):
+            out.append((1, float(v)))
+        elif isinstance(v, (float, decimal.Decimal)):
+            out.append((1, float(f"{float(v):.9g}")))
         else:
             out.append((2, str(v)))
     return out
