@@ -36,12 +36,12 @@ CURRENT_TABLE_COLUMNS = energy.READING_COLUMNS
 def upsert_readings(incoming: DataFrame, table_path: str) -> DataFrame:
     """Merge readings into the current interval table (latest publication wins).
 
-    The table is partitioned by interval day, and only days that receive
+    The table is partitioned by interval month, and only months that receive
     readings are rewritten.
     """
     return merge_latest_into(
         incoming.select(*CURRENT_TABLE_COLUMNS), table_path, energy.KEYS, ["published_at"],
-        "interval_date", F.to_date("interval_start"))
+        "interval_month", F.date_format("interval_start", "yyyy-MM"))
 
 
 def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:

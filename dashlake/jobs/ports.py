@@ -11,14 +11,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dashlake.operators.quality import orphan_keys
 from dashlake.operators.time_intelligence import date_bounds
 from dashlake.plans import ports
 from dashlake.sources.sinks import (
-    merge_latest_into, new_run_folder, publish_view, rebuild_table,
+    append_table, merge_latest_into, new_run_folder, overwrite_partitions, publish_view, rebuild_table,
+    table_exists,
 )
 from dashlake.sources.tables import read_table
 
@@ -262,3 +263,78 @@ def port_kpis(spark: SparkSession, data_dir: str, year: int | None = None, quart
 def port_data_through(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     lo, hi = calendar_bounds(spark, data_dir)
     return ports.port_data_through(current(spark, data_dir), lo, hi, year)
+
+
+# --- incremental loading of monthly files --------------------------------------------
+
+MEMBER_KEY = ["id_key", "name_key"]
+
+
+def member_keys(df: DataFrame) -> DataFrame:
+    """Member identity: port_id with NULL as empty, and the upper-cased name."""
+    return df.withColumns({"id_key": F.coalesce("port_id", F.lit("")), "name_key": F.upper("port_name")})
+
+
+def apply_port_files(spark: SparkSession, clean_rows: DataFrame, warehouse: str) -> int:
+    """Apply every monthly file not yet recorded in the warehouse; return how many.
+
+    Pending files are applied in ascending name order in one pass: a member
+    new to the dimension takes its first pending file, and new members are
+    numbered after the largest key by (first file, port id, upper-cased name),
+    which is the numbering file-by-file application would give.  Existing
+    members are never updated.  The files' port-days are written to the fact
+    partition of their file, and the file names are recorded last, so a
+    restart after a failure reapplies the unrecorded files with no change to
+    what was already written.
+    """
+    dim_path = os.path.join(warehouse, "dim_port")
+    fact_path = os.path.join(warehouse, "fact_port_days")
+    done_path = os.path.join(warehouse, "processed_files")
+    rows = member_keys(clean_rows)
+    if table_exists(spark, done_path):
+        rows = rows.join(spark.read.parquet(done_path), "source_file", "left_anti")
+    rows = rows.checkpoint()
+    files = rows.select("source_file").distinct()
+    if files.isEmpty():
+        return 0
+    per_file = rows.groupBy(*MEMBER_KEY, "source_file").agg(
+        F.min("port_id").alias("port_id"), F.min("port_name").alias("port_name"), F.min("iso3").alias("iso3"))
+    first = per_file.groupBy(*MEMBER_KEY).agg(
+        F.min(F.struct("source_file", "port_id", "port_name", "iso3")).alias("f"))
+    first = first.select(*MEMBER_KEY, F.col("f.source_file").alias("first_file"), "f.port_id",
+                         "f.port_name", "f.iso3")
+    if table_exists(spark, dim_path):
+        dim = spark.read.parquet(dim_path)
+        first = first.join(dim.select(*MEMBER_KEY), MEMBER_KEY, "left_anti")
+        top = dim.agg(F.max("port_key")).first()[0] or 0
+    else:
+        top = 0
+    # Numbered over new members only, one row per member.
+    order = Window.orderBy("first_file", "id_key", "name_key")
+    new = first.withColumn("port_key", (F.row_number().over(order) + F.lit(top)).cast("int"))
+    append_table(new.select("port_key", "port_id", "port_name", "iso3", "first_file", *MEMBER_KEY), dim_path)
+    dim = spark.read.parquet(dim_path).select("port_key", *MEMBER_KEY)
+    fact = rows.join(dim, MEMBER_KEY).select(
+        "port_key", "activity_date", *ports.MEASURE_COLUMNS, "object_id", "source_file")
+    overwrite_partitions(fact, fact_path, ["source_file"])
+    append_table(files, done_path)
+    return files.count()
+
+
+def load_port_files_in_order(spark: SparkSession, clean_rows: DataFrame, warehouse: str,
+                             one_file_at_a_time: bool = False) -> DataFrame:
+    """Bring the warehouse up to date with all files and return the port dimension."""
+    if one_file_at_a_time:
+        names = sorted(r[0] for r in clean_rows.select("source_file").distinct().collect())
+        for name in names:
+            apply_port_files(spark, clean_rows.filter(F.col("source_file") == name), warehouse)
+    else:
+        apply_port_files(spark, clean_rows, warehouse)
+    return spark.read.parquet(os.path.join(warehouse, "dim_port")).select(
+        "port_key", "port_id", "port_name", "iso3", "first_file")
+
+
+def port_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every monthly file into a new warehouse and return the port dimension."""
+    warehouse = new_run_folder(spark, "port_incremental_load")
+    return load_port_files_in_order(spark, clean(spark, data_dir), warehouse)

@@ -221,8 +221,20 @@ SELECT zone_id, interval_start, CAST(interval_start AS DATE) AS date, strftime(i
 FROM cur
 """)
 
+ENERGY_STREAM_INGEST = _with_cur(
+    "SELECT zone_id, interval_start, published_at, net_demand, renewable, generation, carbon_intensity FROM cur")
+
+ENERGY_STREAM_DAILY_MATCH = _with_cur(f"""
+SELECT zone_id, date, load_mwh, matched_mwh, residual_mwh, {_div('matched_mwh', 'load_mwh')} AS match_ratio
+FROM (SELECT zone_id, CAST(interval_start AS DATE) AS date, sum({L}) * 0.5 AS load_mwh,
+             sum({MATCHED}) * 0.5 AS matched_mwh, sum({RESIDUAL}) * 0.5 AS residual_mwh
+      FROM cur GROUP BY 1, 2)
+""")
+
 # Reference SQL per report name.
 ENERGY_SQL = {
+    "energy_stream_ingest": ENERGY_STREAM_INGEST,
+    "energy_stream_daily_match": ENERGY_STREAM_DAILY_MATCH,
     "energy_revision_upsert": ENERGY_REVISION_UPSERT,
     "energy_calendar": ENERGY_CALENDAR,
     "fuel_unpivot_long": FUEL_UNPIVOT_LONG,

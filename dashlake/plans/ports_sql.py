@@ -319,8 +319,30 @@ SELECT port_id, max(activity_date) AS data_through,
 FROM cur GROUP BY port_id
 """)
 
+PORT_INCREMENTAL_LOAD = _q_base("""
+, per_file AS (SELECT coalesce(port_id, '') AS id_key, upper(port_name) AS name_key, source_file,
+                      min(port_id) AS port_id, min(port_name) AS port_name, min(iso3) AS iso3
+               FROM clean GROUP BY 1, 2, 3),
+first_seen AS (SELECT * FROM per_file
+               QUALIFY row_number() OVER (PARTITION BY id_key, name_key ORDER BY source_file) = 1)
+SELECT CAST(row_number() OVER (ORDER BY source_file, id_key, name_key) AS INTEGER) AS port_key,
+       port_id, port_name, iso3, source_file AS first_file
+FROM first_seen
+""")
+
+PORT_STREAM_FILE_INGEST = _q_base(
+    'SELECT port_id, activity_date, port_name, iso3, portcalls, "import", "export", object_id, source_file FROM cur')
+
+_DAY_TRADE = _blank_add('"import"', '"export"')
+
+PORT_STREAM_DAILY_CALLS = _q_base(
+    f"SELECT port_id, activity_date, portcalls AS port_calls, {_DAY_TRADE} AS trade_volume FROM cur")
+
 # Reference SQL per report name.
 PORTS_SQL = {
+    "port_incremental_load": PORT_INCREMENTAL_LOAD,
+    "port_stream_file_ingest": PORT_STREAM_FILE_INGEST,
+    "port_stream_daily_calls": PORT_STREAM_DAILY_CALLS,
     "port_days_upsert": PORT_DAYS_UPSERT,
     "port_unpivot_long": PORT_UNPIVOT_LONG,
     "port_warehouse_build": PORT_WAREHOUSE_BUILD,

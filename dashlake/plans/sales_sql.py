@@ -114,8 +114,13 @@ ITEM_REVENUE_RANK_BY_MONTH = _with_clean(
     f"FROM (SELECT strftime(order_date, '%Y-%m') AS year_month, item_name, {_REV} AS revenue, "
     f"{_UNITS} AS units FROM clean GROUP BY 1, 2)")
 
+SALES_STREAM_HOURLY_ORDERS = _with_clean(
+    "SELECT order_date, CAST(hour(order_ts) AS INTEGER) AS order_hour, CAST(count(DISTINCT order_id) AS BIGINT) AS orders, "
+    f"{_UNITS} AS units, {_REV} AS revenue FROM clean GROUP BY 1, 2")
+
 # Reference SQL per report name.
 SALES_SQL = {
+    "sales_stream_hourly_orders": SALES_STREAM_HOURLY_ORDERS,
     "sales_order_lines_load": SALES_ORDER_LINES_LOAD,
     "sales_kpis": SALES_KPIS,
     "sales_kpis_by_month": SALES_KPIS_BY_MONTH,

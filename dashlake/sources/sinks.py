@@ -8,6 +8,7 @@ so every executor and a restarted driver see the same files.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 from collections.abc import Sequence
 
@@ -22,6 +23,11 @@ def shared_root(spark: SparkSession) -> str:
     of that machine.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; use a fresh folder.
+        root = tempfile.mkdtemp(prefix="dashlake-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
@@ -36,6 +42,16 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_root(spark), "dashlake", job, uuid.uuid4().hex)
 
 
+def balanced_by(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Group rows by the output partition columns before a partitioned write.
+
+    A rebalance lets adaptive execution merge small partitions and split a
+    skewed one, so each table partition gets few files without sending a hot
+    partition value to a single task.
+    """
+    return df.hint("rebalance", *cols)
+
+
 def rebuild_table(
     df: DataFrame,
     path: str,
@@ -43,6 +59,8 @@ def rebuild_table(
     sort_within: Sequence[str] | None = None,
 ) -> DataFrame:
     """Full refresh: replace the table's files and return it read back."""
+    if partition_by:
+        df = balanced_by(df, partition_by)
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
     writer = df.write.mode("overwrite")
@@ -56,7 +74,7 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] | None =
     """Insert the rows of a query result into a table, creating it if needed."""
     writer = df.write.mode("append")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = balanced_by(df, partition_by).write.mode("append").partitionBy(*partition_by)
     writer.parquet(path)
 
 
@@ -66,16 +84,18 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     Re-running the same write leaves the table unchanged, which is what makes
     a replayed batch harmless.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (balanced_by(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table has been committed at `path`."""
+    """True when a table folder at `path` holds data files or partition folders."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")))
+    if not fs.exists(hpath):
+        return False
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -116,3 +136,36 @@ def merge_latest_into(
     merged = latest_per_key(staged, keys, order_by, payload).checkpoint()
     overwrite_partitions(merged, path, [partition_col])
     return merged.select(*[c for c in merged.columns if c != partition_col])
+
+
+def append_new_keys(
+    incoming: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    partition_col: str,
+    partition_expr,
+) -> DataFrame:
+    """Append rows whose key is not yet in the table; return the touched partitions.
+
+    For tables whose rows never change once written (a repeated key is an
+    identical copy): only the key columns of the touched partitions are read
+    for the anti-join, and nothing already written is rewritten.  Appending
+    the same rows again adds nothing.
+    """
+    spark = incoming.sparkSession
+    staged = incoming.withColumn(partition_col, partition_expr).dropDuplicates(list(keys))
+    exists = table_exists(spark, path)
+    if exists:
+        written = spark.read.parquet(path)
+        written = written.withColumn(
+            partition_col, written[partition_col].cast(staged.schema[partition_col].dataType))
+        touched = staged.select(partition_col).distinct()
+        known = written.join(touched, partition_col, "left_semi").select(*keys)
+        staged = staged.join(known, list(keys), "left_anti")
+    staged = staged.checkpoint()
+    append_table(staged, path, [partition_col])
+    touched = staged.select(partition_col).distinct()
+    table = spark.read.parquet(path)
+    table = table.withColumn(partition_col, table[partition_col].cast(staged.schema[partition_col].dataType))
+    return table.join(touched, partition_col, "left_semi").select(
+        *[c for c in staged.columns if c != partition_col], partition_col)
