@@ -153,14 +153,16 @@ def orders_by_hour(lines: DataFrame) -> DataFrame:
         orders().alias("total_orders"))
 
 
-def approx_orders_by_day(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct orders per day from a fixed-size sketch per day.
+def approx_orders_by_day(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct orders per day from a bounded-size HLL sketch per day.
 
-    The sketch merges across tasks, so a busy day never gathers its order ids
-    in one place; with rsd 0.01 the estimate is within a few percent.
+    Each task builds a sketch per day and only sketches are shuffled and
+    merged, so a busy day never gathers its order ids in one place.  The
+    sketch counts exactly while a day is small and has a relative standard
+    error of about 1.04 / sqrt(2^lg_config_k) (0.8% at the default) beyond.
     """
-    return lines.groupBy("order_date").agg(
-        F.approx_count_distinct("order_id", rsd).cast("bigint").alias("approx_orders"))
+    sketch = F.hll_sketch_agg("order_id", lg_config_k)
+    return lines.groupBy("order_date").agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("approx_orders"))
 
 
 def revenue_share(lines: DataFrame, by: str) -> DataFrame:
