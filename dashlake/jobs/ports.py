@@ -36,8 +36,13 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return ports.clean_port_rows(typed(spark, data_dir))
 
 
-def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ports.current_port_days(clean(spark, data_dir))
+def current(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """Current port-days carrying only `columns` (default: all) through the merge shuffle."""
+    return ports.current_port_days(clean(spark, data_dir), columns)
+
+
+ALL_TRADE = ["portcalls", "import", "export"]
+REAL_CALLS = [f"portcalls{s}" for _, s, _ in ports.REAL_TYPES]
 
 
 def calendar_bounds(spark: SparkSession, data_dir: str) -> tuple[dt.date, dt.date]:
@@ -155,7 +160,7 @@ def port_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reports ---------------------------------------------------------------------
 
 def port_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ports.port_dimension_members(current(spark, data_dir))
+    return ports.port_dimension_members(current(spark, data_dir, ["port_name", "country", "iso3"]))
 
 
 def port_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,43 +168,43 @@ def port_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def port_unpivot_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ports.port_unpivot_long(current(spark, data_dir))
+    return ports.port_unpivot_long(current(spark, data_dir, ["port_name", "iso3", *ports.MEASURE_COLUMNS]))
 
 
 def vessel_type_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ports.vessel_type_matrix(current(spark, data_dir))
+    return ports.vessel_type_matrix(current(spark, data_dir, ports.MEASURE_COLUMNS))
 
 
 def port_trade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ports.port_trade_summary(current(spark, data_dir))
+    return ports.port_trade_summary(current(spark, data_dir, ["port_name", *ALL_TRADE]))
 
 
 def country_trade_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ports.country_trade_by_year(current(spark, data_dir))
+    return ports.country_trade_by_year(current(spark, data_dir, ["iso3", *ports.MEASURE_COLUMNS]))
 
 
 def container_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ports.container_share_by_month(current(spark, data_dir))
+    return ports.container_share_by_month(current(spark, data_dir, REAL_CALLS))
 
 
 def vessel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ports.vessel_mix(current(spark, data_dir))
+    return ports.vessel_mix(current(spark, data_dir, REAL_CALLS))
 
 
 def port_seasonality_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ports.port_seasonality_matrix(current(spark, data_dir))
+    return ports.port_seasonality_matrix(current(spark, data_dir, ["portcalls"]))
 
 
 def monthly_trade_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ports.monthly_trade_balance(current(spark, data_dir))
+    return ports.monthly_trade_balance(current(spark, data_dir, ["import", "export"]))
 
 
 def port_reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ports.port_reconcile_totals(current(spark, data_dir))
+    return ports.port_reconcile_totals(current(spark, data_dir, ports.MEASURE_COLUMNS))
 
 
 def top_ports_by_trade(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    return ports.top_ports_by_trade(current(spark, data_dir), n)
+    return ports.top_ports_by_trade(current(spark, data_dir, ["port_name", "iso3", *ALL_TRADE]), n)
 
 
 def port_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,33 +241,35 @@ def port_rows_preview(spark: SparkSession, data_dir: str, port_id: str | None =
     return ports.port_rows_preview(clean(spark, data_dir), port_id, n)
 
 
-def _calendar_report(fn):
+def _calendar_report(fn, columns):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
         lo, hi = calendar_bounds(spark, data_dir)
-        return fn(current(spark, data_dir), lo, hi)
+        return fn(current(spark, data_dir, columns), lo, hi)
     run.__name__ = fn.__name__
     run.__doc__ = fn.__doc__
     return run
 
 
-port_daily_trend = _calendar_report(ports.port_daily_trend)
-calls_rolling_7d_by_type = _calendar_report(ports.calls_rolling_7d_by_type)
-port_calls_to_date = _calendar_report(ports.port_calls_to_date)
-port_trade_to_date = _calendar_report(ports.port_trade_to_date)
-trade_yoy_daily = _calendar_report(ports.trade_yoy_daily)
-trade_yoy_monthly = _calendar_report(ports.trade_yoy_monthly)
-trade_ytd_yoy = _calendar_report(ports.trade_ytd_yoy)
+port_daily_trend = _calendar_report(ports.port_daily_trend, ALL_TRADE)
+calls_rolling_7d_by_type = _calendar_report(ports.calls_rolling_7d_by_type, ports.CALL_COLUMNS)
+port_calls_to_date = _calendar_report(ports.port_calls_to_date, ALL_TRADE)
+port_trade_to_date = _calendar_report(ports.port_trade_to_date, ALL_TRADE)
+trade_yoy_daily = _calendar_report(ports.trade_yoy_daily, ALL_TRADE)
+trade_yoy_monthly = _calendar_report(ports.trade_yoy_monthly, ALL_TRADE)
+trade_ytd_yoy = _calendar_report(ports.trade_ytd_yoy, ALL_TRADE)
 
 
 def port_kpis(spark: SparkSession, data_dir: str, year: int | None = None, quarter: int | None = None,
               vessel_type: str = "All") -> DataFrame:
     lo, hi = calendar_bounds(spark, data_dir)
-    return ports.port_kpis(current(spark, data_dir), lo, hi, year, quarter, vessel_type)
+    suffix = {n: s for n, s, _ in ports.VESSEL_TYPES}[vessel_type]
+    cols = sorted({f"portcalls{suffix}", f"import{suffix}", f"export{suffix}", "import", "export"})
+    return ports.port_kpis(current(spark, data_dir, cols), lo, hi, year, quarter, vessel_type)
 
 
 def port_data_through(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     lo, hi = calendar_bounds(spark, data_dir)
-    return ports.port_data_through(current(spark, data_dir), lo, hi, year)
+    return ports.port_data_through(current(spark, data_dir, []), lo, hi, year)
 
 
 # --- incremental loading of monthly files --------------------------------------------

@@ -119,7 +119,7 @@ def delivery_order() -> list[Column]:
 
 def current_port_days(clean: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per (port_id, activity_date): the latest delivery; NULL port_id is one id."""
-    return latest_per_key(clean, DAY_KEYS, delivery_order(), columns or CURRENT_COLUMNS)
+    return latest_per_key(clean, DAY_KEYS, delivery_order(), CURRENT_COLUMNS if columns is None else columns)
 
 
 # --- dimensions ------------------------------------------------------------------------

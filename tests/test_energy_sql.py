@@ -6,6 +6,7 @@ import pytest
 
 from dashlake.jobs import energy as jobs
 from dashlake.plans.energy_sql import ENERGY_SQL
+from dashlake.streaming import energy_stream
 
 from .support import assert_same_rows
 
@@ -14,5 +15,6 @@ from .support import assert_same_rows
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_energy_report_matches_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
-    df = getattr(jobs, name)(spark, data_dir)
+    run = getattr(jobs, name, None) or getattr(energy_stream, name)
+    df = run(spark, data_dir)
     assert_same_rows(df, ENERGY_SQL[name], data_dir)
