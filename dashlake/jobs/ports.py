@@ -176,7 +176,7 @@ def vessel_type_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def port_trade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ports.port_trade_summary(current(spark, data_dir, ["port_name", *ALL_TRADE]))
+    return ports.port_trade_summary(current(spark, data_dir, ["port_name", "iso3", *ALL_TRADE]))
 
 
 def country_trade_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

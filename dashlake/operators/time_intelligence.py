@@ -85,3 +85,19 @@ def period_to_date_sum(value: str, series: Sequence[str], date_col: str, period:
     w = (Window.partitionBy(*series, start).orderBy(F.col(date_col))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return F.sum(value).over(w)
+
+
+def value_one_year_earlier(value: str, series: Sequence[str], date_col: str) -> Column:
+    """`value` of the same series on the same day one year earlier (29 Feb -> 28 Feb).
+
+    Needs one row per series and day.  The earlier day lies 365 or 366 days
+    back, so two single-row range frames cover it and the right one is picked
+    per row; both share one window partitioning and sort, so no self-join is
+    needed.  NULL when the series has no row on that day.
+    """
+    d = F.col(date_col)
+    base = Window.partitionBy(*series).orderBy(F.unix_date(d))
+    gap = F.datediff(d, F.add_months(d, -12))
+    back_365 = F.first(value).over(base.rangeBetween(-365, -365))
+    back_366 = F.first(value).over(base.rangeBetween(-366, -366))
+    return F.when(gap == 365, back_365).when(gap == 366, back_366)

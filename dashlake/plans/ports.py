@@ -33,7 +33,7 @@ from dashlake.operators.quality import differs_within_group, null_counts, rule_v
 from dashlake.operators.ranking import top_n, top_n_per_group
 from dashlake.operators.reshape import unpivot_members
 from dashlake.operators.time_intelligence import (
-    attach_daily, calendar_grid, date_spine, period_to_date_sum, rolling_days_sum,
+    attach_daily, calendar_grid, date_spine, period_to_date_sum, rolling_days_sum, value_one_year_earlier,
 )
 
 # Vessel types in key order: (name, column suffix, key).
@@ -260,10 +260,20 @@ def vessel_type_matrix(current: DataFrame) -> DataFrame:
 
 def port_trade_summary(current: DataFrame) -> DataFrame:
     """Yearly trade measures per port from the All rows (each port-day once)."""
+    return _port_year_sums(current).select("port_id", "year", "port_name", *trade_columns("c", "i", "e"))
+
+
+def _port_year_sums(current: DataFrame) -> DataFrame:
+    """All-type sums per port and year, with the port's name and iso3 over all its rows.
+
+    The port-wide attributes come from a window over the aggregated rows (one
+    per port and year), so the port-days are read and merged only once.
+    """
     sums = current.groupBy("port_id", F.year("activity_date").alias("year")).agg(
-        F.sum("portcalls").alias("c"), F.sum("import").alias("i"), F.sum("export").alias("e"))
-    named = join_on_port(sums, port_names(current))
-    return named.select("port_id", "year", "port_name", *trade_columns("c", "i", "e"))
+        F.sum("portcalls").alias("c"), F.sum("import").alias("i"), F.sum("export").alias("e"),
+        F.min("port_name").alias("_name"), F.min("iso3").alias("_iso3"))
+    port = Window.partitionBy("port_id")
+    return sums.withColumns({"port_name": F.min("_name").over(port), "iso3": F.min("_iso3").over(port)})
 
 
 def country_trade_by_year(current: DataFrame) -> DataFrame:
@@ -336,9 +346,9 @@ def port_reconcile_totals(current: DataFrame) -> DataFrame:
 
 def top_ports_by_trade(current: DataFrame, n: int = 10) -> DataFrame:
     """The n ports with the most trade per (iso3 of the port, year)."""
-    summary = port_trade_summary(current).filter(F.col("trade_volume").isNotNull())
-    iso = current.groupBy("port_id").agg(F.min("iso3").alias("iso3"))
-    ranked = top_n_per_group(join_on_port(summary, iso), ["iso3", "year"],
+    summary = _port_year_sums(current).select(
+        "port_id", "year", "iso3", *trade_columns("c", "i", "e")).filter(F.col("trade_volume").isNotNull())
+    ranked = top_n_per_group(summary, ["iso3", "year"],
                              [F.col("trade_volume").desc(), F.col("port_id").asc_nulls_last()], n)
     return ranked.select("iso3", "year", "rank", "port_id", "trade_volume", "port_calls")
 
@@ -490,18 +500,11 @@ def _growth(cur: str, prior: str) -> Column:
     return ratio(F.coalesce(F.col(cur), F.lit(0.0)) - F.col(prior), F.col(prior))
 
 
-def _prior_lookup(grid: DataFrame, values: DataFrame, value: str, out: str) -> DataFrame:
-    """Attach `value` of the same port on the same day one year earlier."""
-    shifted = grid.withColumn("__prior", same_day_last_year("date"))
-    prior = values.select("port_id", F.col("date").alias("__prior"), F.col(value).alias(out))
-    return attach_daily(shifted, prior, ["port_id"], date_col="__prior").drop("__prior")
-
-
 def trade_yoy_daily(current: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
     """Day-level trade growth against the same day a year earlier (29 Feb vs 28 Feb)."""
     daily = daily_all(current).select("port_id", "date", F.col("trade_volume").alias("trade"))
     days = attach_daily(port_calendar_grid(current, lo, hi), daily, ["port_id"])
-    with_prior = _prior_lookup(days, daily, "trade", "prior_trade")
+    with_prior = days.withColumn("prior_trade", value_one_year_earlier("trade", ["port_id"], "date"))
     return with_prior.select("port_id", "date", "trade", "prior_trade",
                              _growth("trade", "prior_trade").alias("yoy_growth"))
 
@@ -509,7 +512,7 @@ def trade_yoy_daily(current: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
 def trade_ytd_yoy(current: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
     """Year-to-date trade against the year-to-date of the same day last year."""
     ytd = trade_to_date(current, lo, hi).select("port_id", "date", "trade_ytd")
-    with_prior = _prior_lookup(ytd, ytd, "trade_ytd", "prior_ytd")
+    with_prior = ytd.withColumn("prior_ytd", value_one_year_earlier("trade_ytd", ["port_id"], "date"))
     return with_prior.select("port_id", "date", "trade_ytd", "prior_ytd",
                              _growth("trade_ytd", "prior_ytd").alias("ytd_growth"))
 
