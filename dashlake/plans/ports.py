@@ -527,15 +527,14 @@ def trade_yoy_monthly(current: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame
     ports = current.select("port_id").distinct()
     grid = ports.select("port_id", F.explode(F.sequence(
         F.lit(lo.replace(day=1)), F.lit(hi.replace(day=1)), F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    cur = attach_daily(grid, months.select("port_id", "month", "trade"), ["port_id"], date_col="month")
-    shifted = cur.withColumn("__prior", F.add_months("month", -12))
-    last_month = F.lit(hi.replace(day=1))
-    prior_value = F.col("trade_to_day") if partial_end else F.col("trade")
-    prior = months.select("port_id", F.col("month").alias("__prior"), F.col("trade").alias("__full"),
-                          prior_value.alias("__cut"))
-    joined = attach_daily(shifted, prior, ["port_id"], date_col="__prior")
-    prior_trade = F.when(F.col("month") == last_month, F.col("__cut")).otherwise(F.col("__full"))
-    return joined.select(
+    # One row per port and month, so the same month a year earlier is 12 rows back.
+    rows = attach_daily(grid, months, ["port_id"], date_col="month")
+    back = Window.partitionBy("port_id").orderBy("month")
+    prior_full = F.lag("trade", 12).over(back)
+    prior_cut = F.lag("trade_to_day", 12).over(back)
+    is_last = F.col("month") == F.lit(hi.replace(day=1))
+    prior_trade = F.when(is_last & F.lit(partial_end), prior_cut).otherwise(prior_full)
+    return rows.select(
         "port_id", year_month("month").alias("year_month"), "trade", prior_trade.alias("prior_trade"),
     ).withColumn("yoy_growth", _growth("trade", "prior_trade"))
 
