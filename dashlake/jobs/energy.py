@@ -74,6 +74,10 @@ def energy_date_range_kpis(spark: SparkSession, data_dir: str,
     return energy.energy_date_range_kpis(raw_readings(spark, data_dir), start, end)
 
 
+def energy_kpis_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return energy.energy_kpis_by_year(current(spark, data_dir, CARBON_COLUMNS))
+
+
 def match_residual_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return energy.match_residual_by_day(current(spark, data_dir, MATCH_COLUMNS))
 

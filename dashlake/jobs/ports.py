@@ -207,6 +207,12 @@ def top_ports_by_trade(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
     return ports.top_ports_by_trade(current(spark, data_dir, ["port_name", "iso3", *ALL_TRADE]), n)
 
 
+def port_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows the load sets aside (no date or no port name), with the reason and file."""
+    return ports.quarantined_port_rows(typed(spark, data_dir)).select(
+        "object_id", "source_file", "port_id", "port_name", "activity_date", "reason")
+
+
 def port_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ports.port_null_counts(typed(spark, data_dir))
 

@@ -56,6 +56,12 @@ def sales_order_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out_dir, "clean_order_lines")).select(*sales.CLEAN_COLUMNS)
 
 
+def sales_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines the load sets aside (each line id once), with the reason."""
+    return sales.quarantined_order_lines(raw_order_lines(spark, data_dir)).select(
+        "line_id", "order_id", "item_code", "quantity", "unit_price", "total_price", "reason")
+
+
 def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sales_kpis(clean_lines(spark, data_dir))
 

@@ -166,6 +166,11 @@ def energy_kpis(current: DataFrame, by: Sequence[str]) -> DataFrame:
         "market_t", ratio("market_t", "load_mwh").alias("emissions_intensity"))
 
 
+def energy_kpis_by_year(current: DataFrame) -> DataFrame:
+    """The KPI cards per zone and calendar year of the interval start."""
+    return energy_kpis(current.withColumn("year", F.year("interval_start")), ["zone_id", "year"])
+
+
 def energy_date_range_kpis(raw: DataFrame, start: dt.date = dt.date(2020, 3, 1),
                            end: dt.date = dt.date(2020, 5, 31)) -> DataFrame:
     """KPI cards per zone for intervals starting in [start, end].

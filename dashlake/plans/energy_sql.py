@@ -231,8 +231,17 @@ FROM (SELECT zone_id, CAST(interval_start AS DATE) AS date, sum({L}) * 0.5 AS lo
       FROM cur GROUP BY 1, 2)
 """)
 
+ENERGY_KPIS_BY_YEAR = _with_cur(f"""
+SELECT zone_id, year, {_div('m', 'load_mwh')} AS match_ratio, load_mwh, renewable_mwh, market_t,
+       {_div('market_t', 'load_mwh')} AS emissions_intensity
+FROM (SELECT zone_id, year(interval_start) AS year, sum({MATCHED}) * 0.5 AS m, sum({L}) * 0.5 AS load_mwh,
+             sum({R}) * 0.5 AS renewable_mwh, sum({RESIDUAL} * 0.5 * carbon_intensity) / 1000 AS market_t
+      FROM cur GROUP BY 1, 2)
+""")
+
 # Reference SQL per report name.
 ENERGY_SQL = {
+    "energy_kpis_by_year": ENERGY_KPIS_BY_YEAR,
     "energy_stream_ingest": ENERGY_STREAM_INGEST,
     "energy_stream_daily_match": ENERGY_STREAM_DAILY_MATCH,
     "energy_revision_upsert": ENERGY_REVISION_UPSERT,

@@ -338,8 +338,16 @@ _DAY_TRADE = _blank_add('"import"', '"export"')
 PORT_STREAM_DAILY_CALLS = _q_base(
     f"SELECT port_id, activity_date, portcalls AS port_calls, {_DAY_TRADE} AS trade_volume FROM cur")
 
+PORT_QUARANTINE_REPORT = _q_base("""
+SELECT object_id, source_file, port_id, port_name, activity_date,
+       concat_ws(',', CASE WHEN activity_date IS NULL THEN 'date_null' END,
+                 CASE WHEN port_name IS NULL THEN 'port_name_null' END) AS reason
+FROM typed WHERE activity_date IS NULL OR port_name IS NULL
+""")
+
 # Reference SQL per report name.
 PORTS_SQL = {
+    "port_quarantine_report": PORT_QUARANTINE_REPORT,
     "port_incremental_load": PORT_INCREMENTAL_LOAD,
     "port_stream_file_ingest": PORT_STREAM_FILE_INGEST,
     "port_stream_daily_calls": PORT_STREAM_DAILY_CALLS,

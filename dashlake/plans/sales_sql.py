@@ -118,8 +118,18 @@ SALES_STREAM_HOURLY_ORDERS = _with_clean(
     "SELECT order_date, CAST(hour(order_ts) AS INTEGER) AS order_hour, CAST(count(DISTINCT order_id) AS BIGINT) AS orders, "
     f"{_UNITS} AS units, {_REV} AS revenue FROM clean GROUP BY 1, 2")
 
+SALES_QUARANTINE_REPORT = """
+SELECT line_id, order_id, item_code, quantity, unit_price, total_price,
+       CASE WHEN quantity IS NULL THEN 'quantity_null' WHEN quantity < 1 THEN 'quantity_below_1'
+            WHEN total_price IS NULL THEN 'total_price_null' ELSE 'total_price_mismatch' END AS reason
+FROM (SELECT DISTINCT ON (line_id) * FROM order_lines)
+WHERE quantity IS NULL OR quantity < 1 OR total_price IS NULL
+   OR total_price IS DISTINCT FROM unit_price * quantity
+"""
+
 # Reference SQL per report name.
 SALES_SQL = {
+    "sales_quarantine_report": SALES_QUARANTINE_REPORT,
     "sales_stream_hourly_orders": SALES_STREAM_HOURLY_ORDERS,
     "sales_order_lines_load": SALES_ORDER_LINES_LOAD,
     "sales_kpis": SALES_KPIS,
