@@ -21,7 +21,7 @@ from dashlake.sources.sinks import (
     append_table, merge_latest_into, new_run_folder, overwrite_partitions, publish_view, rebuild_table,
     table_exists,
 )
-from dashlake.sources.tables import read_table
+from dashlake.sources.tables import read_flat_file, read_table
 
 
 def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +66,19 @@ def load_port_rows(raw: DataFrame, out_dir: str) -> dict[str, str]:
     return paths
 
 
+def load_port_csv_files(spark: SparkSession, csv_path: str, out_dir: str) -> dict[str, str]:
+    """Load monthly CSV delivery files (header row, every column read as text).
+
+    The file name each row came from is kept as `source_file` when the files
+    do not carry that column themselves.
+    """
+    columns = [c for c in ports.RAW_COLUMNS if c != "source_file"]
+    raw = read_flat_file(spark, csv_path, columns + ["source_file"])
+    if raw.filter(F.col("source_file").isNotNull()).limit(1).count() == 0:
+        raw = raw.withColumn("source_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
+    return load_port_rows(raw.select(*ports.RAW_COLUMNS), out_dir)
+
+
 def port_raw_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and trim raw deliveries into the clean staging table and return it."""
     paths = load_port_rows(raw_rows(spark, data_dir), new_run_folder(spark, "port_raw_clean_load"))
