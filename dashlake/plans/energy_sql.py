@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the energy reports, over raw `grid_intervals`."""
+"""Check SQL (DuckDB dialect) for the energy reports, over raw `grid_intervals`."""
 
 from __future__ import annotations
 
@@ -239,7 +239,7 @@ FROM (SELECT zone_id, year(interval_start) AS year, sum({MATCHED}) * 0.5 AS m, s
       FROM cur GROUP BY 1, 2)
 """)
 
-# Reference SQL per report name.
+# Check SQL per report name.
 ENERGY_SQL = {
     "energy_kpis_by_year": ENERGY_KPIS_BY_YEAR,
     "energy_stream_ingest": ENERGY_STREAM_INGEST,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the port reports, over raw `port_days_raw`."""
+"""Check SQL (DuckDB dialect) for the port reports, over raw `port_days_raw`."""
 
 from __future__ import annotations
 
@@ -345,7 +345,7 @@ SELECT object_id, source_file, port_id, port_name, activity_date,
 FROM typed WHERE activity_date IS NULL OR port_name IS NULL
 """)
 
-# Reference SQL per report name.
+# Check SQL per report name.
 PORTS_SQL = {
     "port_quarantine_report": PORT_QUARANTINE_REPORT,
     "port_incremental_load": PORT_INCREMENTAL_LOAD,

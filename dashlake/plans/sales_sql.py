@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sales reports.
+"""Check SQL (DuckDB dialect) for the sales reports.
 
 Each constant states a report's result independently of the DataFrame code,
 over the raw `order_lines` table, and the tests compare the two.  Rounded
@@ -127,7 +127,7 @@ WHERE quantity IS NULL OR quantity < 1 OR total_price IS NULL
    OR total_price IS DISTINCT FROM unit_price * quantity
 """
 
-# Reference SQL per report name.
+# Check SQL per report name.
 SALES_SQL = {
     "sales_quarantine_report": SALES_QUARANTINE_REPORT,
     "sales_stream_hourly_orders": SALES_STREAM_HOURLY_ORDERS,

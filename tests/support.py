@@ -67,7 +67,7 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 
 def assert_same_rows(df, sql: str, data_dir: str, ordered: bool = False) -> None:
-    """The DataFrame and the reference SQL give the same columns and rows."""
+    """The DataFrame and the check SQL give the same columns and rows."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_result(sql, data_dir)
     d_rows = [tuple(_norm(v) for v in r) for r in d_rows]

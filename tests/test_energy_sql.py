@@ -1,4 +1,4 @@
-"""Every energy report matches its reference SQL on the sf0.01 and odd tables."""
+"""Every energy report matches its check SQL on the sf0.01 and odd tables."""
 
 from __future__ import annotations
 
