@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB and compare with a DataFrame."""
+"""Comparison helpers: run check SQL in DuckDB and compare with a DataFrame."""
 
 from __future__ import annotations
 
