@@ -71,10 +71,10 @@ def current_intervals(raw: DataFrame, columns: Sequence[str] | None = None) -> D
 
 def in_date_range(raw: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Readings whose interval starts on a day in [start, end], as a scan-level range filter."""
-    lo = dt.datetime.combine(start, dt.time())
-    hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
+    lo = F.expr(f"TIMESTAMP_NTZ '{start.isoformat()} 00:00:00'")
+    hi = F.expr(f"TIMESTAMP_NTZ '{(end + dt.timedelta(days=1)).isoformat()} 00:00:00'")
     ts = F.col("interval_start")
-    return raw.filter((ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz")))
+    return raw.filter((ts >= lo) & (ts < hi))
 
 
 def with_interval_keys(df: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from dashlake.functions.arith import add_blank, ratio, sub_blank, sum_ignoring_nulls
 from dashlake.functions.calendar import (
-    WEEKDAY_NAMES, date_key, iso_week, month_name, same_day_last_year, weekday_name,
+    WEEKDAY_NAMES, date_key, day_label, iso_week, month_name, same_day_last_year, weekday_name,
     year_month,
 )
 from dashlake.functions.text import (
@@ -588,7 +588,8 @@ def port_kpis(current: DataFrame, lo: dt.date, hi: dt.date, year: int | None = N
 def port_data_through(current: DataFrame, lo: dt.date, hi: dt.date, year: int | None = None) -> DataFrame:
     """Latest activity date per port in the selection and the period label."""
     first, last = selection_bounds(lo, hi, year, None)
-    label = f"Reporting period  ({first.strftime('%d %b %Y')} → {last.strftime('%d %b %Y')})"
+    label = F.concat(F.lit("Reporting period  ("), day_label(F.lit(first)), F.lit(" → "),
+                     day_label(F.lit(last)), F.lit(")"))
     sel = current.filter(F.col("activity_date").between(F.lit(first), F.lit(last)))
     return sel.groupBy("port_id").agg(F.max("activity_date").alias("data_through")).withColumn(
-        "period_label", F.lit(label))
+        "period_label", label)

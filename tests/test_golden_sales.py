@@ -99,3 +99,17 @@ def test_approx_orders_within_five_percent(spark, sf001):
     both = exact.join(approx, "order_date", "full").collect()
     assert all(r.exact is not None and r.approx_orders is not None for r in both)
     assert all(abs(r.approx_orders - r.exact) <= 0.05 * r.exact for r in both)
+
+
+def test_dashboard_refresh_writes_every_table(spark, sf0001):
+    import tempfile
+
+    from dashlake.jobs.sales import DASHBOARD_TABLES, raw_order_lines, refresh_sales_dashboard
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    manifest = {r.table_name: r for r in refresh_sales_dashboard(spark, raw_order_lines(spark, sf0001), out).collect()}
+    assert set(manifest) == {"clean_order_lines", *DASHBOARD_TABLES}
+    kpis = spark.read.parquet(manifest["kpis"].path).first()
+    lines = spark.read.parquet(manifest["clean_order_lines"].path)
+    assert kpis.total_orders == lines.select("order_id").distinct().count()
+    assert manifest["clean_order_lines"].row_count == lines.count()
