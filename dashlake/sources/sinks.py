@@ -58,12 +58,16 @@ def rebuild_table(
     partition_by: Sequence[str] | None = None,
     sort_within: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Full refresh: replace the table's files and return it read back."""
+    """Write a table to a new path and return it read back.
+
+    A full refresh writes a new folder (jobs take a fresh run folder each
+    time) instead of deleting files; writing over an existing path fails.
+    """
     if partition_by:
         df = balanced_by(df, partition_by)
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -81,8 +85,9 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] | None =
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions present in `df`; others stay as they are.
 
-    Re-running the same write leaves the table unchanged, which is what makes
-    a replayed batch harmless.
+    Used on tables a job maintains (merge targets and tables derived from
+    them).  Re-running the same write leaves the table unchanged, which is
+    what makes a replayed batch harmless.
     """
     (balanced_by(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
