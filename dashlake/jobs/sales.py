@@ -27,10 +27,11 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_order_lines(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, int]:
-    """Write the clean sales table and the quarantine; return the load's counts.
+    """Write the clean sales table, the quarantine and a load report of counts.
 
-    The counts come from the written tables plus one pass over the input, so a
-    re-run of the load reports the same figures.
+    The counts (lines read, repeated, quarantined and written) come from the
+    written tables plus one pass over the input, so a re-run of the load
+    reports the same figures.
     """
     clean_path = os.path.join(out_dir, "clean_order_lines")
     quarantine_path = os.path.join(out_dir, "quarantine_order_lines")
@@ -41,12 +42,15 @@ def load_order_lines(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[
         F.count(F.lit(1)), F.count_distinct("line_id")).first()
     written = spark.read.parquet(clean_path).count()
     quarantined = spark.read.parquet(quarantine_path).count()
-    return {
+    counts = {
         "read": int(read_rows),
         "repeated": int(read_rows - distinct_ids),
         "quarantined": int(quarantined),
         "written": int(written),
     }
+    report = spark.createDataFrame(list(counts.items()), "measure string, line_count bigint")
+    rebuild_table(report.coalesce(1), os.path.join(out_dir, "load_report"))
+    return counts
 
 
 def sales_order_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:

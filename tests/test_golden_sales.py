@@ -109,6 +109,8 @@ def test_dashboard_refresh_writes_every_table(spark, sf0001):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     manifest = {r.table_name: r for r in refresh_sales_dashboard(spark, raw_order_lines(spark, sf0001), out).collect()}
     assert set(manifest) == {"clean_order_lines", *DASHBOARD_TABLES}
+    report = {r.measure: r.line_count for r in spark.read.parquet(f"{out}/load_report").collect()}
+    assert report["read"] == report["repeated"] + report["quarantined"] + report["written"]
     kpis = spark.read.parquet(manifest["kpis"].path).first()
     lines = spark.read.parquet(manifest["clean_order_lines"].path)
     assert kpis.total_orders == lines.select("order_id").distinct().count()
