@@ -26,6 +26,11 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.clean_order_lines(raw_order_lines(spark, data_dir))
 
 
+def lines_for_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid lines without removing repeats, for reports that only count distinct orders."""
+    return sales.valid_order_lines(raw_order_lines(spark, data_dir))
+
+
 def load_order_lines(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, int]:
     """Write the clean sales table, the quarantine and a load report of counts.
 
@@ -83,19 +88,19 @@ def sales_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.orders_by_weekday(clean_lines(spark, data_dir))
+    return sales.orders_by_weekday(lines_for_order_counts(spark, data_dir))
 
 
 def orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.orders_by_month(clean_lines(spark, data_dir))
+    return sales.orders_by_month(lines_for_order_counts(spark, data_dir))
 
 
 def orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.orders_by_hour(clean_lines(spark, data_dir))
+    return sales.orders_by_hour(lines_for_order_counts(spark, data_dir))
 
 
 def approx_orders_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.approx_orders_by_day(clean_lines(spark, data_dir))
+    return sales.approx_orders_by_day(lines_for_order_counts(spark, data_dir))
 
 
 def sales_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +132,7 @@ def top_items_by_units(spark: SparkSession, data_dir: str, n: int = 5) -> DataFr
 
 
 def top_items_by_orders(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    return sales.ranked_items(clean_lines(spark, data_dir), "orders", n, best=True)
+    return sales.ranked_items(lines_for_order_counts(spark, data_dir), "orders", n, best=True)
 
 
 def bottom_items_by_revenue(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -139,7 +144,7 @@ def bottom_items_by_units(spark: SparkSession, data_dir: str, n: int = 5) -> Dat
 
 
 def bottom_items_by_orders(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    return sales.ranked_items(clean_lines(spark, data_dir), "orders", n, best=False)
+    return sales.ranked_items(lines_for_order_counts(spark, data_dir), "orders", n, best=False)
 
 
 def item_revenue_rank_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,17 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
 
 def clean_order_lines(raw: DataFrame) -> DataFrame:
     """Valid order lines, one per line_id, with trimmed names and an order timestamp."""
-    lines = distinct_lines(raw).filter(invalid_reason().isNull())
+    return valid_order_lines(distinct_lines(raw))
+
+
+def valid_order_lines(raw: DataFrame) -> DataFrame:
+    """Valid lines with trimmed names and an order timestamp, repeated exports kept.
+
+    A repeated export is an identical copy of its line, so reports that only
+    count distinct orders give the same result on these lines as on the clean
+    lines, without the shuffle that removes repeats.
+    """
+    lines = raw.filter(invalid_reason().isNull())
     return lines.select(
         "line_id", "order_id", "item_code", "quantity", "order_date", "order_time",
         clock_timestamp("order_date", "order_time").alias("order_ts"),
