@@ -152,3 +152,19 @@ def test_upsert_twice_changes_nothing(spark, odd_dir):
     once = _rows(read_current_table(spark, table), energy.READING_COLUMNS)
     upsert_readings(raw.filter(F.col("zone_id").isNotNull()), table)
     assert _rows(read_current_table(spark, table), energy.READING_COLUMNS) == once
+
+
+def test_port_upsert_any_file_order(spark, odd_dir):
+    from dashlake.jobs.ports import read_current_table, upsert_port_days
+
+    raw = spark.read.parquet(os.path.join(odd_dir, "port_days_raw.parquet"))
+    clean = ports.clean_port_rows(ports.typed_port_rows(raw)).cache()
+    files = sorted(r[0] for r in clean.select("source_file").distinct().collect())
+    groups = [files[i::3] for i in range(3)]
+    table = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "current")
+    # Interleaved groups of files applied out of order, one group twice: a later file must still win.
+    for group in [groups[2], groups[1], groups[0], groups[2]]:
+        upsert_port_days(clean.filter(F.col("source_file").isin(group)), table)
+    expected = ports.current_port_days(clean)
+    cols = ports.CURRENT_COLUMNS
+    assert _rows(read_current_table(spark, table), cols) == _rows(expected, cols)
