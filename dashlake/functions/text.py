@@ -8,8 +8,6 @@ that match a strict pattern, so a bad value becomes NULL instead of a guess
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -77,7 +75,3 @@ def clock_timestamp(day: ColumnLike, clock: ColumnLike) -> Column:
 def first_chars_upper(c: ColumnLike, n: int) -> Column:
     """First n characters, upper-cased."""
     return F.upper(F.substring(col_of(c), 1, n))
-
-
-def upper_all(values: Sequence[str]) -> list[str]:
-    return [v.upper() for v in values]

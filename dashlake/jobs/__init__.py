@@ -1,0 +1 @@
+"""Jobs: one function per report, taking (spark, data_dir)."""

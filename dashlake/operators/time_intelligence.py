@@ -44,15 +44,6 @@ def calendar_grid(
     return spine_per_series(series.select(*keys).distinct(), keys, F.lit(lo), F.lit(hi), out_col)
 
 
-def null_safe_join_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Join condition matching NULL keys to each other."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def attach_daily(
     grid: DataFrame, daily: DataFrame, keys: Sequence[str], date_col: str = "date"
 ) -> DataFrame:

@@ -1,0 +1 @@
+"""Reading raw tables and files; writing and merging tables."""

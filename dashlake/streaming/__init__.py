@@ -1,0 +1 @@
+"""File streams with restartable progress and keyed merges."""
