@@ -124,26 +124,32 @@ def units_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_items_by_revenue(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The n items with the highest revenue (best sellers)."""
     return sales.ranked_items(clean_lines(spark, data_dir), "revenue", n, best=True)
 
 
 def top_items_by_units(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The n items with the most units sold."""
     return sales.ranked_items(clean_lines(spark, data_dir), "units", n, best=True)
 
 
 def top_items_by_orders(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The n items in the most distinct orders."""
     return sales.ranked_items(lines_for_order_counts(spark, data_dir), "orders", n, best=True)
 
 
 def bottom_items_by_revenue(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The n items with the lowest revenue among items that sold."""
     return sales.ranked_items(clean_lines(spark, data_dir), "revenue", n, best=False)
 
 
 def bottom_items_by_units(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The n items with the fewest units sold."""
     return sales.ranked_items(clean_lines(spark, data_dir), "units", n, best=False)
 
 
 def bottom_items_by_orders(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The n items in the fewest distinct orders."""
     return sales.ranked_items(lines_for_order_counts(spark, data_dir), "orders", n, best=False)
 
 

@@ -153,6 +153,7 @@ def energy_totals(current: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def energy_totals_by_zone(current: DataFrame) -> DataFrame:
+    """Every headline energy and carbon measure per zone."""
     return energy_totals(current, ["zone_id"])
 
 

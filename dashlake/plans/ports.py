@@ -359,6 +359,7 @@ NULL_CHECK_COLUMNS = ["activity_date", "port_id", "port_name", "iso3", "portcall
 
 
 def port_null_counts(typed: DataFrame) -> DataFrame:
+    """NULLs per critical column of the typed rows, before quarantine."""
     return null_counts(typed, NULL_CHECK_COLUMNS)
 
 
@@ -376,6 +377,7 @@ def port_constraint_violations(typed: DataFrame) -> DataFrame:
 
 
 def port_date_range_profile(clean: DataFrame) -> DataFrame:
+    """First and last activity date, row count and distinct port ids of the clean rows."""
     return clean.agg(
         F.min("activity_date").alias("first_date"), F.max("activity_date").alias("last_date"),
         F.count(F.lit(1)).alias("row_count"), F.count_distinct("port_id").alias("port_count"))
@@ -477,6 +479,7 @@ def calls_rolling_7d_by_type(current: DataFrame, lo: dt.date, hi: dt.date) -> Da
 
 
 def port_calls_to_date(current: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
+    """Month-to-date and year-to-date calls per port for every calendar day."""
     days = attach_daily(port_calendar_grid(current, lo, hi), daily_all(current), ["port_id"])
     return days.select(
         "port_id", "date",
@@ -493,6 +496,7 @@ def trade_to_date(current: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
 
 
 def port_trade_to_date(current: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
+    """Month-to-date and year-to-date trade per port for every calendar day."""
     return trade_to_date(current, lo, hi).select("port_id", "date", "trade_mtd", "trade_ytd")
 
 

@@ -188,10 +188,12 @@ def revenue_share(lines: DataFrame, by: str) -> DataFrame:
 
 
 def sales_share_by_category(lines: DataFrame) -> DataFrame:
+    """Revenue and percent of all revenue per category (NULL category its own row)."""
     return revenue_share(lines, "category")
 
 
 def sales_share_by_size(lines: DataFrame) -> DataFrame:
+    """Revenue and percent of all revenue per size (NULL size its own row)."""
     return revenue_share(lines, "size")
 
 
@@ -206,6 +208,7 @@ def size_share_in_quarter(lines: DataFrame, quarter: int = 1) -> DataFrame:
 
 
 def units_by_category(lines: DataFrame) -> DataFrame:
+    """Units sold per category."""
     return lines.groupBy("category").agg(units().alias("total_units"))
 
 
