@@ -1,10 +1,10 @@
 """Calendars, rolling windows and period-to-date sums.
 
 Reports need a value for every series and calendar day, active or not.  The
-calendar is generated per series with `sequence` (a generator, not a join), the
-day's facts are joined on (series, day), and windows are partitioned by series
-so each window task holds one series' calendar, bounded by the calendar length
-however skewed the facts are.
+missing days are generated from the gaps between a series' own rows (a
+generator, not a join), and windows are partitioned by series, so each window
+task holds one series' calendar, bounded by the calendar length however skewed
+the facts are.
 """
 
 from __future__ import annotations
@@ -30,35 +30,6 @@ def date_spine(df: DataFrame, date_col: str, out_col: str = "date") -> DataFrame
     )
 
 
-def spine_per_series(
-    series: DataFrame, keys: Sequence[str], lo: Column, hi: Column, out_col: str = "date"
-) -> DataFrame:
-    """For every series row, one row per day from lo to hi (columns or literals)."""
-    return series.select(*keys, F.explode(F.sequence(lo, hi)).alias(out_col))
-
-
-def calendar_grid(
-    series: DataFrame, keys: Sequence[str], lo: dt.date, hi: dt.date, out_col: str = "date"
-) -> DataFrame:
-    """Every distinct series crossed with the days lo..hi, generated per series."""
-    return spine_per_series(series.select(*keys).distinct(), keys, F.lit(lo), F.lit(hi), out_col)
-
-
-def attach_daily(
-    grid: DataFrame, daily: DataFrame, keys: Sequence[str], date_col: str = "date"
-) -> DataFrame:
-    """Left join day facts onto a series calendar; NULL keys match each other."""
-    renamed = daily
-    for k in keys:
-        renamed = renamed.withColumnRenamed(k, f"__r_{k}")
-    renamed = renamed.withColumnRenamed(date_col, "__r_date")
-    cond = F.col(date_col) == F.col("__r_date")
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"__r_{k}"))
-    joined = grid.join(renamed, cond, "left")
-    return joined.drop("__r_date", *[f"__r_{k}" for k in keys])
-
-
 def rolling_days_sum(value: str, series: Sequence[str], date_col: str, days: int) -> Column:
     """Sum of `value` over the `days` calendar days ending on the row's date.
 
@@ -92,3 +63,51 @@ def value_one_year_earlier(value: str, series: Sequence[str], date_col: str) ->
     back_365 = F.first(value).over(base.rangeBetween(-365, -365))
     back_366 = F.first(value).over(base.rangeBetween(-366, -366))
     return F.when(gap == 365, back_365).when(gap == 366, back_366)
+
+
+def fill_calendar(
+    rows: DataFrame,
+    series: Sequence[str],
+    date_col: str,
+    lo: dt.date | None = None,
+    hi: dt.date | None = None,
+    unit: str = "day",
+) -> DataFrame:
+    """Every calendar day (or month) of every series, its values NULL where it has no row.
+
+    `rows` holds at most one row per series and period.  Each row emits itself
+    plus the empty periods up to the series' next row; the first row also
+    emits the periods from `lo`, the last one those up to `hi` (without `lo`
+    and `hi` a series spans its own first to last row).  The neighbours come
+    from `lag`/`lead` in a window partitioned by series, so the calendar needs
+    no join and the data is read and shuffled once; a window task holds one
+    series, bounded by the calendar length.
+    """
+    step = F.expr("INTERVAL 1 MONTH") if unit == "month" else F.expr("INTERVAL 1 DAY")
+
+    def shift(c: Column, n: int) -> Column:
+        return F.add_months(c, n) if unit == "month" else F.date_add(c, n)
+
+    def periods(start: Column, end: Column) -> Column:
+        # Empty when start > end; the sequence itself never runs backwards.
+        return F.filter(F.sequence(start, F.greatest(start, end), step), lambda x: x <= end)
+
+    values = [c for c in rows.columns if c not in series and c != date_col]
+    w = Window.partitionBy(*series).orderBy(date_col)
+    marked = rows.withColumns({"__prev": F.lag(date_col).over(w), "__next": F.lead(date_col).over(w)})
+    d = F.col(date_col)
+    first_end = shift(d, -1)
+    before = (F.filter(periods(F.lit(lo), first_end), lambda x: F.col("__prev").isNull())
+              if lo is not None else F.filter(periods(d, first_end), lambda x: F.lit(False)))
+    gap_end = shift(F.col("__next"), -1)
+    if hi is not None:
+        gap_end = F.coalesce(gap_end, F.lit(hi))
+    after = periods(shift(d, 1), F.coalesce(gap_end, d))
+    blanks = [F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in values]
+
+    def empty(x: Column) -> Column:
+        return F.struct(x.alias(date_col), *blanks)
+
+    own = F.array(F.struct(d.alias(date_col), *[F.col(c) for c in values]))
+    every = F.concat(F.transform(before, empty), own, F.transform(after, empty))
+    return marked.select(*series, F.inline(every))

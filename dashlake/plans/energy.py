@@ -28,7 +28,7 @@ from dashlake.functions.calendar import (
 from dashlake.operators.dedup import latest_per_key
 from dashlake.operators.ranking import competition_rank, top_n_per_group
 from dashlake.operators.reshape import unpivot_members
-from dashlake.operators.time_intelligence import date_spine, spine_per_series
+from dashlake.operators.time_intelligence import date_spine, fill_calendar
 
 KEYS = ["zone_id", "interval_start"]
 
@@ -341,25 +341,23 @@ def renewable_flag_share(current: DataFrame) -> DataFrame:
 def energy_label(current: DataFrame) -> DataFrame:
     """Per zone and year: headline KPIs, avoided tCO2 and each fuel's MWh and share.
 
-    Interval measures and fuel sums are aggregated separately from the same
-    current intervals and joined on (zone, year), so no interval measure is
-    repeated per fuel before summing.
+    Interval measures and the ten fuel sums come from one aggregation of the
+    wide intervals, and only the aggregate is unpivoted, so no interval
+    measure is repeated per fuel before summing.
     """
     by = ["zone_id", F.year("interval_start").alias("year")]
-    kpis = current.groupBy(*by).agg(
+    agg = current.groupBy(*by).agg(
         matched_mwh().alias("_matched"), load_mwh().alias("load_mwh"),
         renewable_mwh().alias("renewable_mwh"), market_t().alias("market_t"),
-        location_t().alias("_location"),
-    ).select("zone_id", "year", ratio("_matched", "load_mwh").alias("match_ratio"), "load_mwh",
-             "renewable_mwh", "market_t", (F.col("_location") - F.col("market_t")).alias("avoided_t"))
-    sums = fuel_sums(current, by)
-    fuels = unpivot_members(sums, ["zone_id", "year"],
+        location_t().alias("_location"), *[F.sum(f).alias(f) for f in FUEL_NAMES])
+    kpis = [ratio("_matched", "load_mwh").alias("match_ratio"), "load_mwh", "renewable_mwh", "market_t",
+            (F.col("_location") - F.col("market_t")).alias("avoided_t")]
+    fuels = unpivot_members(agg, ["zone_id", "year", *kpis],
                             [{"fuel": f, "fuel_mwh": F.col(f) * HALF_HOUR_H} for f in FUEL_NAMES])
-    fuels = fuels.withColumn(
-        "fuel_share", ratio(F.col("fuel_mwh"), F.sum("fuel_mwh").over(Window.partitionBy("zone_id", "year"))))
-    return kpis.join(fuels, ["zone_id", "year"]).select(
-        "zone_id", "year", "fuel", "match_ratio", "load_mwh", "renewable_mwh", "market_t",
-        "avoided_t", "fuel_mwh", "fuel_share")
+    # The share's denominator spans the ten rows of one zone and year.
+    share = ratio(F.col("fuel_mwh"), F.sum("fuel_mwh").over(Window.partitionBy("zone_id", "year")))
+    return fuels.select("zone_id", "year", "fuel", "match_ratio", "load_mwh", "renewable_mwh", "market_t",
+                        "avoided_t", "fuel_mwh", share.alias("fuel_share"))
 
 
 # --- worst days, checks and calendars ---------------------------------------------------
@@ -383,15 +381,13 @@ def worst_days_by_market_emissions(current: DataFrame, n: int = 10) -> DataFrame
 def interval_completeness(current: DataFrame, expected: int = 48) -> DataFrame:
     """Days of each zone's calendar without all 48 slots, empty days included.
 
-    The calendar is generated per zone from its own first and last day, then
-    the day counts are joined on (zone, date).
+    The days between a zone's first and last day that have no interval are
+    generated from the gaps between its daily rows, so no join is needed.
     """
     daily = current.groupBy("zone_id", F.to_date("interval_start").alias("date")).agg(
         F.count(F.lit(1)).alias("intervals"),
         F.count_distinct(half_hour_slot("interval_start")).alias("distinct_slots"))
-    bounds = daily.groupBy("zone_id").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    calendar = spine_per_series(bounds, ["zone_id"], F.col("lo"), F.col("hi"))
-    days = calendar.join(daily, ["zone_id", "date"], "left").select(
+    days = fill_calendar(daily, ["zone_id"], "date").select(
         "zone_id", "date",
         F.coalesce("intervals", F.lit(0)).cast("bigint").alias("intervals"),
         F.coalesce("distinct_slots", F.lit(0)).cast("bigint").alias("distinct_slots"))

@@ -33,7 +33,7 @@ from dashlake.operators.quality import differs_within_group, null_counts, rule_v
 from dashlake.operators.ranking import top_n, top_n_per_group
 from dashlake.operators.reshape import unpivot_members
 from dashlake.operators.time_intelligence import (
-    attach_daily, calendar_grid, date_spine, period_to_date_sum, rolling_days_sum, value_one_year_earlier,
+    date_spine, fill_calendar, period_to_date_sum, rolling_days_sum, value_one_year_earlier,
 )
 
 # Vessel types in key order: (name, column suffix, key).
@@ -450,14 +450,9 @@ def daily_all(current: DataFrame) -> DataFrame:
         add_blank("import", "export").alias("trade_volume"))
 
 
-def port_calendar_grid(current: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
-    """Every port of the current port-days crossed with every calendar day."""
-    return calendar_grid(current, ["port_id"], lo, hi)
-
-
 def port_daily_trend(current: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
     """Per port and calendar day: calls, rolling seven-day calls and trade."""
-    days = attach_daily(port_calendar_grid(current, lo, hi), daily_all(current), ["port_id"])
+    days = fill_calendar(daily_all(current), ["port_id"], "date", lo, hi)
     return days.select(
         "port_id", "date", "port_calls",
         rolling_days_sum("port_calls", ["port_id"], "date", 7).cast("bigint").alias("calls_7d"),
@@ -469,10 +464,7 @@ def calls_rolling_7d_by_type(current: DataFrame, lo: dt.date, hi: dt.date) -> Da
     long = unpivot_members(current.select("port_id", "activity_date", *CALL_COLUMNS),
                            ["port_id", F.col("activity_date").alias("date")],
                            [{"vessel_type": n, "port_calls": F.col(f"portcalls{s}")} for n, s, _ in VESSEL_TYPES])
-    ports = current.select("port_id").distinct()
-    types = unpivot_members(ports, ["port_id"], [{"vessel_type": n} for n in TYPE_NAMES])
-    grid = calendar_grid(types, ["port_id", "vessel_type"], lo, hi)
-    days = attach_daily(grid, long, ["port_id", "vessel_type"])
+    days = fill_calendar(long, ["port_id", "vessel_type"], "date", lo, hi)
     return days.select(
         "port_id", "vessel_type", "date",
         rolling_days_sum("port_calls", ["port_id", "vessel_type"], "date", 7).cast("bigint").alias("calls_7d"))
@@ -480,7 +472,7 @@ def calls_rolling_7d_by_type(current: DataFrame, lo: dt.date, hi: dt.date) -> Da
 
 def port_calls_to_date(current: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
     """Month-to-date and year-to-date calls per port for every calendar day."""
-    days = attach_daily(port_calendar_grid(current, lo, hi), daily_all(current), ["port_id"])
+    days = fill_calendar(daily_all(current), ["port_id"], "date", lo, hi)
     return days.select(
         "port_id", "date",
         period_to_date_sum("port_calls", ["port_id"], "date", "month").cast("bigint").alias("calls_mtd"),
@@ -488,7 +480,7 @@ def port_calls_to_date(current: DataFrame, lo: dt.date, hi: dt.date) -> DataFram
 
 
 def trade_to_date(current: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
-    days = attach_daily(port_calendar_grid(current, lo, hi), daily_all(current), ["port_id"])
+    days = fill_calendar(daily_all(current), ["port_id"], "date", lo, hi)
     return days.select(
         "port_id", "date", "trade_volume",
         period_to_date_sum("trade_volume", ["port_id"], "date", "month").alias("trade_mtd"),
@@ -507,7 +499,7 @@ def _growth(cur: str, prior: str) -> Column:
 def trade_yoy_daily(current: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
     """Day-level trade growth against the same day a year earlier (29 Feb vs 28 Feb)."""
     daily = daily_all(current).select("port_id", "date", F.col("trade_volume").alias("trade"))
-    days = attach_daily(port_calendar_grid(current, lo, hi), daily, ["port_id"])
+    days = fill_calendar(daily, ["port_id"], "date", lo, hi)
     with_prior = days.withColumn("prior_trade", value_one_year_earlier("trade", ["port_id"], "date"))
     return with_prior.select("port_id", "date", "trade", "prior_trade",
                              _growth("trade", "prior_trade").alias("yoy_growth"))
@@ -528,11 +520,8 @@ def trade_yoy_monthly(current: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame
     months = daily.groupBy("port_id", F.trunc("date", "month").alias("month")).agg(
         F.sum("trade_volume").alias("trade"),
         F.sum(F.when(F.dayofmonth("date") <= hi.day, F.col("trade_volume"))).alias("trade_to_day"))
-    ports = current.select("port_id").distinct()
-    grid = ports.select("port_id", F.explode(F.sequence(
-        F.lit(lo.replace(day=1)), F.lit(hi.replace(day=1)), F.expr("INTERVAL 1 MONTH"))).alias("month"))
     # One row per port and month, so the same month a year earlier is 12 rows back.
-    rows = attach_daily(grid, months, ["port_id"], date_col="month")
+    rows = fill_calendar(months, ["port_id"], "month", lo.replace(day=1), hi.replace(day=1), unit="month")
     back = Window.partitionBy("port_id").orderBy("month")
     prior_full = F.lag("trade", 12).over(back)
     prior_cut = F.lag("trade_to_day", 12).over(back)
@@ -566,8 +555,8 @@ def port_kpis(current: DataFrame, lo: dt.date, hi: dt.date, year: int | None = N
     """KPI cards per port under year, quarter and vessel-type slicers.
 
     Year-to-date growth reads dates outside the selection (the same day a
-    year earlier), so it is computed by conditional sums over all dates at the
-    selection's last day rather than from the sliced rows.
+    year earlier), so every measure is a conditional sum of one aggregation
+    over all dates: the selection's sums and both year-to-date sums.
     """
     first, last = selection_bounds(lo, hi, year, quarter)
     suffix = dict((n, s) for n, s, _ in VESSEL_TYPES)[vessel_type]
@@ -577,13 +566,13 @@ def port_kpis(current: DataFrame, lo: dt.date, hi: dt.date, year: int | None = N
     trade = add_blank("import", "export")
     ytd_now = F.sum(F.when(d.between(F.trunc(F.lit(last), "year"), F.lit(last)), trade))
     ytd_prior = F.sum(F.when(d.between(F.trunc(prior_day, "year"), prior_day) & (prior_day >= F.lit(lo)), trade))
-    growth = current.groupBy("port_id").agg(ytd_now.alias("_ytd"), ytd_prior.alias("_prior"))
-    sel = current.filter(in_sel).groupBy("port_id").agg(
-        F.sum(f"portcalls{suffix}").alias("c"), F.sum(f"import{suffix}").alias("i"),
-        F.sum(f"export{suffix}").alias("e"), F.max("activity_date").alias("data_through"))
-    joined = join_on_port(sel, growth)
+    picked = {m: F.when(in_sel, F.col(f"{m}{suffix}")) for m in ("portcalls", "import", "export")}
+    agg = current.groupBy("port_id").agg(
+        F.sum(picked["portcalls"]).alias("c"), F.sum(picked["import"]).alias("i"),
+        F.sum(picked["export"]).alias("e"), F.max(F.when(in_sel, d)).alias("data_through"),
+        ytd_now.alias("_ytd"), ytd_prior.alias("_prior"))
     trade_sel = add_blank("i", "e")
-    return joined.select(
+    return agg.filter(F.col("data_through").isNotNull()).select(
         "port_id", F.col("c").cast("bigint").alias("port_calls"), trade_sel.alias("trade_volume"),
         ratio(trade_sel, F.col("c")).alias("tons_per_call"), sub_blank("e", "i").alias("trade_balance"),
         _growth("_ytd", "_prior").alias("trade_ytd_growth"), "data_through")
