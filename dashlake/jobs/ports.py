@@ -165,9 +165,8 @@ def port_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def port_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = current(spark, data_dir)
-    fact = ports.port_fact(cur, ports.port_dimension_members(cur))
-    return ports.port_freshness(fact, ports.port_date_dimension(clean(spark, data_dir)))
+    """Latest activity date of the port fact, its row count and the current port-days."""
+    return ports.port_freshness_of_days(current(spark, data_dir, []))
 
 
 # --- reports ---------------------------------------------------------------------

@@ -400,6 +400,19 @@ def port_name_collisions(clean: DataFrame) -> DataFrame:
     return agg.filter(F.col("id_count") >= 2)
 
 
+def port_freshness_of_days(current: DataFrame) -> DataFrame:
+    """Freshness of the fact computed from the current port-days it is built from.
+
+    Every current port-day becomes exactly seven fact rows dated on the
+    calendar, so the latest date, the fact row count (7 per port-day) and the
+    port-day count follow from one aggregation without building the fact.
+    """
+    return current.agg(
+        F.max("activity_date").alias("data_through"),
+        (F.count(F.lit(1)) * len(VESSEL_TYPES)).alias("fact_rows"),
+        F.count(F.lit(1)).alias("port_days"))
+
+
 def port_freshness(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Latest activity date with fact rows, fact row count and port-day count."""
     joined = fact.join(dim_date.select("date_key", "date"), "date_key")

@@ -138,3 +138,10 @@ def test_all_null_measures_keep_seven_rows(spark):
     raw = spark.createDataFrame([tuple(row[c] for c in ports.RAW_COLUMNS)], _schema())
     cur = ports.current_port_days(ports.clean_port_rows(ports.typed_port_rows(raw)))
     assert ports.port_unpivot_long(cur).count() == 7
+
+
+def test_freshness_from_days_equals_fact(spark, current):
+    dim = ports.port_dimension_members(current)
+    fact = ports.port_fact(current, dim)
+    dates = ports.port_date_dimension(current.select("activity_date"))
+    assert tuple(ports.port_freshness(fact, dates).first()) == tuple(ports.port_freshness_of_days(current).first())
