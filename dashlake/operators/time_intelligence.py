@@ -88,26 +88,16 @@ def fill_calendar(
     def shift(c: Column, n: int) -> Column:
         return F.add_months(c, n) if unit == "month" else F.date_add(c, n)
 
-    def periods(start: Column, end: Column) -> Column:
-        # Empty when start > end; the sequence itself never runs backwards.
-        return F.filter(F.sequence(start, F.greatest(start, end), step), lambda x: x <= end)
-
     values = [c for c in rows.columns if c not in series and c != date_col]
     w = Window.partitionBy(*series).orderBy(date_col)
-    marked = rows.withColumns({"__prev": F.lag(date_col).over(w), "__next": F.lead(date_col).over(w)})
     d = F.col(date_col)
-    first_end = shift(d, -1)
-    before = (F.filter(periods(F.lit(lo), first_end), lambda x: F.col("__prev").isNull())
-              if lo is not None else F.filter(periods(d, first_end), lambda x: F.lit(False)))
-    gap_end = shift(F.col("__next"), -1)
-    if hi is not None:
-        gap_end = F.coalesce(gap_end, F.lit(hi))
-    after = periods(shift(d, 1), F.coalesce(gap_end, d))
-    blanks = [F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in values]
-
-    def empty(x: Column) -> Column:
-        return F.struct(x.alias(date_col), *blanks)
-
-    own = F.array(F.struct(d.alias(date_col), *[F.col(c) for c in values]))
-    every = F.concat(F.transform(before, empty), own, F.transform(after, empty))
-    return marked.select(*series, F.inline(every))
+    prev, nxt = F.lag(date_col).over(w), F.lead(date_col).over(w)
+    # Each row covers its own period and the empty ones up to the next row;
+    # the first row also covers the periods from `lo`, the last up to `hi`.
+    start = d if lo is None else F.when(prev.isNull(), F.least(F.lit(lo), d)).otherwise(d)
+    last = d if hi is None else F.greatest(F.lit(hi), d)
+    end = F.coalesce(shift(nxt, -1), last)
+    spans = rows.select(*series, *values, d.alias("__own"), F.sequence(start, end, step).alias("__span"))
+    filled = spans.select(*series, *values, "__own", F.explode("__span").alias(date_col))
+    own = F.col(date_col) == F.col("__own")
+    return filled.select(*series, date_col, *[F.when(own, F.col(c)).alias(c) for c in values])
