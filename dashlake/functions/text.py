@@ -26,9 +26,14 @@ DATE_FORMATS = {
 }
 
 
+# Characters removed from both ends of raw text: space, tab, line feed, carriage return,
+# form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\v"
+
+
 def trim_spaces(c: ColumnLike) -> Column:
-    """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    """Remove surrounding white space (spaces, tabs, line breaks) without a regex."""
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def clean_text(c: ColumnLike) -> Column:

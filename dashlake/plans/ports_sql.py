@@ -30,8 +30,11 @@ def _div(a: str, b: str) -> str:
     return f"(({a}) / NULLIF({b}, 0))"
 
 
+# Space, tab, line feed, carriage return, form feed and vertical tab.
+_WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+
 _TRIMMED = ", ".join(
-    rf"""nullif(regexp_replace({_q(c)}, '^\s+|\s+$', '', 'g'), '') AS {_q('t_' + c)}""" for c in _TEXT)
+    f"nullif(trim({_q(c)}, {_WS}), '') AS {_q('t_' + c)}" for c in _TEXT)
 
 _INT = "CASE WHEN regexp_full_match({c}, '-?[0-9]+') THEN TRY_CAST({c} AS INTEGER) END"
 _DBL = (r"CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') "

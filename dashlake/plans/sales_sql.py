@@ -23,7 +23,7 @@ SELECT line_id, order_id, item_code, quantity, order_date, order_time,
        CASE WHEN regexp_full_match(order_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
             THEN CAST(order_date + CAST(order_time AS TIME) AS TIMESTAMP) END AS order_ts,
        unit_price, total_price, size, category, ingredients,
-       regexp_replace(item_name, '^\s+|\s+$', '', 'g') AS item_name
+       trim(item_name, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS item_name
 FROM (SELECT DISTINCT ON (line_id) * FROM order_lines)
 WHERE quantity IS NOT NULL AND quantity >= 1
   AND total_price IS NOT NULL AND total_price = unit_price * quantity
