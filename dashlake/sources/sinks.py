@@ -12,7 +12,9 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from dashlake.operators.dedup import latest_per_key
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -76,10 +78,10 @@ def rebuild_table(
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
     """Insert the rows of a query result into a table, creating it if needed."""
-    writer = df.write.mode("append")
     if partition_by:
-        writer = balanced_by(df, partition_by).write.mode("append").partitionBy(*partition_by)
-    writer.parquet(path)
+        balanced_by(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("append").parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -113,9 +115,9 @@ def merge_latest_into(
     incoming: DataFrame,
     path: str,
     keys: Sequence[str],
-    order_by: Sequence,
+    order_by: Sequence[Column | str],
     partition_col: str,
-    partition_expr,
+    partition_expr: Column,
 ) -> DataFrame:
     """Upsert: keep the latest row per key across the table and `incoming`.
 
@@ -125,8 +127,6 @@ def merge_latest_into(
     reads the files it replaces.  Merging the same rows again changes nothing.
     Returns the merged rows of the touched partitions.
     """
-    from dashlake.operators.dedup import latest_per_key
-
     spark = incoming.sparkSession
     staged = incoming.withColumn(partition_col, partition_expr)
     payload = [c for c in staged.columns if c not in keys]
@@ -148,7 +148,7 @@ def append_new_keys(
     path: str,
     keys: Sequence[str],
     partition_col: str,
-    partition_expr,
+    partition_expr: Column,
 ) -> DataFrame:
     """Append rows whose key is not yet in the table; return the touched partitions.
 
@@ -159,14 +159,14 @@ def append_new_keys(
     """
     spark = incoming.sparkSession
     staged = incoming.withColumn(partition_col, partition_expr).dropDuplicates(list(keys))
-    exists = table_exists(spark, path)
-    if exists:
+    if table_exists(spark, path):
         written = spark.read.parquet(path)
         written = written.withColumn(
             partition_col, written[partition_col].cast(staged.schema[partition_col].dataType))
         touched = staged.select(partition_col).distinct()
         known = written.join(touched, partition_col, "left_semi").select(*keys)
         staged = staged.join(known, list(keys), "left_anti")
+    # Materialised before the append, so the anti-join is not re-run against the new files.
     staged = staged.checkpoint()
     append_table(staged, path, [partition_col])
     touched = staged.select(partition_col).distinct()
