@@ -285,6 +285,11 @@ def port_kpis(spark: SparkSession, data_dir: str, year: int | None = None, quart
     return ports.port_kpis(current(spark, data_dir, cols), lo, hi, year, quarter, vessel_type)
 
 
+def port_activity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    lo, hi = calendar_bounds(spark, data_dir)
+    return ports.port_activity_gaps(clean(spark, data_dir), lo, hi)
+
+
 def port_data_through(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     lo, hi = calendar_bounds(spark, data_dir)
     return ports.port_data_through(current(spark, data_dir, []), lo, hi, year)

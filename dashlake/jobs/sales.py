@@ -153,6 +153,10 @@ def bottom_items_by_orders(spark: SparkSession, data_dir: str, n: int = 5) -> Da
     return sales.ranked_items(lines_for_order_counts(spark, data_dir), "orders", n, best=False)
 
 
+def item_units_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.item_units_by_hour(clean_lines(spark, data_dir))
+
+
 def item_revenue_rank_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.item_revenue_rank_by_month(clean_lines(spark, data_dir))
 

@@ -443,6 +443,30 @@ def port_name_scope(clean: DataFrame, iso3: str = "GBR", name_part: str = "haven
         *[c for c in SCOPE_COLUMNS if c != "country"])
 
 
+def port_activity_gaps(clean: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
+    """Runs of consecutive calendar days on which a port has no clean row.
+
+    Each active day looks at the port's next active day (`lead` in a window
+    partitioned by port over one row per active day), so a gap is found
+    without a calendar; the first and last active days also close the runs
+    from the calendar start and to the calendar end.
+    """
+    days = clean.select("port_id", "activity_date").distinct()
+    w = Window.partitionBy("port_id").orderBy("activity_date")
+    d = F.col("activity_date")
+    marked = days.withColumns({"_prev": F.lag(d).over(w), "_next": F.lead(d).over(w)})
+    runs = [
+        (F.col("_prev").isNull() & (d > F.lit(lo)), F.lit(lo), F.date_sub(d, 1)),
+        (F.col("_next").isNotNull() & (F.datediff("_next", d) > 1), F.date_add(d, 1), F.date_sub("_next", 1)),
+        (F.col("_next").isNull() & (d < F.lit(hi)), F.date_add(d, 1), F.lit(hi)),
+    ]
+    gaps = F.array(*[F.when(cond, F.struct(start.alias("gap_start"), end.alias("gap_end")))
+                     for cond, start, end in runs])
+    out = marked.select("port_id", F.explode(gaps).alias("g")).filter(F.col("g").isNotNull())
+    return out.select("port_id", "g.gap_start", "g.gap_end",
+                      (F.datediff("g.gap_end", "g.gap_start") + 1).cast("int").alias("gap_days"))
+
+
 def port_rows_preview(clean: DataFrame, port_id: str | None = None, n: int = 10) -> DataFrame:
     """The n most recent clean rows, of one port or of all."""
     rows = clean if port_id is None else clean.filter(F.col("port_id") == port_id)

@@ -348,8 +348,24 @@ SELECT object_id, source_file, port_id, port_name, activity_date,
 FROM typed WHERE activity_date IS NULL OR port_name IS NULL
 """)
 
+PORT_ACTIVITY_GAPS = _q_base("""
+, active AS (SELECT DISTINCT port_id, activity_date FROM clean),
+marked AS (SELECT port_id, activity_date AS d,
+                  lag(activity_date) OVER (PARTITION BY port_id ORDER BY activity_date) AS prev,
+                  lead(activity_date) OVER (PARTITION BY port_id ORDER BY activity_date) AS nxt FROM active),
+runs AS (SELECT port_id, (SELECT lo FROM cal) AS gap_start, CAST(d - 1 AS DATE) AS gap_end FROM marked
+         WHERE prev IS NULL AND d > (SELECT lo FROM cal)
+         UNION ALL
+         SELECT port_id, CAST(d + 1 AS DATE), CAST(nxt - 1 AS DATE) FROM marked WHERE nxt - d > 1
+         UNION ALL
+         SELECT port_id, CAST(d + 1 AS DATE), (SELECT hi FROM cal) FROM marked
+         WHERE nxt IS NULL AND d < (SELECT hi FROM cal))
+SELECT port_id, gap_start, gap_end, CAST(gap_end - gap_start + 1 AS INTEGER) AS gap_days FROM runs
+""")
+
 # Check SQL per report name.
 PORTS_SQL = {
+    "port_activity_gaps": PORT_ACTIVITY_GAPS,
     "port_quarantine_report": PORT_QUARANTINE_REPORT,
     "port_incremental_load": PORT_INCREMENTAL_LOAD,
     "port_stream_file_ingest": PORT_STREAM_FILE_INGEST,

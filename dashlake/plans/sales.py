@@ -212,6 +212,12 @@ def units_by_category(lines: DataFrame) -> DataFrame:
     return lines.groupBy("category").agg(units().alias("total_units"))
 
 
+def item_units_by_hour(lines: DataFrame) -> DataFrame:
+    """Units per item name and hour of day, all dates pooled (NULL hour: no valid time)."""
+    return lines.groupBy("item_name", F.hour("order_ts").cast("int").alias("order_hour")).agg(
+        units().alias("units"))
+
+
 # --- best and worst sellers ------------------------------------------------------
 
 _ITEM_MEASURES = {

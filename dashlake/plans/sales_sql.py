@@ -127,8 +127,12 @@ WHERE quantity IS NULL OR quantity < 1 OR total_price IS NULL
    OR total_price IS DISTINCT FROM unit_price * quantity
 """
 
+ITEM_UNITS_BY_HOUR = _with_clean(
+    f"SELECT item_name, CAST(hour(order_ts) AS INTEGER) AS order_hour, {_UNITS} AS units FROM clean GROUP BY 1, 2")
+
 # Check SQL per report name.
 SALES_SQL = {
+    "item_units_by_hour": ITEM_UNITS_BY_HOUR,
     "sales_quarantine_report": SALES_QUARANTINE_REPORT,
     "sales_stream_hourly_orders": SALES_STREAM_HOURLY_ORDERS,
     "sales_order_lines_load": SALES_ORDER_LINES_LOAD,

@@ -145,3 +145,14 @@ def test_freshness_from_days_equals_fact(spark, current):
     fact = ports.port_fact(current, dim)
     dates = ports.port_date_dimension(current.select("activity_date"))
     assert tuple(ports.port_freshness(fact, dates).first()) == tuple(ports.port_freshness_of_days(current).first())
+
+
+def test_activity_gaps(spark):
+    d = dt.date
+    rows = spark.createDataFrame(
+        [("p1", d(2020, 1, 3)), ("p1", d(2020, 1, 5)), ("p1", d(2020, 1, 5)), ("p2", d(2020, 1, 1)),
+         ("p2", d(2020, 1, 7)), (None, d(2020, 1, 4))], "port_id string, activity_date date")
+    gaps = sorted((r.port_id or "", r.gap_start.day, r.gap_end.day, r.gap_days)
+                  for r in ports.port_activity_gaps(rows, d(2020, 1, 1), d(2020, 1, 7)).collect())
+    assert gaps == [("", 1, 3, 3), ("", 5, 7, 3), ("p1", 1, 2, 2), ("p1", 4, 4, 1), ("p1", 6, 7, 2),
+                    ("p2", 2, 6, 5)]
