@@ -28,17 +28,17 @@ def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "port_days_raw")
 
 
-def typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ports.typed_port_rows(raw_rows(spark, data_dir))
+def typed(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    return ports.typed_port_rows(raw_rows(spark, data_dir), columns=columns)
 
 
-def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ports.clean_port_rows(typed(spark, data_dir))
+def clean(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    return ports.clean_port_rows(typed(spark, data_dir, columns))
 
 
 def current(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
-    """Current port-days carrying only `columns` (default: all) through the merge shuffle."""
-    return ports.current_port_days(clean(spark, data_dir), columns)
+    """Current port-days carrying only `columns` (default: all) through typing and the merge."""
+    return ports.current_port_days(clean(spark, data_dir, columns), columns)
 
 
 ALL_TRADE = ["portcalls", "import", "export"]
@@ -46,7 +46,7 @@ REAL_CALLS = [f"portcalls{s}" for _, s, _ in ports.REAL_TYPES]
 
 
 def calendar_bounds(spark: SparkSession, data_dir: str) -> tuple[dt.date, dt.date]:
-    return date_bounds(clean(spark, data_dir), "activity_date")
+    return date_bounds(clean(spark, data_dir, []), "activity_date")
 
 
 # --- loads and builds -----------------------------------------------------------
@@ -176,7 +176,7 @@ def port_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def port_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ports.port_date_dimension(clean(spark, data_dir))
+    return ports.port_date_dimension(clean(spark, data_dir, []))
 
 
 def port_unpivot_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,42 +221,42 @@ def top_ports_by_trade(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
 
 def port_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows the load sets aside (no date or no port name), with the reason and file."""
-    return ports.quarantined_port_rows(typed(spark, data_dir)).select(
+    return ports.quarantined_port_rows(typed(spark, data_dir, [])).select(
         "object_id", "source_file", "port_id", "port_name", "activity_date", "reason")
 
 
 def port_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ports.port_null_counts(typed(spark, data_dir))
+    return ports.port_null_counts(typed(spark, data_dir, ["iso3", *ALL_TRADE]))
 
 
 def port_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ports.port_constraint_violations(typed(spark, data_dir))
+    return ports.port_constraint_violations(typed(spark, data_dir, ["country"]))
 
 
 def port_date_range_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ports.port_date_range_profile(clean(spark, data_dir))
+    return ports.port_date_range_profile(clean(spark, data_dir, []))
 
 
 def port_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ports.port_duplicate_keys(clean(spark, data_dir))
+    return ports.port_duplicate_keys(clean(spark, data_dir, ports.MEASURE_COLUMNS))
 
 
 def port_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ports.port_name_collisions(clean(spark, data_dir))
+    return ports.port_name_collisions(clean(spark, data_dir, ["iso3"]))
 
 
 def port_country_scope(spark: SparkSession, data_dir: str, iso3: str = "GBR",
                        aliases=("United Kingdom", "UK", "U.K.", "Great Britain")) -> DataFrame:
-    return ports.port_country_scope(clean(spark, data_dir), iso3, aliases)
+    return ports.port_country_scope(clean(spark, data_dir, ["country", "iso3", *ALL_TRADE]), iso3, aliases)
 
 
 def port_name_scope(spark: SparkSession, data_dir: str, iso3: str = "GBR", name_part: str = "haven",
                     ids=("port1", "port2")) -> DataFrame:
-    return ports.port_name_scope(clean(spark, data_dir), iso3, name_part, ids)
+    return ports.port_name_scope(clean(spark, data_dir, ["iso3", *ALL_TRADE]), iso3, name_part, ids)
 
 
 def port_rows_preview(spark: SparkSession, data_dir: str, port_id: str | None = None, n: int = 10) -> DataFrame:
-    return ports.port_rows_preview(clean(spark, data_dir), port_id, n)
+    return ports.port_rows_preview(clean(spark, data_dir, ALL_TRADE), port_id, n)
 
 
 def _calendar_report(fn, columns):
@@ -287,7 +287,7 @@ def port_kpis(spark: SparkSession, data_dir: str, year: int | None = None, quart
 
 def port_activity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     lo, hi = calendar_bounds(spark, data_dir)
-    return ports.port_activity_gaps(clean(spark, data_dir), lo, hi)
+    return ports.port_activity_gaps(clean(spark, data_dir, []), lo, hi)
 
 
 def port_data_through(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:

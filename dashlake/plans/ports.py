@@ -74,24 +74,44 @@ DAY_KEYS = ["port_id", "activity_date"]
 
 # --- typing, quarantine and the current port-day ----------------------------------
 
-def typed_port_rows(raw: DataFrame, load_ts: dt.datetime | None = None) -> DataFrame:
-    """Every raw row trimmed and typed; values that fail a strict pattern become NULL."""
+# Columns every typed row keeps: the quarantine rule and the latest-delivery merge read them.
+TYPED_KEYS = ["activity_date", "port_id", "port_name", "object_id", "source_file"]
+
+
+def _typers(load_ts: dt.datetime | None) -> dict:
+    """How each typed column is computed from the raw text columns."""
     ts = F.current_timestamp() if load_ts is None else F.lit(load_ts).cast("timestamp")
-    return raw.select(
-        to_date_strict(clean_text("date")).alias("activity_date"),
-        to_int_strict(clean_text("year")).alias("year_num"),
-        to_int_strict(clean_text("month")).alias("month_num"),
-        to_int_strict(clean_text("day")).alias("day_num"),
-        clean_text("portid").alias("port_id"),
-        clean_text("portname").alias("port_name"),
-        clean_text("country").alias("country"),
-        first_chars_upper(clean_text("ISO3"), 3).alias("iso3"),
-        *[to_int_strict(clean_text(c)).alias(c) for c in CALL_COLUMNS],
-        *[to_double_strict(clean_text(c)).alias(c) for c in IMPORT_COLUMNS + EXPORT_COLUMNS],
-        clean_text("ObjectId").alias("object_id"),
-        clean_text("source_file").alias("source_file"),
-        ts.alias("load_ts"),
-    )
+    typers = {
+        "activity_date": lambda: to_date_strict(clean_text("date")),
+        "year_num": lambda: to_int_strict(clean_text("year")),
+        "month_num": lambda: to_int_strict(clean_text("month")),
+        "day_num": lambda: to_int_strict(clean_text("day")),
+        "port_id": lambda: clean_text("portid"),
+        "port_name": lambda: clean_text("portname"),
+        "country": lambda: clean_text("country"),
+        "iso3": lambda: first_chars_upper(clean_text("ISO3"), 3),
+    }
+    for c in CALL_COLUMNS:
+        typers[c] = lambda c=c: to_int_strict(clean_text(c))
+    for c in IMPORT_COLUMNS + EXPORT_COLUMNS:
+        typers[c] = lambda c=c: to_double_strict(clean_text(c))
+    typers["object_id"] = lambda: clean_text("ObjectId")
+    typers["source_file"] = lambda: clean_text("source_file")
+    typers["load_ts"] = lambda: ts
+    return typers
+
+
+def typed_port_rows(raw: DataFrame, load_ts: dt.datetime | None = None,
+                    columns: Sequence[str] | None = None) -> DataFrame:
+    """Raw rows trimmed and typed; values that fail a strict pattern become NULL.
+
+    `columns` limits the typed output to those columns plus the keys (default:
+    every clean column), so a report builds only the expressions it reads.
+    """
+    typers = _typers(load_ts)
+    wanted = CLEAN_COLUMNS if columns is None else [
+        c for c in CLEAN_COLUMNS if c in set(TYPED_KEYS) | set(columns)]
+    return raw.select(*[typers[c]().alias(c) for c in wanted])
 
 
 def quarantine_reason() -> Column:
