@@ -75,7 +75,7 @@ def load_port_csv_files(spark: SparkSession, csv_path: str, out_dir: str) -> dic
     columns = [c for c in ports.RAW_COLUMNS if c != "source_file"]
     raw = read_flat_file(spark, csv_path, columns + ["source_file"])
     if raw.filter(F.col("source_file").isNotNull()).limit(1).count() == 0:
-        raw = raw.withColumn("source_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
+        raw = raw.withColumn("source_file", F.col("_metadata.file_name"))
     return load_port_rows(raw.select(*ports.RAW_COLUMNS), out_dir)
 
 
