@@ -14,12 +14,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from dashlake.jobs.energy import read_current_table, upsert_readings
 from dashlake.plans import energy
 from dashlake.sources.sinks import new_run_folder, table_exists
 from dashlake.sources.tables import stream_glob, table_path
-from dashlake.streaming.runner import file_stream, refresh_derived, run_until_caught_up
+from dashlake.streaming.runner import file_stream, refresh_derived, run_until_caught_up, start_stream
 
 INGEST_COLUMNS = ["zone_id", "interval_start", "published_at", "net_demand", "renewable", "generation",
                   "carbon_intensity"]
@@ -31,24 +32,38 @@ def daily_match(merged: DataFrame) -> DataFrame:
     return daily.withColumn("month", F.date_format("date", "yyyy-MM"))
 
 
-def ingest_readings(spark: SparkSession, source: str, warehouse: str,
-                    files_per_batch: int | None = None) -> dict[str, str]:
-    """Stream reading files from `source` into the current and daily tables."""
-    paths = {
+def reading_paths(warehouse: str) -> dict[str, str]:
+    return {
         "current": os.path.join(warehouse, "current_intervals"),
         "daily": os.path.join(warehouse, "daily_match"),
         "progress": os.path.join(warehouse, "_progress"),
     }
-    schema = spark.read.parquet(source).schema
 
+
+def _reading_batches(paths: dict[str, str]):
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         merged = upsert_readings(batch, paths["current"])
         refresh_derived(merged, daily_match, paths["daily"], "month")
+    return on_batch
+
 
-    run_until_caught_up(file_stream(spark, source, schema, files_per_batch), on_batch, paths["progress"])
+def ingest_readings(spark: SparkSession, source: str, warehouse: str,
+                    files_per_batch: int | None = None) -> dict[str, str]:
+    """Stream reading files from `source` into the current and daily tables, then stop."""
+    paths = reading_paths(warehouse)
+    stream = file_stream(spark, source, spark.read.parquet(source).schema, files_per_batch)
+    run_until_caught_up(stream, _reading_batches(paths), paths["progress"])
     return paths
 
 
+def start_reading_feed(spark: SparkSession, source: str, warehouse: str, every: str = "1 minute",
+                       files_per_batch: int | None = None) -> StreamingQuery:
+    """Keep the current interval and daily match tables up to date as reading files arrive."""
+    paths = reading_paths(warehouse)
+    stream = file_stream(spark, source, spark.read.parquet(source).schema, files_per_batch)
+    return start_stream(stream, _reading_batches(paths), paths["progress"], every)
+
+
 def _feed(data_dir: str) -> str:
     return stream_glob(table_path(data_dir, "grid_intervals"))
 

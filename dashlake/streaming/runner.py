@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from dashlake.sources.sinks import overwrite_partitions
 from dashlake.sources.tables import read_table_stream
@@ -33,15 +34,28 @@ def run_until_caught_up(
     Run it again with the same `progress_dir` to pick up files that arrived
     since; a run that was killed resumes from the last committed batch.
     """
-    query = (stream.writeStream.foreachBatch(on_batch)
-             .option("checkpointLocation", progress_dir)
-             .trigger(availableNow=True).start())
+    query = _writer(stream, on_batch, progress_dir).trigger(availableNow=True).start()
     query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"stream failed: {error}")
 
 
+def start_stream(
+    stream: DataFrame, on_batch: Callable[[DataFrame, int], None], progress_dir: str, every: str = "1 minute"
+) -> StreamingQuery:
+    """Keep processing new files every `every` until the returned query is stopped.
+
+    The same handler and progress folder as `run_until_caught_up`, so a feed can
+    be caught up once and then kept running, or stopped and resumed.
+    """
+    return _writer(stream, on_batch, progress_dir).trigger(processingTime=every).start()
+
+
+def _writer(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], progress_dir: str):
+    return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", progress_dir)
+
+
 def refresh_derived(merged: DataFrame, build: Callable[[DataFrame], DataFrame], path: str,
                     partition_col: str) -> None:
     """Recompute a derived table for the partitions a merge touched.

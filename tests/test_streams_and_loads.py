@@ -168,3 +168,19 @@ def test_port_upsert_any_file_order(spark, odd_dir):
     expected = ports.current_port_days(clean)
     cols = ports.CURRENT_COLUMNS
     assert _rows(read_current_table(spark, table), cols) == _rows(expected, cols)
+
+
+def test_running_feed_then_catch_up(spark, odd_dir):
+    parts = _split_feed(os.path.join(odd_dir, "grid_intervals.parquet"), "published_at", 3)
+    feed = _feed_dir(parts[:2])
+    warehouse = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    query = energy_stream.start_reading_feed(spark, feed, warehouse, every="1 second", files_per_batch=1)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    os.link(parts[2], os.path.join(feed, os.path.basename(parts[2])))
+    paths = energy_stream.ingest_readings(spark, feed, warehouse)
+    expected = energy.current_intervals(spark.read.parquet(os.path.join(odd_dir, "grid_intervals.parquet")))
+    cols = energy_stream.INGEST_COLUMNS
+    assert _rows(spark.read.parquet(paths["current"]), cols) == _rows(expected, cols)
