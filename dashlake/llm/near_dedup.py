@@ -28,10 +28,12 @@ from dashlake.llm.storage import saved
 
 SYMBOLS = 32
 CHUNK = 4
-# Signatures of sets at 0.75 differ in 8 of 32 symbols on average, and in more than 20 once in a million.
-MAX_DISTANCE = 20
+MAX_DISTANCE = 2 * (SYMBOLS // CHUNK) - 1
 SIMILAR_PERCENT = 75
-HUB_ROUNDS = 4
+HUB_ROUNDS = 3
+SKETCH_BINS = 256
+TILE = 256
+SLICE = 2048
 _FACTORS = mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -44,50 +46,62 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return mix(least).astype(np.uint16).view(np.int64)
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """A byte of the least shingle in each of 256 hash ranges (0: none there), as 32 integers; `shingles` is sorted."""
+    bins = np.arange(SKETCH_BINS, dtype=np.uint64)
+    at = np.minimum(np.searchsorted(shingles, bins << np.uint64(56)), len(shingles) - 1)
+    found = shingles[at] if len(shingles) else bins + np.uint64(1)
+    return np.where(found >> np.uint64(56) == bins, found % np.uint64(255) + np.uint64(1), 0).astype(np.uint8).view(np.int64)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, set_ids, signatures = [], [], []
+        sizes, set_ids, signatures, sketches = [], [], [], []
         for text in batch.column("text").to_pylist():
             s = shingle_set(text)
             sizes.append(len(s))
             # Two independent sums identify the set whatever its order.
             set_ids.append(np.array([mix(s).sum(), mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum()], np.uint64).tobytes())
             signatures.append(signature(s))
+            sketches.append(sketch(s))
         yield pa.RecordBatch.from_pydict({
             "doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"), "n_shingles": pa.array(sizes, pa.int64()),
-            "set_id": pa.array(set_ids, pa.binary()), "signature": pa.array(signatures, pa.list_(pa.int64()))})
-
-
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    last, known = None, None
-    for batch in batches:
-        linked = []
-        for a, text_a, text_b in zip(*(batch.column(c).to_pylist() for c in ("a", "text_a", "text_b"))):
-            if a != last:
-                last, known = a, shingle_set(text_a)
-            other = shingle_set(text_b)
-            both = len(np.intersect1d(known, other, assume_unique=True))
-            linked.append(100 * both >= SIMILAR_PERCENT * (len(known) + len(other) - both))
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-
-def _distance(a: str, b: str) -> Column:
-    """The number of 16-bit symbols in which two signatures differ."""
-    total = F.lit(0)
-    for i in range(SYMBOLS // 4):
-        x = F.col(a)[i].bitwiseXOR(F.col(b)[i])
-        for shift in (8, 4, 2, 1):
+            "set_id": pa.array(set_ids, pa.binary()), "signature": pa.array(signatures, pa.list_(pa.int64())), "sketch": pa.array(sketches, pa.list_(pa.int64()))})
+
+
+def _confirm(pairs: pa.Table, texts: pa.Table) -> pa.Table:
+    """Of a tile's pairs, those whose full shingle sets are similar enough; each text is read once."""
+    sets = {node: shingle_set(text) for node, text in zip(texts.column("node").to_pylist(), texts.column("text").to_pylist())}
+    linked = []
+    for a, b in zip(pairs.column("a").to_pylist(), pairs.column("b").to_pylist()):
+        x, y = sets.get(a), sets.get(b)
+        if x is None or y is None or 100 * min(len(x), len(y)) < SIMILAR_PERCENT * max(len(x), len(y)):
+            linked.append(False)
+            continue
+        both = len(np.intersect1d(x, y, assume_unique=True))
+        linked.append(100 * both >= SIMILAR_PERCENT * (len(x) + len(y) - both))
+    return pairs.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+
+def _could_be_similar(a: str, b: str) -> Column:
+    """False when the sketches agree in so few ranges that a similarity of 0.75 is over four deviations away."""
+    def filled(x: Column) -> Column:
+        for shift in (4, 2, 1):
             x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
-        total += F.bit_count(x.bitwiseAND(F.lit(0x0001000100010001)))
-    return total
+        return F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101)))
+
+    add = lambda total, x: total + x
+    either = F.aggregate(F.zip_with(a, b, lambda x, y: filled(x.bitwiseOR(y))), F.lit(0), add)
+    differing = F.aggregate(F.zip_with(a, b, lambda x, y: filled(x.bitwiseXOR(y))), F.lit(0), add)
+    return differing <= 0.25 * either + 4 * F.sqrt(0.1875 * either)
 
 
 def _keys(classes: DataFrame) -> DataFrame:
-    """A row for each class, chunk and left-out symbol: `key`, `node`."""
+    """A row for each class, chunk and left-out symbol: `node`, `which` (the two numbers in one), `key`."""
     symbol = lambda i: F.shiftrightunsigned(F.col("signature")[i // 4], 16 * (i % 4)).bitwiseAND(F.lit(0xFFFF))
     keys = [F.xxhash64(F.lit(c * CHUNK + out), *[symbol(c * CHUNK + i) for i in range(CHUNK) if i != out])
             for c in range(SYMBOLS // CHUNK) for out in range(CHUNK)]
-    return classes.select("node", F.explode(F.array(*keys)).alias("key"))
+    return classes.select("node", F.posexplode(F.array(*keys)).alias("which", "key"))
 
 
 def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -108,10 +122,10 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     source = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"),
                          F.xxhash64(F.coalesce(docs[text_col], F.lit(""))).alias("text_hash"))
     sketches = saved(source.mapInArrow(
-        _sketch, "doc_id long, text_hash long, n_shingles long, set_id binary, signature array<long>"))
+        _sketch, "doc_id long, text_hash long, n_shingles long, set_id binary, signature array<long>, sketch array<long>"))
     classes = saved(sketches.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "signature")).alias("first")).select(
-        F.monotonically_increasing_id().alias("node"), "set_id", "first.doc_id", "first.text_hash", "first.signature"))
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "signature", "sketch")).alias("first")).select(
+        F.monotonically_increasing_id().alias("node"), "set_id", "first.doc_id", "first.text_hash", "first.signature", "first.sketch"))
 
     entries = _keys(classes)
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
@@ -134,8 +148,7 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
         placed = members.join(part, "node")
         last = round_no == HUB_ROUNDS or round_no and spread[1] <= 8 * at_once
         if last:
-            other = placed.select("key", F.col("node").alias("a"), F.col("component").alias("component_a"))
-            pairs = _near_pairs(placed.select("key", F.col("node").alias("b"), "component"), other, classes)
+            pairs = _near_pairs(placed, open_buckets.select("key", "n"), classes)
         else:
             hubs = open_buckets.select("key", F.col("node").alias("a"), F.col("component").alias("component_a"))
             pairs = placed.join(hubs, "key").where("component <> component_a").select(
@@ -156,27 +169,82 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
         F.coalesce("component_id", "doc_id").eqNullSafe(F.col("doc_id")).alias("kept"), "text_hash")
 
 
-def _near_pairs(left: DataFrame, right: DataFrame, classes: DataFrame) -> DataFrame:
-    """All pairs that share a key, lie in different components and are near by signature."""
-    signed = classes.select("node", "signature")
-    a = right.join(signed.select(F.col("node").alias("a"), F.col("signature").alias("signature_a")), "a")
-    b = left.join(signed.select(F.col("node").alias("b"), F.col("signature").alias("signature_b")), "b")
-    near = (F.col("a") < F.col("b")) & (F.col("component") != F.col("component_a")) & (
-        _distance("signature_a", "signature_b") <= MAX_DISTANCE)
-    return a.join(b, (a["key"] == b["key"]) & near).select("a", "b").distinct()
+def _near_pairs(placed: DataFrame, sizes: DataFrame, classes: DataFrame) -> DataFrame:
+    """All pairs that share a key, lie in different components and are near by signature and sketch.
+
+    Large buckets are cut into slices, and each two slices meet in a task.
+    """
+    cut = placed.join(sizes, "key").join(classes.select("node", "signature", "sketch"), "node").withColumn(
+        "slices", F.ceil(F.col("n") / SLICE)).withColumn("slice", F.pmod(F.xxhash64(F.lit(7), "node"), "slices"))
+    met = cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))).select(
+        F.xxhash64("key", F.least("slice", "other"), F.greatest("slice", "other")).alias("bucket"), "which", "slice", "node", "component",
+        "signature", "sketch")
+    tasks = max(1, sizes.agg(F.sum("n")).first()[0] // SLICE)
+    return met.groupBy(F.pmod("bucket", F.lit(tasks)).alias("batch")).applyInArrow(_compare, "a long, b long")
+
+
+def _matrix(column: pa.ChunkedArray, rows: int, kind: type) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy().reshape(rows, -1).view(kind)
+
+
+def _compare(table: pa.Table) -> pa.Table:
+    """Compare the members of each bucket in the table, block by block, and return the near pairs.
+
+    A pair that shares several keys is returned for the first of them only.
+    """
+    table = table.sort_by([("bucket", "ascending"), ("slice", "ascending")])
+    bucket, which, slice_, node, component = (table.column(c).to_numpy() for c in ("bucket", "which", "slice", "node", "component"))
+    signatures, sketches = _matrix(table.column("signature"), len(node), np.uint16), _matrix(table.column("sketch"), len(node), np.uint8)
+    # One bit of each range and whether it is filled: a fast first comparison.
+    packed = [np.packbits(x, axis=1).view(np.uint64) for x in (sketches & 1, sketches > 0)]
+    found = [np.empty((0, 2), np.int64)]
+    bounds = np.flatnonzero(np.diff(bucket, prepend=bucket[0] - 1 if len(bucket) else 0, append=bucket[-1] + 1 if len(bucket) else 0))
+    for start, end in zip(bounds, bounds[1:]):
+        if (component[start:end] == component[start]).all():
+            continue
+        split = start + int(np.searchsorted(slice_[start:end], slice_[start], side="right"))
+        right = slice(start, end) if split == end else slice(split, end)
+        for top in range(start, split, 256):
+            left = slice(top, min(top + 256, split))
+            differing, either = (np.bitwise_count(f(x[left, None], x[None, right])).sum(2, dtype=np.int32) for f, x in zip((np.bitwise_xor, np.bitwise_or), packed))
+            near = (differing <= 0.125 * either + 4 * np.sqrt(0.11 * either)) & (component[left, None] != component[None, right])
+            if split == end:
+                near &= node[left, None] < node[None, right]
+            i, j = np.nonzero(near)
+            for k in range(0, len(i), 1 << 15):
+                x, y = i[k : k + (1 << 15)] + left.start, j[k : k + (1 << 15)] + right.start
+                same = signatures[x] == signatures[y]
+                chunks = same.reshape(len(x), -1, CHUNK)
+                first = (chunks.sum(2) >= CHUNK - 1).argmax(1)
+                key = first * CHUNK + chunks[np.arange(len(x)), first].argmin(1)
+                filled = ((sketches[x] | sketches[y]) > 0).sum(1)
+                keep = (key == which[x]) & (SYMBOLS - same.sum(1) <= MAX_DISTANCE) & (
+                    (sketches[x] != sketches[y]).sum(1) <= 0.25 * filled + 4 * np.sqrt(0.1875 * filled))
+                found.append(np.stack([np.minimum(node[x], node[y])[keep], np.maximum(node[x], node[y])[keep]], 1))
+    pairs = np.concatenate(found)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
 def _links(pairs: DataFrame, classes: DataFrame, source: DataFrame) -> DataFrame:
-    """The candidate pairs whose full shingle sets are similar enough."""
-    a, b = classes.select("node", "signature").alias("a_"), classes.select("node", "signature").alias("b_")
+    """The candidate pairs whose full shingle sets are similar enough.
+
+    Pairs are dealt into tiles, by the smaller node's group and a slice of the
+    partners, and a tile gets each of its texts once: in a group of many similar
+    texts, texts travel far less often than they are compared.
+    """
+    a, b = classes.select("node", "sketch").alias("a_"), classes.select("node", "sketch").alias("b_")
     near = saved(pairs.join(a, F.col("a") == F.col("a_.node")).join(b, F.col("b") == F.col("b_.node")).where(
-        _distance("a_.signature", "b_.signature") <= MAX_DISTANCE).select("a", "b"))
-    wanted = near.select("a").union(near.select("b")).distinct().withColumnRenamed("a", "node")
-    texts = saved(_texts_of(source, classes.join(wanted, "node").select("node", "doc_id", "text_hash")))
-    left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    both = near.join(left, "a").join(right, "b")
-    return saved(both.mapInArrow(_confirm, "a long, b long"))
+        _could_be_similar("a_.sketch", "b_.sketch")).select("a", "b"))
+    partners = near.groupBy("b").agg(F.min("a").alias("lead"), F.count("*").alias("n"))
+    slices = partners.groupBy("lead").agg(F.ceil(F.greatest(F.count("*"), F.max("n")) / TILE).alias("slices"))
+    many = max(1, near.count() // TILE)
+    part = lambda c: F.pmod(F.xxhash64(c), "slices")
+    tiled = saved(near.join(partners.select("b", "lead"), "b").join(slices, "lead").select("a", "b", F.xxhash64(
+        F.pmod(F.xxhash64("lead"), F.lit(many)), part("a"), part("b")).alias("tile")))
+    ends = tiled.select(F.col("tile").alias("in_tile"), F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = classes.join(ends.select("node").distinct(), "node").select("node", "doc_id", "text_hash")
+    texts = _texts_of(source, wanted).dropDuplicates(["node"]).join(ends, "node").select("in_tile", "node", "text")
+    return saved(tiled.groupBy("tile").cogroup(texts.groupBy("in_tile")).applyInArrow(_confirm, "a long, b long"))
 
 
 def drop_near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
