@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dashlake.llm import bpe, exact_dedup, extraction, fingerprints, language, mixing, near_dedup, quality
+from dashlake.llm import bpe, exact_dedup, extraction, fingerprints, language, mixing, near_dedup, pseudo_likelihood, quality, repeats
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,6 +41,18 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("text", 256).alias("decoded_sha256"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages that repeat an earlier document."""
+    return repeats.remove_repeats(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document by a language model trained on all of them."""
+    docs = _table(spark, data_dir, "documents")
+    return pseudo_likelihood.score(docs, pseudo_likelihood.train(docs))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document's quality with a model trained on the labelled ones."""
     docs = _table(spark, data_dir, "documents")

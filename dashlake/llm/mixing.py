@@ -171,15 +171,15 @@ def mix_documents(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("whole").alias("_whole"),
         (F.col("taken") > F.col("whole") * F.col("size")).alias("_part"), *[F.col(c).alias(f"_{c}") for c in place])
     same = docs[id_col].eqNullSafe(plan["_id"]) & (F.xxhash64(F.coalesce(docs[text_col], F.lit(""))) == plan["_hash"])
-    joined = docs.join(plan, same).drop("_id", "_hash")
     names = docs.columns
+    # The plan's columns stand behind those of `docs` and are read by position, whatever the others are called.
+    joined = docs.join(plan, same).select(*[docs[c] for c in names], *[plan[c] for c in ("_whole", "_part", *(f"_{c}" for c in place))])
     text_at = names.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, texts = [], []
-            get = lambda c: batch.column(batch.schema.get_field_index(c)).to_pylist()
-            for i, (text, whole, part, *at) in enumerate(zip(batch.column(text_at).to_pylist(), get("_whole"), get("_part"), *[get(f"_{c}") for c in place])):
+            for i, (text, whole, part, *at) in enumerate(zip(batch.column(text_at).to_pylist(), *(c.to_pylist() for c in batch.columns[len(names) :]))):
                 pieces = [text] * whole + ([_taken_part(text, *at)] if part else [])
                 rows += [i] * len(pieces)
                 texts += pieces

@@ -25,6 +25,14 @@ _UP = _powers(_BASE, 1 << 16)
 _DOWN = _powers(pow(_BASE, -1, 1 << 64), 1 << 16)
 
 
+def powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first `n` or more powers of the hash base and of its inverse."""
+    global _UP, _DOWN
+    if n > len(_UP):
+        _UP, _DOWN = _powers(_BASE, 2 * n), _powers(pow(_BASE, -1, 1 << 64), 2 * n)
+    return _UP, _DOWN
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread each 64-bit value over all its bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -34,17 +42,15 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def _piece_hashes(data: bytes) -> np.ndarray:
     """A hash for each word of `data`, from prefix sums of byte x base^position."""
-    global _UP, _DOWN
     codes = np.frombuffer(data, np.uint8)
-    if len(codes) + 1 > len(_UP):
-        _UP, _DOWN = _powers(_BASE, 2 * len(codes)), _powers(pow(_BASE, -1, 1 << 64), 2 * len(codes))
+    up, down = powers_up_to(len(codes) + 1)
     inside = np.zeros(len(codes) + 2, np.int8)
     inside[1:-1] = ~_SEPARATOR[codes]
     edges = np.flatnonzero(np.diff(inside))
     starts, ends = edges[::2], edges[1::2]
     sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * _UP[: len(codes)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _DOWN[starts] + (ends - starts).astype(np.uint64))
+    np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * up[: len(codes)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
 def word_hashes(text: str | None) -> np.ndarray:
