@@ -37,7 +37,8 @@ def iso_week(d: ColumnLike) -> Column:
 
 def year_month(d: ColumnLike) -> Column:
     """yyyy-MM text of a date or timestamp."""
-    return F.date_format(col_of(d), "yyyy-MM")
+    c = col_of(d)
+    return F.concat(F.lpad(F.year(c).cast("string"), 4, "0"), F.lit("-"), F.lpad(F.month(c).cast("string"), 2, "0"))
 
 
 def date_key(d: ColumnLike) -> Column:
@@ -60,7 +61,9 @@ def season(d: ColumnLike) -> Column:
 
 def time_text(ts: ColumnLike) -> Column:
     """HH:mm clock time of a timestamp."""
-    return F.date_format(col_of(ts), "HH:mm")
+    # From the parts, since formatting would pass a zone-free timestamp through the session's time zone.
+    c = col_of(ts)
+    return F.concat(F.lpad(F.hour(c).cast("string"), 2, "0"), F.lit(":"), F.lpad(F.minute(c).cast("string"), 2, "0"))
 
 
 def half_hour_slot(ts: ColumnLike) -> Column:

@@ -69,9 +69,9 @@ def energy_totals_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def energy_date_range_kpis(spark: SparkSession, data_dir: str,
-                           start: dt.date = dt.date(2020, 3, 1),
-                           end: dt.date = dt.date(2020, 5, 31)) -> DataFrame:
-    return energy.energy_date_range_kpis(raw_readings(spark, data_dir), start, end)
+                           start_date: dt.date = dt.date(2020, 3, 1),
+                           end_date: dt.date = dt.date(2020, 5, 31)) -> DataFrame:
+    return energy.energy_date_range_kpis(raw_readings(spark, data_dir), start_date, end_date)
 
 
 def energy_kpis_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +106,8 @@ def renewable_flag_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return energy.renewable_flag_share(current(spark, data_dir, energy.FUEL_NAMES))
 
 
-def match_heatmap(spark: SparkSession, data_dir: str, month: str = "2020-01") -> DataFrame:
-    return energy.match_heatmap(raw_readings(spark, data_dir), month)
+def match_heatmap(spark: SparkSession, data_dir: str, year_month: str = "2020-01") -> DataFrame:
+    return energy.match_heatmap(raw_readings(spark, data_dir), year_month)
 
 
 def intraday_match_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +118,9 @@ def interval_load_vs_renewable(spark: SparkSession, data_dir: str) -> DataFrame:
     return energy.interval_load_vs_renewable(current(spark, data_dir, CARBON_COLUMNS))
 
 
-def contract_coverage_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    return energy.contract_coverage_scenarios(current(spark, data_dir, CARBON_COLUMNS))
+def contract_coverage_scenarios(spark: SparkSession, data_dir: str,
+                                percents: Sequence[int] = tuple(range(0, 121, 10))) -> DataFrame:
+    return energy.contract_coverage_scenarios(current(spark, data_dir, CARBON_COLUMNS), percents)
 
 
 def energy_label(spark: SparkSession, data_dir: str) -> DataFrame:

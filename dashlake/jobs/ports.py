@@ -69,13 +69,9 @@ def load_port_rows(raw: DataFrame, out_dir: str) -> dict[str, str]:
 def load_port_csv_files(spark: SparkSession, csv_path: str, out_dir: str) -> dict[str, str]:
     """Load monthly CSV delivery files (header row, every column read as text).
 
-    The file name each row came from is kept as `source_file` when the files
-    do not carry that column themselves.
+    Rows without a `source_file` of their own get the name of their file.
     """
-    columns = [c for c in ports.RAW_COLUMNS if c != "source_file"]
-    raw = read_flat_file(spark, csv_path, columns + ["source_file"])
-    if raw.filter(F.col("source_file").isNotNull()).limit(1).count() == 0:
-        raw = raw.withColumn("source_file", F.col("_metadata.file_name"))
+    raw = read_flat_file(spark, csv_path, ports.RAW_COLUMNS, "source_file")
     return load_port_rows(raw.select(*ports.RAW_COLUMNS), out_dir)
 
 
@@ -345,7 +341,7 @@ def apply_port_files(spark: SparkSession, clean_rows: DataFrame, warehouse: str)
     append_table(new.select("port_key", "port_id", "port_name", "iso3", "first_file", *MEMBER_KEY), dim_path)
     dim = spark.read.parquet(dim_path).select("port_key", *MEMBER_KEY)
     fact = rows.join(dim, MEMBER_KEY).select(
-        "port_key", "activity_date", *ports.MEASURE_COLUMNS, "object_id", "source_file")
+        "port_key", "activity_date", *ports.MEASURE_COLUMNS, "object_id", "source_file").distinct()
     overwrite_partitions(fact, fact_path, ["source_file"])
     append_table(files, done_path)
     return files.count()

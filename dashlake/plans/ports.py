@@ -602,8 +602,9 @@ def selection_bounds(lo: dt.date, hi: dt.date, year: int | None, quarter: int |
         q_first = dt.date(year, 1 if quarter is None else 3 * quarter - 2, 1)
         q_last = dt.date(year, 12, 31) if quarter is None else _month_end(dt.date(year, 3 * quarter, 1))
         first, last = max(lo, q_first), min(hi, q_last)
-    elif quarter is not None:
-        raise ValueError("a quarter slicer needs a year")
+    elif quarter is not None and (hi.month + 2) // 3 != quarter:
+        # That quarter of every year: the last one ends this year or, if it is still to come, last year.
+        last = _month_end(dt.date(hi.year - (3 * quarter > hi.month), 3 * quarter, 1))
     return first, last
 
 
@@ -618,7 +619,7 @@ def port_kpis(current: DataFrame, lo: dt.date, hi: dt.date, year: int | None = N
     first, last = selection_bounds(lo, hi, year, quarter)
     suffix = dict((n, s) for n, s, _ in VESSEL_TYPES)[vessel_type]
     d = F.col("activity_date")
-    in_sel = d.between(F.lit(first), F.lit(last))
+    in_sel = d.between(F.lit(first), F.lit(last)) & (F.lit(quarter is None) | (F.quarter(d) == (quarter or 0)))
     prior_day = same_day_last_year(F.lit(last))
     trade = add_blank("import", "export")
     ytd_now = F.sum(F.when(d.between(F.trunc(F.lit(last), "year"), F.lit(last)), trade))

@@ -60,7 +60,7 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
 
 def clean_order_lines(raw: DataFrame) -> DataFrame:
     """Valid order lines, one per line_id, with trimmed names and an order timestamp."""
-    return valid_order_lines(distinct_lines(raw))
+    return distinct_lines(valid_order_lines(raw))
 
 
 def valid_order_lines(raw: DataFrame) -> DataFrame:
@@ -81,8 +81,8 @@ def valid_order_lines(raw: DataFrame) -> DataFrame:
 
 def quarantined_order_lines(raw: DataFrame) -> DataFrame:
     """Invalid lines (each line_id once) with the reason they were set aside."""
-    return (distinct_lines(raw).withColumn("reason", invalid_reason())
-            .filter(F.col("reason").isNotNull()))
+    # Filtered first: only the few invalid lines are shuffled to remove repeats.
+    return distinct_lines(raw.withColumn("reason", invalid_reason()).filter(F.col("reason").isNotNull()))
 
 
 # --- measures -----------------------------------------------------------------

@@ -8,7 +8,6 @@ so every executor and a restarted driver see the same files.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 from collections.abc import Sequence
 
@@ -20,20 +19,15 @@ from dashlake.operators.dedup import latest_per_key
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder (`spark.checkpoint.dir`).
 
-    Jobs keep tables, checkpoints and stream progress there.  It must be set
-    on the session: a folder local to one machine would not survive the loss
-    of that machine.
+    Jobs keep tables, checkpoints and stream progress there.  Where it isn't
+    set, a folder in the session's warehouse (`spark.sql.warehouse.dir`) takes
+    its place.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no shared storage to name; use a fresh folder.
-        root = tempfile.mkdtemp(prefix="dashlake-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shared"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     if root.startswith("file:"):
         root = root[len("file:"):]
     return root
@@ -159,17 +153,17 @@ def append_new_keys(
     """
     spark = incoming.sparkSession
     staged = incoming.withColumn(partition_col, partition_expr).dropDuplicates(list(keys))
+    # From all incoming rows: a replayed batch adds none, but what follows from its partitions may be missing.
+    touched = staged.select(partition_col).distinct().checkpoint()
     if table_exists(spark, path):
         written = spark.read.parquet(path)
         written = written.withColumn(
             partition_col, written[partition_col].cast(staged.schema[partition_col].dataType))
-        touched = staged.select(partition_col).distinct()
         known = written.join(touched, partition_col, "left_semi").select(*keys)
         staged = staged.join(known, list(keys), "left_anti")
     # Materialised before the append, so the anti-join is not re-run against the new files.
     staged = staged.checkpoint()
     append_table(staged, path, [partition_col])
-    touched = staged.select(partition_col).distinct()
     table = spark.read.parquet(path)
     table = table.withColumn(partition_col, table[partition_col].cast(staged.schema[partition_col].dataType))
     return table.join(touched, partition_col, "left_semi").select(

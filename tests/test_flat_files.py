@@ -34,3 +34,18 @@ def test_csv_deliveries_are_typed_and_quarantined(spark):
     assert reasons == ["date_null", "port_name_null"]
     nulls = {r.column_name: r.null_count for r in spark.read.parquet(paths["load_nulls"]).collect()}
     assert nulls["portcalls"] == 1 and nulls["activity_date"] == 1
+
+
+def test_columns_are_found_by_name_and_file_names_kept_per_row(spark):
+    """Made-up deliveries: one with its columns reversed, one that names its own source file."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    header = [c for c in ports.RAW_COLUMNS if c != "source_file"]
+    row = dict.fromkeys(header, "1") | {"date": "2020-01-31", "portid": "p1", "portname": "Alpha", "country": "Atlantis", "ISO3": "ATL"}
+    files = {"plain.csv": (header, row), "reversed.csv": (header[::-1], row), "named.csv": ([*header, "source_file"], row | {"source_file": "own.csv"})}
+    for name, (columns, values) in files.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(",".join(columns) + "\n" + ",".join(values[c] for c in columns) + "\n")
+    paths = port_jobs.load_port_csv_files(spark, folder, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    clean = spark.read.parquet(paths["clean"]).collect()
+    assert {r.source_file for r in clean} == {"plain.csv", "reversed.csv", "own.csv"}
+    assert {(r.port_id, r.port_name, r.country) for r in clean} == {("p1", "Alpha", "Atlantis")}
