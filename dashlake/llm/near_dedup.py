@@ -34,6 +34,8 @@ HUB_ROUNDS = 3
 SKETCH_BINS = 256
 TILE = 256
 SLICE = 2048
+# So many ids and hashes (24 bytes each) fit any executor; more are joined by a shuffle.
+BROADCAST_ROWS = 300_000
 _FACTORS = mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -243,6 +245,8 @@ def _links(pairs: DataFrame, classes: DataFrame, source: DataFrame) -> DataFrame
         F.pmod(F.xxhash64("lead"), F.lit(many)), part("a"), part("b")).alias("tile")))
     ends = tiled.select(F.col("tile").alias("in_tile"), F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = classes.join(ends.select("node").distinct(), "node").select("node", "doc_id", "text_hash")
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
     texts = _texts_of(source, wanted).dropDuplicates(["node"]).join(ends, "node").select("in_tile", "node", "text")
     return saved(tiled.groupBy("tile").cogroup(texts.groupBy("in_tile")).applyInArrow(_confirm, "a long, b long"))
 
