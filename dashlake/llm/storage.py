@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,7 +20,12 @@ def saved(df: DataFrame) -> DataFrame:
     """Write `df` to the shared folder and go on from the written rows.
 
     Later steps neither recompute it nor depend on the executor that made it,
-    and values such as generated ids stay fixed.
+    and values such as generated ids stay fixed.  Compressed columns take a
+    fraction of the disk that checkpointed rows do, and later steps read only
+    the columns they use.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    path = f"{spark.sparkContext.getCheckpointDir()}/saved-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
