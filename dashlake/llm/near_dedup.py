@@ -85,8 +85,21 @@ def _confirm(pairs: pa.Table, texts: pa.Table) -> pa.Table:
     return pairs.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _could_be_similar(a: str, b: str) -> Column:
-    """False when the sketches agree in so few ranges that a similarity of 0.75 is over four deviations away."""
+def _most_differing(either, size_a, size_b, sqrt, least, greatest):
+    """In how many of `either` filled ranges the sketches of similar sets can differ, up to four deviations.
+
+    Sets with a similarity of 0.75 or more have at most (size_a + size_b) / 1.75
+    shingles between them and differ in a quarter of these.  A range shows one
+    of them, so the more of them the ranges show, the less is left to chance.
+    Works on columns and on numpy arrays, with the functions of either.
+    """
+    union = (size_a + size_b) / 1.75
+    unseen = greatest(1 - either / union, 0.0 * union)
+    return least(0.25 * union, 0.25 * either + 4 * sqrt(0.1875 * either * unseen) + 1)
+
+
+def _could_be_similar(a: str, b: str, size_a: str, size_b: str) -> Column:
+    """False when the sizes, or the number of ranges in which the sketches differ, rule out a similarity of 0.75."""
     def filled(x: Column) -> Column:
         for shift in (4, 2, 1):
             x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
@@ -95,7 +108,9 @@ def _could_be_similar(a: str, b: str) -> Column:
     add = lambda total, x: total + x
     either = F.aggregate(F.zip_with(a, b, lambda x, y: filled(x.bitwiseOR(y))), F.lit(0), add)
     differing = F.aggregate(F.zip_with(a, b, lambda x, y: filled(x.bitwiseXOR(y))), F.lit(0), add)
-    return differing <= 0.25 * either + 4 * F.sqrt(0.1875 * either)
+    x, y = F.col(size_a), F.col(size_b)
+    return (100 * F.least(x, y) >= SIMILAR_PERCENT * F.greatest(x, y)) & (
+        differing <= _most_differing(either, x, y, F.sqrt, F.least, F.greatest))
 
 
 def _keys(classes: DataFrame) -> DataFrame:
@@ -126,14 +141,13 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     sketches = saved(source.mapInArrow(
         _sketch, "doc_id long, text_hash long, n_shingles long, set_id binary, signature array<long>, sketch array<long>"))
     classes = saved(sketches.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "signature", "sketch")).alias("first")).select(
-        F.monotonically_increasing_id().alias("node"), "set_id", "first.doc_id", "first.text_hash", "first.signature", "first.sketch"))
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "n_shingles", "signature", "sketch")).alias("first")).select(
+        F.monotonically_increasing_id().alias("node"), "set_id", "first.doc_id", "first.text_hash", "first.n_shingles", "first.signature", "first.sketch"))
 
     entries = _keys(classes)
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = saved(entries.join(shared, "key", "left_semi"))
     part = classes.select("node", F.col("node").alias("component"))
-    edges = None
     at_once = classes.count()
     for round_no in range(HUB_ROUNDS + 1):
         # Of each bucket that still spans several components: its size and one member as the hub.
@@ -155,11 +169,13 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
             hubs = open_buckets.select("key", F.col("node").alias("a"), F.col("component").alias("component_a"))
             pairs = placed.join(hubs, "key").where("component <> component_a").select(
                 F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-        found = _links(pairs, classes, source)
-        edges = found if edges is None else edges.unionByName(found)
-        reached = component_of(edges).withColumnRenamed("node", "reached").withColumnRenamed("component", "to")
-        part = saved(classes.join(reached, F.col("node") == F.col("reached"), "left").select(
-            "node", F.coalesce("to", "node").alias("component")))
+        # New links join whole components, so only these are linked, not their members again.
+        of_a, of_b = (part.select(F.col("node").alias(end), F.col("component").alias(f"component_{end}")) for end in "ab")
+        linked = _links(pairs, classes, source).join(of_a, "a").join(of_b, "b").select(
+            F.col("component_a").alias("a"), F.col("component_b").alias("b"))
+        reached = component_of(linked).withColumnRenamed("node", "reached").withColumnRenamed("component", "to")
+        part = saved(part.join(reached, F.col("component") == F.col("reached"), "left").select(
+            "node", F.coalesce("to", "component").alias("component")))
         if last:
             break
 
@@ -176,11 +192,11 @@ def _near_pairs(placed: DataFrame, sizes: DataFrame, classes: DataFrame) -> Data
 
     Large buckets are cut into slices, and each two slices meet in a task.
     """
-    cut = placed.join(sizes, "key").join(classes.select("node", "signature", "sketch"), "node").withColumn(
+    cut = placed.join(sizes, "key").join(classes.select("node", "n_shingles", "signature", "sketch"), "node").withColumn(
         "slices", F.ceil(F.col("n") / SLICE)).withColumn("slice", F.pmod(F.xxhash64(F.lit(7), "node"), "slices"))
     met = cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))).select(
         F.xxhash64("key", F.least("slice", "other"), F.greatest("slice", "other")).alias("bucket"), "which", "slice", "node", "component",
-        "signature", "sketch")
+        "n_shingles", "signature", "sketch")
     tasks = max(1, sizes.agg(F.sum("n")).first()[0] // SLICE)
     return met.groupBy(F.pmod("bucket", F.lit(tasks)).alias("batch")).applyInArrow(_compare, "a long, b long")
 
@@ -195,7 +211,8 @@ def _compare(table: pa.Table) -> pa.Table:
     A pair that shares several keys is returned for the first of them only.
     """
     table = table.sort_by([("bucket", "ascending"), ("slice", "ascending")])
-    bucket, which, slice_, node, component = (table.column(c).to_numpy() for c in ("bucket", "which", "slice", "node", "component"))
+    bucket, which, slice_, node, component, size = (
+        table.column(c).to_numpy() for c in ("bucket", "which", "slice", "node", "component", "n_shingles"))
     signatures, sketches = _matrix(table.column("signature"), len(node), np.uint16), _matrix(table.column("sketch"), len(node), np.uint8)
     # One bit of each range and whether it is filled: a fast first comparison.
     packed = [np.packbits(x, axis=1).view(np.uint64) for x in (sketches & 1, sketches > 0)]
@@ -221,7 +238,8 @@ def _compare(table: pa.Table) -> pa.Table:
                 key = first * CHUNK + chunks[np.arange(len(x)), first].argmin(1)
                 filled = ((sketches[x] | sketches[y]) > 0).sum(1)
                 keep = (key == which[x]) & (SYMBOLS - same.sum(1) <= MAX_DISTANCE) & (
-                    (sketches[x] != sketches[y]).sum(1) <= 0.25 * filled + 4 * np.sqrt(0.1875 * filled))
+                    100 * np.minimum(size[x], size[y]) >= SIMILAR_PERCENT * np.maximum(size[x], size[y])) & (
+                    (sketches[x] != sketches[y]).sum(1) <= _most_differing(filled, size[x], size[y], np.sqrt, np.minimum, np.maximum))
                 found.append(np.stack([np.minimum(node[x], node[y])[keep], np.maximum(node[x], node[y])[keep]], 1))
     pairs = np.concatenate(found)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
@@ -234,9 +252,9 @@ def _links(pairs: DataFrame, classes: DataFrame, source: DataFrame) -> DataFrame
     partners, and a tile gets each of its texts once: in a group of many similar
     texts, texts travel far less often than they are compared.
     """
-    a, b = classes.select("node", "sketch").alias("a_"), classes.select("node", "sketch").alias("b_")
+    a, b = (classes.select("node", "n_shingles", "sketch").alias(end) for end in ("a_", "b_"))
     near = saved(pairs.join(a, F.col("a") == F.col("a_.node")).join(b, F.col("b") == F.col("b_.node")).where(
-        _could_be_similar("a_.sketch", "b_.sketch")).select("a", "b"))
+        _could_be_similar("a_.sketch", "b_.sketch", "a_.n_shingles", "b_.n_shingles")).select("a", "b"))
     partners = near.groupBy("b").agg(F.min("a").alias("lead"), F.count("*").alias("n"))
     slices = partners.groupBy("lead").agg(F.ceil(F.greatest(F.count("*"), F.max("n")) / TILE).alias("slices"))
     many = max(1, near.count() // TILE)
