@@ -11,15 +11,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dashlake.operators.quality import orphan_keys
+from dashlake.operators.ranking import number_rows
 from dashlake.operators.time_intelligence import date_bounds
 from dashlake.plans import ports
 from dashlake.sources.sinks import (
     append_table, merge_latest_into, new_run_folder, overwrite_partitions, publish_view, rebuild_table,
-    table_exists,
+    shared_root, table_exists,
 )
 from dashlake.sources.tables import read_flat_file, read_table
 
@@ -117,16 +118,10 @@ def build_port_warehouse(spark: SparkSession, raw: DataFrame, out_dir: str) -> d
     more = {n: os.path.join(out_dir, n) for n in (
         "dim_date", "dim_port", "dim_vessel_type", "fact", "reporting", "reconcile_totals")}
     paths.update(more)
-    rebuild_table(ports.port_date_dimension(clean_rows), paths["dim_date"])
+    dim_date = rebuild_table(ports.port_date_dimension(clean_rows), paths["dim_date"])
     dim_port = rebuild_table(ports.port_dimension_members(cur), paths["dim_port"])
-    rebuild_table(ports.vessel_type_dimension(spark), paths["dim_vessel_type"])
-    fact = ports.port_fact(cur, dim_port).withColumn("year", (F.col("date_key") / 10000).cast("int"))
-    rebuild_table(fact, paths["fact"], ["year"], ["date_key", "port_key", "vessel_type_key"])
-    written_fact = spark.read.parquet(paths["fact"])
-    for key, dim in (("port_key", dim_port), ("date_key", spark.read.parquet(paths["dim_date"]))):
-        missing = orphan_keys(written_fact, dim, key).limit(1).count()
-        if missing:
-            raise ValueError(f"fact rows with no {key} in the dimension")
+    dim_types = rebuild_table(ports.vessel_type_dimension(spark), paths["dim_vessel_type"])
+    write_port_fact(cur, dim_port, dim_date, dim_types, paths["fact"])
     reporting = rebuild_table(ports.reporting_rows(cur), paths["reporting"], ["year"],
                               ["port_id", "activity_date"])
     publish_view(reporting, "port_reporting")
@@ -147,22 +142,32 @@ def port_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["reporting"]).select(*REPORTING_COLUMNS)
 
 
+def write_port_fact(current_days: DataFrame, dim_port: DataFrame, dim_date: DataFrame, dim_types: DataFrame,
+                    path: str) -> DataFrame:
+    """Write the fact laid out by year; fails when a row has a key without a dimension row."""
+    fact = ports.port_fact(current_days, dim_port).withColumn("year", (F.col("date_key") / 10000).cast("int"))
+    written = rebuild_table(fact, path, ["year"], ["date_key", "port_key", "vessel_type_key"])
+    for key, dim in (("port_key", dim_port), ("date_key", dim_date), ("vessel_type_key", dim_types)):
+        if not orphan_keys(written, dim, key).isEmpty():
+            raise ValueError(f"fact rows with no {key} in the dimension")
+    return written
+
+
 def port_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the fact (laid out by year) and return it."""
     out = new_run_folder(spark, "port_fact_build")
     cur = current(spark, data_dir).checkpoint()
     dim_port = rebuild_table(ports.port_dimension_members(cur), os.path.join(out, "dim_port"))
-    fact = ports.port_fact(cur, dim_port).withColumn("year", (F.col("date_key") / 10000).cast("int"))
-    path = os.path.join(out, "fact")
-    written = rebuild_table(fact, path, ["year"], ["date_key", "port_key", "vessel_type_key"])
-    if orphan_keys(written, dim_port, "port_key").limit(1).count():
-        raise ValueError("fact rows with no port in the dimension")
+    written = write_port_fact(cur, dim_port, ports.port_date_dimension(cur), ports.vessel_type_dimension(spark),
+                              os.path.join(out, "fact"))
     return written.select("date_key", "port_key", "vessel_type_key", "port_calls", "import_est", "export_est")
 
 
 def port_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest activity date of the port fact, its row count and the current port-days."""
-    return ports.port_freshness_of_days(current(spark, data_dir, []))
+    shared_root(spark)
+    cur = current(spark, data_dir).checkpoint()
+    return ports.port_freshness(ports.port_fact(cur, ports.port_dimension_members(cur)), ports.port_date_dimension(cur))
 
 
 # --- reports ---------------------------------------------------------------------
@@ -335,9 +340,8 @@ def apply_port_files(spark: SparkSession, clean_rows: DataFrame, warehouse: str)
         top = dim.agg(F.max("port_key")).first()[0] or 0
     else:
         top = 0
-    # Numbered over new members only, one row per member.
-    order = Window.orderBy("first_file", "id_key", "name_key")
-    new = first.withColumn("port_key", (F.row_number().over(order) + F.lit(top)).cast("int"))
+    # Only new members are numbered, one row per member.
+    new = number_rows(first, [F.col("first_file"), F.col("id_key"), F.col("name_key")], "port_key", after=top)
     append_table(new.select("port_key", "port_id", "port_name", "iso3", "first_file", *MEMBER_KEY), dim_path)
     dim = spark.read.parquet(dim_path).select("port_key", *MEMBER_KEY)
     fact = rows.join(dim, MEMBER_KEY).select(

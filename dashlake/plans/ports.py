@@ -30,7 +30,7 @@ from dashlake.functions.text import (
 )
 from dashlake.operators.dedup import latest_per_key
 from dashlake.operators.quality import differs_within_group, null_counts, rule_violations
-from dashlake.operators.ranking import top_n, top_n_per_group
+from dashlake.operators.ranking import number_rows, top_n, top_n_per_group
 from dashlake.operators.reshape import unpivot_members
 from dashlake.operators.time_intelligence import (
     date_spine, fill_calendar, period_to_date_sum, rolling_days_sum, value_one_year_earlier,
@@ -147,8 +147,8 @@ def current_port_days(clean: DataFrame, columns: Sequence[str] | None = None) ->
 def port_dimension_members(current: DataFrame) -> DataFrame:
     """One member per port_id with a surrogate key in ascending port_id (NULL last).
 
-    The members are aggregated first, so the numbering window runs over one
-    row per port, never over fact rows.
+    The members are aggregated first, so one row per port is numbered, never
+    fact rows.
     """
     members = current.groupBy("port_id").agg(
         F.min("port_name").alias("port_name"),
@@ -156,9 +156,8 @@ def port_dimension_members(current: DataFrame) -> DataFrame:
         F.min("iso3").alias("iso3"),
         F.count_distinct(F.upper("port_name")).cast("int").alias("name_spellings"),
     )
-    key = F.row_number().over(Window.orderBy(F.col("port_id").asc_nulls_last())).cast("int")
-    return members.select(key.alias("port_key"), "port_id", "port_name", "country", "iso3",
-                          "name_spellings")
+    return number_rows(members, [F.col("port_id").asc_nulls_last()], "port_key").select(
+        "port_key", "port_id", "port_name", "country", "iso3", "name_spellings")
 
 
 def port_date_dimension(clean: DataFrame) -> DataFrame:
@@ -235,10 +234,13 @@ def reporting_rows(current: DataFrame, types: Sequence[str] | None = None) -> Da
 
 
 def port_fact(current: DataFrame, dim_port: DataFrame) -> DataFrame:
-    """Fact rows: date, port and vessel-type keys with calls and tonnages."""
+    """Fact rows: date, port and vessel-type keys with calls and tonnages.
+
+    A port missing from the dimension leaves a NULL key for the caller's check.
+    """
     long = unpivot_members(current.select("port_id", "activity_date", *MEASURE_COLUMNS),
                            ["port_id", "activity_date"], vessel_members(with_key=True))
-    keyed = join_on_port(long, dim_port.select("port_id", "port_key"), "inner")
+    keyed = join_on_port(long, dim_port.select("port_id", "port_key"))
     return keyed.select(
         date_key("activity_date").alias("date_key"), "port_key",
         F.col("vessel_type_key").cast("int").alias("vessel_type_key"),
@@ -420,19 +422,6 @@ def port_name_collisions(clean: DataFrame) -> DataFrame:
     return agg.filter(F.col("id_count") >= 2)
 
 
-def port_freshness_of_days(current: DataFrame) -> DataFrame:
-    """Freshness of the fact computed from the current port-days it is built from.
-
-    Every current port-day becomes exactly seven fact rows dated on the
-    calendar, so the latest date, the fact row count (7 per port-day) and the
-    port-day count follow from one aggregation without building the fact.
-    """
-    return current.agg(
-        F.max("activity_date").alias("data_through"),
-        (F.count(F.lit(1)) * len(VESSEL_TYPES)).alias("fact_rows"),
-        F.count(F.lit(1)).alias("port_days"))
-
-
 def port_freshness(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Latest activity date with fact rows, fact row count and port-day count."""
     joined = fact.join(dim_date.select("date_key", "date"), "date_key")

@@ -1,55 +1,61 @@
 """Grid reading feed as a stream: current intervals and daily 24/7 match.
 
 Readings arrive in publication order, some days late and some corrected
-later.  Nothing is dropped for lateness: each micro-batch is merged into the
-current interval table (latest publication per zone and half hour), and the
-daily match table is rebuilt for the days the batch touched.  Because the
-merge is keyed by publication time, the final tables do not depend on how
-the feed was cut into batches or on restarts.
+later.  Nothing is dropped for lateness: each micro-batch keeps its readings
+under its own number, and whoever reads the feed gets the latest publication
+per zone and half hour, or the daily match computed from it.  A few late rows
+thus cost a small file, not a rewritten month, and the result depends neither
+on how the feed was cut into batches nor on restarts.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dashlake.jobs.energy import read_current_table, upsert_readings
 from dashlake.plans import energy
-from dashlake.sources.sinks import new_run_folder, table_exists
+from dashlake.sources.sinks import new_run_folder
 from dashlake.sources.tables import stream_glob, table_path
-from dashlake.streaming.runner import file_stream, refresh_derived, run_until_caught_up, start_stream
+from dashlake.streaming.runner import file_stream, read_batches, run_until_caught_up, start_stream, write_batch
 
 INGEST_COLUMNS = ["zone_id", "interval_start", "published_at", "net_demand", "renewable", "generation",
                   "carbon_intensity"]
+READING_SCHEMA = ("zone_id bigint, interval_start timestamp_ntz, published_at timestamp, "
+                  + ", ".join(f"{c} double" for c in energy.READING_COLUMNS[3:]))
 DAILY_COLUMNS = ["zone_id", "date", "load_mwh", "matched_mwh", "residual_mwh", "match_ratio"]
 
 
-def daily_match(merged: DataFrame) -> DataFrame:
-    daily = energy.match_residual_by_day(merged).select(*DAILY_COLUMNS)
-    return daily.withColumn("month", F.date_format("date", "yyyy-MM"))
-
-
 def reading_paths(warehouse: str) -> dict[str, str]:
     return {
-        "current": os.path.join(warehouse, "current_intervals"),
-        "daily": os.path.join(warehouse, "daily_match"),
+        "readings": os.path.join(warehouse, "readings"),
         "progress": os.path.join(warehouse, "_progress"),
     }
 
 
 def _reading_batches(paths: dict[str, str]):
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merged = upsert_readings(batch, paths["current"])
-        refresh_derived(merged, daily_match, paths["daily"], "month")
+        write_batch(batch.select(*energy.READING_COLUMNS), paths["readings"], batch_id)
     return on_batch
 
 
+def read_current_readings(spark: SparkSession, warehouse: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The latest publication of each zone and half hour received so far."""
+    kept = read_batches(spark, reading_paths(warehouse)["readings"], READING_SCHEMA)
+    return energy.current_intervals(kept, columns)
+
+
+def read_daily_match(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Daily 24/7 match per zone from the readings received so far."""
+    current = read_current_readings(spark, warehouse, ["net_demand", "renewable"])
+    return energy.match_residual_by_day(current).select(*DAILY_COLUMNS)
+
+
 def ingest_readings(spark: SparkSession, source: str, warehouse: str,
                     files_per_batch: int | None = None) -> dict[str, str]:
-    """Stream reading files from `source` into the current and daily tables, then stop."""
+    """Stream reading files from `source` into the warehouse, then stop."""
     paths = reading_paths(warehouse)
     stream = file_stream(spark, source, spark.read.parquet(source).schema, files_per_batch)
     run_until_caught_up(stream, _reading_batches(paths), paths["progress"])
@@ -58,7 +64,7 @@ def ingest_readings(spark: SparkSession, source: str, warehouse: str,
 
 def start_reading_feed(spark: SparkSession, source: str, warehouse: str, every: str = "1 minute",
                        files_per_batch: int | None = None) -> StreamingQuery:
-    """Keep the current interval and daily match tables up to date as reading files arrive."""
+    """Keep taking in reading files as they arrive."""
     paths = reading_paths(warehouse)
     stream = file_stream(spark, source, spark.read.parquet(source).schema, files_per_batch)
     return start_stream(stream, _reading_batches(paths), paths["progress"], every)
@@ -70,18 +76,13 @@ def _feed(data_dir: str) -> str:
 
 def energy_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current intervals after streaming the whole reading feed."""
-    paths = ingest_readings(spark, _feed(data_dir), new_run_folder(spark, "energy_stream"))
-    return read_current_table(spark, paths["current"]).select(*INGEST_COLUMNS)
-
-
-def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], "zone_id bigint, date date, load_mwh double, matched_mwh double, "
-                                         "residual_mwh double, match_ratio double")
-    return spark.read.parquet(path).select(*DAILY_COLUMNS)
+    warehouse = new_run_folder(spark, "energy_stream")
+    ingest_readings(spark, _feed(data_dir), warehouse)
+    return read_current_readings(spark, warehouse).select(*INGEST_COLUMNS)
 
 
 def energy_stream_daily_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily 24/7 match per zone after streaming the whole reading feed."""
-    paths = ingest_readings(spark, _feed(data_dir), new_run_folder(spark, "energy_stream"))
-    return read_daily_table(spark, paths["daily"])
+    warehouse = new_run_folder(spark, "energy_stream")
+    ingest_readings(spark, _feed(data_dir), warehouse)
+    return read_daily_match(spark, warehouse)

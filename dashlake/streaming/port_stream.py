@@ -2,10 +2,9 @@
 
 Rows arrive grouped by monthly file.  Each micro-batch is typed and trimmed
 like the batch load; rows without a date or port name go to the quarantine,
-and the rest are merged into the current port-day table, where a later file
-replaces a port-day.  The daily calls table is rebuilt for the activity
-months the batch touched.  A replayed or restarted batch rewrites the same
-partitions with the same rows.
+and the rest are kept under the batch's number.  Whoever reads the feed gets
+the latest delivery of each port-day, or the daily calls computed from it.  A
+replayed batch replaces only its own rows, and a late file rewrites no month.
 """
 
 from __future__ import annotations
@@ -16,66 +15,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dashlake.functions.arith import add_blank
-from dashlake.jobs.ports import read_current_table, upsert_port_days
 from dashlake.plans import ports
-from dashlake.sources.sinks import merge_latest_into, new_run_folder, table_exists
+from dashlake.sources.sinks import new_run_folder
 from dashlake.sources.tables import all_text_schema, stream_glob, table_path
-from dashlake.streaming.runner import file_stream, refresh_derived, run_until_caught_up
+from dashlake.streaming.runner import file_stream, read_batches, run_until_caught_up, write_batch
 
 INGEST_COLUMNS = ["port_id", "activity_date", "port_name", "iso3", "portcalls", "import", "export",
                   "object_id", "source_file"]
-DAILY_COLUMNS = ["port_id", "activity_date", "port_calls", "trade_volume"]
+_TYPES = {"activity_date": "date", **dict.fromkeys(ports.CALL_COLUMNS, "int"),
+          **dict.fromkeys(ports.IMPORT_COLUMNS + ports.EXPORT_COLUMNS, "double")}
+PORT_DAY_SCHEMA = ", ".join(f"`{c}` {_TYPES.get(c, 'string')}" for c in ports.CURRENT_COLUMNS)
 
 
 def daily_calls(current: DataFrame) -> DataFrame:
     """Calls and trade (a NULL side as 0 unless both are NULL) per current port-day."""
     return current.select(
         "port_id", "activity_date", F.col("portcalls").alias("port_calls"),
-        add_blank("import", "export").alias("trade_volume"),
-        F.date_format("activity_date", "yyyy-MM").alias("activity_month"))
+        add_blank("import", "export").alias("trade_volume"))
+
+
+def port_feed_paths(warehouse: str) -> dict[str, str]:
+    return {name: os.path.join(warehouse, name) for name in ("port_days", "quarantine", "_progress")}
 
 
 def ingest_port_files(spark: SparkSession, source: str, warehouse: str,
                       files_per_batch: int | None = None) -> dict[str, str]:
-    """Stream raw delivery files from `source` into the current and daily tables."""
-    paths = {
-        "current": os.path.join(warehouse, "current_port_days"),
-        "daily": os.path.join(warehouse, "daily_calls"),
-        "quarantine": os.path.join(warehouse, "quarantine"),
-        "progress": os.path.join(warehouse, "_progress"),
-    }
+    """Stream raw delivery files from `source` into the warehouse, then stop."""
+    paths = port_feed_paths(warehouse)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         typed = ports.typed_port_rows(batch).checkpoint()
-        rejected = ports.quarantined_port_rows(typed).drop("load_ts")
-        if not rejected.isEmpty():
-            merge_latest_into(rejected, paths["quarantine"], ["source_file", "object_id"], [],
-                              "file", F.col("source_file"))
-        merged = upsert_port_days(ports.clean_port_rows(typed), paths["current"])
-        refresh_derived(merged, daily_calls, paths["daily"], "activity_month")
+        write_batch(ports.quarantined_port_rows(typed).drop("load_ts"), paths["quarantine"], batch_id)
+        write_batch(ports.clean_port_rows(typed).select(*ports.CURRENT_COLUMNS), paths["port_days"], batch_id)
 
     stream = file_stream(spark, source, all_text_schema(ports.RAW_COLUMNS), files_per_batch)
-    run_until_caught_up(stream, on_batch, paths["progress"])
+    run_until_caught_up(stream, on_batch, paths["_progress"])
     return paths
 
 
+def read_port_days(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The latest delivery of each port-day received so far."""
+    return ports.current_port_days(read_batches(spark, port_feed_paths(warehouse)["port_days"], PORT_DAY_SCHEMA))
+
+
 def _feed(data_dir: str) -> str:
     return stream_glob(table_path(data_dir, "port_days_raw"))
 
 
 def port_stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current port-days after streaming every delivery file."""
-    paths = ingest_port_files(spark, _feed(data_dir), new_run_folder(spark, "port_stream"))
-    return read_current_table(spark, paths["current"]).select(*INGEST_COLUMNS)
-
-
-def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], "port_id string, activity_date date, port_calls int, trade_volume double")
-    return spark.read.parquet(path).select(*DAILY_COLUMNS)
+    warehouse = new_run_folder(spark, "port_stream")
+    ingest_port_files(spark, _feed(data_dir), warehouse)
+    return read_port_days(spark, warehouse).select(*INGEST_COLUMNS)
 
 
 def port_stream_daily_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily calls and trade per port after streaming every delivery file."""
-    paths = ingest_port_files(spark, _feed(data_dir), new_run_folder(spark, "port_stream"))
-    return read_daily_table(spark, paths["daily"])
+    warehouse = new_run_folder(spark, "port_stream")
+    ingest_port_files(spark, _feed(data_dir), warehouse)
+    return daily_calls(read_port_days(spark, warehouse))

@@ -140,11 +140,35 @@ def test_all_null_measures_keep_seven_rows(spark):
     assert ports.port_unpivot_long(cur).count() == 7
 
 
-def test_freshness_from_days_equals_fact(spark, current):
-    dim = ports.port_dimension_members(current)
-    fact = ports.port_fact(current, dim)
+def test_freshness_counts_the_fact(spark, current):
+    fact = ports.port_fact(current, ports.port_dimension_members(current))
     dates = ports.port_date_dimension(current.select("activity_date"))
-    assert tuple(ports.port_freshness(fact, dates).first()) == tuple(ports.port_freshness_of_days(current).first())
+    found = ports.port_freshness(fact, dates).first()
+    assert (found.fact_rows, found.port_days) == (28, 4)
+    # A fact that lost the rows of one vessel type shows it.
+    short = ports.port_freshness(fact.where("vessel_type_key <> 3"), dates).first()
+    assert (short.fact_rows, short.port_days) == (24, 4)
+
+
+def test_fact_with_a_port_missing_from_its_dimension_fails(spark, current, tmp_path):
+    from dashlake.jobs.ports import write_port_fact
+
+    dim = ports.port_dimension_members(current)
+    dates, types = ports.port_date_dimension(current), ports.vessel_type_dimension(spark)
+    assert write_port_fact(current, dim, dates, types, str(tmp_path / "whole")).count() == 28
+    with pytest.raises(ValueError, match="port_key"):
+        write_port_fact(current, dim.where("port_key > 1"), dates, types, str(tmp_path / "port"))
+    with pytest.raises(ValueError, match="vessel_type_key"):
+        write_port_fact(current, dim, dates, types.where("vessel_type_key < 7"), str(tmp_path / "type"))
+
+
+def test_rows_numbered_across_partitions(spark):
+    from dashlake.operators.ranking import number_rows
+
+    rows = spark.range(0, 1000, 1, 7).select(F.when(F.col("id") > 0, 1000 - F.col("id")).alias("k"))
+    found = number_rows(rows, [F.col("k").asc_nulls_last()], "n", after=5)
+    assert sorted((r.n, r.k) for r in found.collect()) == [(k + 5, k) for k in range(1, 1000)] + [(1005, None)]
+    assert number_rows(rows.where("k < 0"), [F.col("k")], "n").count() == 0
 
 
 def test_activity_gaps(spark):

@@ -47,13 +47,13 @@ def test_energy_stream_restart_equals_batch(spark, odd_dir):
     energy_stream.ingest_readings(spark, feed, warehouse, files_per_batch=1)
     for p in parts[2:]:
         os.link(p, os.path.join(feed, os.path.basename(p)))
-    paths = energy_stream.ingest_readings(spark, feed, warehouse, files_per_batch=1)
+    energy_stream.ingest_readings(spark, feed, warehouse, files_per_batch=1)
     energy_stream.ingest_readings(spark, feed, warehouse, files_per_batch=1)
     cols = energy_stream.INGEST_COLUMNS
-    streamed = spark.read.parquet(paths["current"])
+    streamed = energy_stream.read_current_readings(spark, warehouse)
     expected = energy.current_intervals(spark.read.parquet(os.path.join(odd_dir, "grid_intervals.parquet")))
     assert _rows(streamed, cols) == _rows(expected, cols)
-    daily = energy_stream.read_daily_table(spark, paths["daily"])
+    daily = energy_stream.read_daily_match(spark, warehouse)
     expected_daily = energy.match_residual_by_day(expected).select(*energy_stream.DAILY_COLUMNS)
     assert _rows(daily, energy_stream.DAILY_COLUMNS) == _rows(expected_daily, energy_stream.DAILY_COLUMNS)
 
@@ -66,12 +66,59 @@ def test_port_stream_restart_equals_batch(spark, odd_dir):
     port_stream.ingest_port_files(spark, feed, warehouse, files_per_batch=1)
     for p in parts[1:]:
         os.link(p, os.path.join(feed, os.path.basename(p)))
-    paths = port_stream.ingest_port_files(spark, feed, warehouse, files_per_batch=1)
+    port_stream.ingest_port_files(spark, feed, warehouse, files_per_batch=1)
     expected = ports.current_port_days(ports.clean_port_rows(ports.typed_port_rows(spark.read.parquet(src))))
     cols = port_stream.INGEST_COLUMNS
-    assert _rows(spark.read.parquet(paths["current"]), cols) == _rows(expected, cols)
-    daily = port_stream.read_daily_table(spark, paths["daily"])
-    assert daily.count() == expected.count()
+    streamed = port_stream.read_port_days(spark, warehouse)
+    assert _rows(streamed, cols) == _rows(expected, cols)
+    assert port_stream.daily_calls(streamed).count() == expected.count()
+
+
+@pytest.mark.parametrize("failing_write", [1, 2, 3, 4])
+def test_port_stream_stopped_after_any_write(spark, odd_dir, monkeypatch, failing_write):
+    src = os.path.join(odd_dir, "port_days_raw.parquet")
+    feed = _feed_dir(_split_feed(src, "source_file", 2))
+    warehouse = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    written, write = [], port_stream.write_batch
+
+    def write_then_stop(*args):
+        write(*args)
+        written.append(args[1])
+        if len(written) == failing_write:
+            raise RuntimeError("stopped by the test")
+
+    monkeypatch.setattr(port_stream, "write_batch", write_then_stop)
+    with pytest.raises(Exception, match="stopped by the test"):
+        port_stream.ingest_port_files(spark, feed, warehouse, files_per_batch=1)
+    port_stream.ingest_port_files(spark, feed, warehouse, files_per_batch=1)
+    typed = ports.typed_port_rows(spark.read.parquet(src))
+    cols = port_stream.INGEST_COLUMNS
+    assert _rows(port_stream.read_port_days(spark, warehouse), cols) == _rows(
+        ports.current_port_days(ports.clean_port_rows(typed)), cols)
+    rejected = spark.read.parquet(os.path.join(warehouse, "quarantine"))
+    assert rejected.count() == ports.quarantined_port_rows(typed).count()
+
+
+@pytest.mark.parametrize("failing_write", [1, 2])
+def test_energy_stream_stopped_after_any_write(spark, odd_dir, monkeypatch, failing_write):
+    src = os.path.join(odd_dir, "grid_intervals.parquet")
+    feed = _feed_dir(_split_feed(src, "published_at", 2))
+    warehouse = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    written, write = [], energy_stream.write_batch
+
+    def write_then_stop(*args):
+        write(*args)
+        written.append(args[1])
+        if len(written) == failing_write:
+            raise RuntimeError("stopped by the test")
+
+    monkeypatch.setattr(energy_stream, "write_batch", write_then_stop)
+    with pytest.raises(Exception, match="stopped by the test"):
+        energy_stream.ingest_readings(spark, feed, warehouse, files_per_batch=1)
+    energy_stream.ingest_readings(spark, feed, warehouse, files_per_batch=1)
+    cols = energy_stream.INGEST_COLUMNS
+    assert _rows(energy_stream.read_current_readings(spark, warehouse), cols) == _rows(
+        energy.current_intervals(spark.read.parquet(src)), cols)
 
 
 def test_sales_stream_restart_counts_repeats_once(spark, odd_dir):
@@ -180,7 +227,7 @@ def test_running_feed_then_catch_up(spark, odd_dir):
     finally:
         query.stop()
     os.link(parts[2], os.path.join(feed, os.path.basename(parts[2])))
-    paths = energy_stream.ingest_readings(spark, feed, warehouse)
+    energy_stream.ingest_readings(spark, feed, warehouse)
     expected = energy.current_intervals(spark.read.parquet(os.path.join(odd_dir, "grid_intervals.parquet")))
     cols = energy_stream.INGEST_COLUMNS
-    assert _rows(spark.read.parquet(paths["current"]), cols) == _rows(expected, cols)
+    assert _rows(energy_stream.read_current_readings(spark, warehouse), cols) == _rows(expected, cols)
