@@ -127,6 +127,10 @@ def energy_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return energy.energy_label(current(spark, data_dir, [*CARBON_COLUMNS, *energy.FUEL_NAMES]))
 
 
+def fuel_profile_by_slot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return energy.fuel_profile_by_slot(current(spark, data_dir, energy.FUEL_NAMES))
+
+
 def fuel_rank_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return energy.fuel_rank_by_month(current(spark, data_dir, energy.FUEL_NAMES))
 

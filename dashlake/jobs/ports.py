@@ -176,6 +176,10 @@ def port_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return ports.port_dimension_members(current(spark, data_dir, ["port_name", "country", "iso3"]))
 
 
+def port_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ports.port_revision_audit(clean(spark, data_dir, ports.MEASURE_COLUMNS))
+
+
 def port_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return ports.port_date_dimension(clean(spark, data_dir, []))
 

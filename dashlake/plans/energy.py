@@ -309,6 +309,18 @@ def monthly_fuel_mix(current: DataFrame) -> DataFrame:
                            [{"fuel": f, "mwh": F.col(f) * HALF_HOUR_H} for f in FUEL_NAMES])
 
 
+def fuel_profile_by_slot(current: DataFrame) -> DataFrame:
+    """Mean MW of every fuel per zone, season and half-hour slot, and the readings behind it."""
+    keys = ["zone_id", "season", "slot", "time_text"]
+    ts = F.col("interval_start")
+    agg = current.groupBy("zone_id", season(F.to_date(ts)).alias("season"), half_hour_slot(ts).cast("int").alias("slot"),
+                          time_text(ts).alias("time_text")).agg(
+        *[F.avg(f).alias(f"{f}_mean") for f in FUEL_NAMES], *[F.count(f).alias(f"{f}_n") for f in FUEL_NAMES])
+    return unpivot_members(agg, keys, [
+        {"fuel": f, "mean_mw": F.col(f"{f}_mean"), "readings": F.col(f"{f}_n")} for f in FUEL_NAMES]).select(
+        "zone_id", "season", "fuel", "slot", "time_text", "mean_mw", "readings")
+
+
 def fuel_rank_by_month(current: DataFrame) -> DataFrame:
     """Fuels ranked by MWh within each zone and month; ties share, NULL last."""
     mix = monthly_fuel_mix(current)

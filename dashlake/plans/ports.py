@@ -142,6 +142,30 @@ def current_port_days(clean: DataFrame, columns: Sequence[str] | None = None) ->
     return latest_per_key(clean, DAY_KEYS, delivery_order(), CURRENT_COLUMNS if columns is None else columns)
 
 
+def port_revision_audit(clean: DataFrame) -> DataFrame:
+    """Every measure that a later delivery of a port-day changed, with the values and files before and after.
+
+    Deliveries of a port-day follow each other as in `current_port_days`; a row
+    delivered twice under one object id counts once.
+    """
+    deliveries = clean.dropDuplicates([*DAY_KEYS, "object_id"])
+    in_order = Window.partitionBy(*DAY_KEYS).orderBy(*delivery_order())
+    row = F.struct("source_file", *MEASURE_COLUMNS)
+    revised = deliveries.select(
+        *DAY_KEYS, "object_id", row.alias("now"), F.lag(row).over(in_order).alias("before"),
+        F.last(row).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("current"),
+    ).where("before is not null")
+    value = lambda which, c: F.col(f"{which}.{c}").cast("double")
+    long = unpivot_members(revised, [*DAY_KEYS, F.col("object_id").alias("revised_object_id"),
+                                     F.col("before.source_file").alias("earlier_file"),
+                                     F.col("now.source_file").alias("revised_file")], [
+        {"measure": c, "earlier_value": value("before", c), "revised_value": value("now", c),
+         "current_value": value("current", c)} for c in MEASURE_COLUMNS])
+    return long.where(~F.col("earlier_value").eqNullSafe(F.col("revised_value"))).select(
+        *DAY_KEYS, "measure", "revised_object_id", "earlier_value", "revised_value", "current_value",
+        "earlier_file", "revised_file")
+
+
 # --- dimensions ------------------------------------------------------------------------
 
 def port_dimension_members(current: DataFrame) -> DataFrame:

@@ -103,3 +103,11 @@ def test_calendar_attributes(current):
     feb29 = cal["2020-02-29"]
     assert (feb29.day_name, feb29.is_weekend, feb29.season, feb29.day_of_week_no) == ("Saturday", True, "Winter", 6)
     assert cal["2020-03-01"].season == "Spring"
+
+
+def test_fuel_profile_by_slot(current):
+    found = {(r.zone_id, r.season, r.fuel, r.slot, r.time_text): (r.mean_mw, r.readings)
+             for r in energy.fuel_profile_by_slot(current).collect()}
+    assert len(found) == 5 * len(energy.FUEL_NAMES)
+    assert found[1, "Winter", "wind", 47, "23:00"] == (40.0, 1)
+    assert found[1, "Winter", "wind", 48, "23:30"] == (None, 0)

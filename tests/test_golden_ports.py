@@ -180,3 +180,18 @@ def test_activity_gaps(spark):
                   for r in ports.port_activity_gaps(rows, d(2020, 1, 1), d(2020, 1, 7)).collect())
     assert gaps == [("", 1, 3, 3), ("", 5, 7, 3), ("p1", 1, 2, 2), ("p1", 4, 4, 1), ("p1", 6, 7, 2),
                     ("p2", 2, 6, 5)]
+
+
+def test_revision_audit(spark):
+    def delivery(file, object_id, calls, tons):
+        row = {c: None for c in ports.RAW_COLUMNS}
+        row.update({"date": "2020-01-01", "portname": "Alpha", "ObjectId": object_id, "source_file": file,
+                    "portcalls": calls, "import": tons})
+        return tuple(row[c] for c in ports.RAW_COLUMNS)
+
+    # Made-up deliveries of one port-day without a port id; the second file repeats a row.
+    raw = spark.createDataFrame([delivery("b.csv", "10", "3", None), delivery("a.csv", "1", "2", "5"),
+                                 delivery("b.csv", "9", "2", "5"), delivery("b.csv", "9", "2", "5")], _schema())
+    found = ports.port_revision_audit(ports.clean_port_rows(ports.typed_port_rows(raw))).drop("port_id", "activity_date")
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("import", "10", 5.0, None, None, "b.csv", "b.csv"), ("portcalls", "10", 2.0, 3.0, 3.0, "b.csv", "b.csv")]
