@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dashlake.llm import shingles
-from dashlake.llm.storage import saved
+from dashlake.llm.storage import saved, saved_with_count
 
 LENGTH = 50
 ANCHOR = 20
 SHARD_ROWS = 20_000
 _PIECE = 1 << 18
+_POSITION = np.uint64(2 * _PIECE - 1)
+_ROWS_AT_ONCE = 1 << 18
 
 
 def anchors(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -36,8 +38,13 @@ def anchors(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum((codes + np.uint64(1)) * up[: len(codes)], out=sums[1:])
         hashes = shingles.mix((sums[ANCHOR:] - sums[:-ANCHOR]) * down[: len(codes) - ANCHOR + 1])
-        at = np.lib.stride_tricks.sliding_window_view(hashes, reach).argmin(axis=1)
-        at += np.arange(len(at))
+        # The low bits give way to the position, so that a minimum tells where it stands.
+        least, width = (hashes & ~_POSITION) | np.arange(len(hashes), dtype=np.uint64), 1
+        while width < reach:
+            further = min(width, reach - width)
+            least = np.minimum(least[:-further], least[further:])
+            width += further
+        at = (least & _POSITION).astype(np.int64)
         first = np.flatnonzero(np.diff(at, prepend=-1))
         yield hashes[at[first]].view(np.int64), first + start, np.append(first[1:], len(at)) - 1 + start
 
@@ -97,14 +104,17 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return order
 
 
-def least_owners(parts: list[bytes], owner: np.ndarray) -> list[np.ndarray]:
-    """For each 50-byte string of each part, the least owner of any part that holds the string."""
+def least_owners(parts: list[bytes], owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each 50-byte string of each part, the least owner of any part that holds the string.
+
+    Neighbouring strings with the same least owner form a run: returns each
+    run's part, first start, end of the starts, and least owner.
+    """
     text = np.frombuffer(b"\0".join(p.translate(_SHIFTED) for p in parts) + b"\0", np.uint8)
     sizes = np.array([len(p) for p in parts])
     starts = np.cumsum(sizes + 1) - sizes - 1
-    whole = np.zeros(len(text), bool)
     part_of = np.repeat(np.arange(len(parts)), sizes + 1)
-    whole[:] = np.arange(len(text)) + LENGTH <= (starts + sizes)[part_of]
+    whole = np.arange(len(text)) + LENGTH <= (starts + sizes)[part_of]
     order = suffix_array(text)
     order = order[whole[order]]
     # Common prefixes in text order: whether each string equals the one before it in the array.
@@ -121,7 +131,12 @@ def least_owners(parts: list[bytes], owner: np.ndarray) -> list[np.ndarray]:
         group = np.flatnonzero(~same[order])
         found = np.minimum.reduceat(owner[part_of[order]], group)
         least[order] = np.repeat(found, np.diff(group, append=len(order)))
-    return [least[s : s + n - LENGTH + 1] for s, n in zip(starts, sizes)]
+    # The last 49 starts of a part hold no whole string, so no run crosses into the next part.
+    cut = np.flatnonzero(np.diff(least, prepend=0) | np.diff(whole.astype(np.int8), prepend=0))
+    ends = np.append(cut[1:], len(text))
+    cut, ends = cut[whole[cut]], ends[whole[cut]]
+    part = part_of[cut]
+    return part, cut - starts[part], ends - starts[part], least[cut]
 
 
 # No UTF-8 text has the byte 255, so every byte can move up by one and leave 0 free.
@@ -129,8 +144,11 @@ _SHIFTED = bytes([*range(1, 256), 255])
 
 
 def _owners(table: pa.Table) -> pa.Table:
-    found = least_owners(table.column("part").to_pylist(), table.column("owner").to_numpy())
-    return pa.table({"anchor": table.column("anchor"), "part_hash": table.column("part_hash"), "least": pa.array([x.tolist() for x in found], pa.list_(pa.int64()))})
+    """The runs of a shard's parts that some holder of the part has to remove."""
+    part, start, end, least = least_owners(table.column("part").to_pylist(), table.column("owner").to_numpy())
+    late = least < table.column("last_owner").to_numpy()[part]
+    keys = table.select(["anchor", "part_hash"]).take(pa.array(part[late]))
+    return pa.table({"anchor": keys.column(0), "part_hash": keys.column(1), "start": start[late], "end": end[late], "least": least[late]})
 
 
 def _runs(removed: np.ndarray) -> np.ndarray:
@@ -147,55 +165,72 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
     remove each other's text.
     """
     last_id = (1 << 63) - 1
+    # Two independent hashes stand for a text. Only its first owner's copy is compared with other texts.
+    key = ["text_a", "text_b"]
     texts = docs.select(docs[id_col].cast("long").alias("doc_id"), F.coalesce(docs[id_col].cast("long"), F.lit(last_id)).alias("owner"),
-                        F.coalesce(docs[text_col], F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text", F.lit(1)))
+                        F.coalesce(docs[text_col], F.lit("")).alias("text")).withColumns(
+        {name: F.xxhash64(F.lit(seed), "text") for seed, name in enumerate(key)})
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [*key, "anchor", "first", "last"]
         for batch in batches:
-            for owner, hash_, text in zip(*(c.to_pylist() for c in batch.columns)):
+            rows, held = [], 0
+            for a, b, text in zip(*(c.to_pylist() for c in batch.columns)):
                 for anchor, first, last in anchors(text.encode("utf-8", "surrogatepass")):
-                    yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(owner, pa.int64()), len(anchor)), pa.repeat(pa.scalar(hash_, pa.int64()), len(anchor)),
-                        pa.array(anchor), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))], ["owner", "text_hash", "anchor", "first", "last"])
-
-    listed = texts.select("owner", "text_hash", "text").mapInArrow(list_anchors, "owner long, text_hash long, anchor long, first int, last int")
-    shared = saved(listed.groupBy("anchor").agg(F.min("owner").alias("a"), F.max("owner").alias("b")).where("a < b").select("anchor"))
-    of_text = listed.join(shared, "anchor", "left_semi").groupBy("owner", "text_hash").agg(
-        F.collect_set(F.struct("anchor", "first", "last")).alias("at"))
+                    rows.append((np.full(len(anchor), a), np.full(len(anchor), b), anchor, first.astype(np.int32), last.astype(np.int32)))
+                    held += len(anchor)
+                    if held > _ROWS_AT_ONCE:
+                        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], names)
+                        rows, held = [], 0
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], names)
+
+    listed = texts.select(*key, "text").mapInArrow(list_anchors, "text_a long, text_b long, anchor long, first int, last int")
+    shared = saved(listed.groupBy("anchor").agg(F.min("text_a").alias("a"), F.max("text_a").alias("b")).where("a < b").select("anchor"))
+    of_text = saved(listed.join(shared, "anchor", "left_semi").groupBy(*key).agg(
+        F.collect_set(F.struct("anchor", "first", "last")).alias("at")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for owner, hash_, text, at in zip(*(c.to_pylist() for c in batch.columns)):
+            for a, b, owner, text, at in zip(*(c.to_pylist() for c in batch.columns)):
                 data = text.encode("utf-8", "surrogatepass")
                 yield pa.RecordBatch.from_pydict({
-                    "owner": pa.array([owner] * len(at), pa.int64()), "text_hash": pa.array([hash_] * len(at), pa.int64()),
+                    "text_a": pa.array([a] * len(at), pa.int64()), "text_b": pa.array([b] * len(at), pa.int64()), "owner": pa.array([owner] * len(at), pa.int64()),
                     "anchor": pa.array([x["anchor"] for x in at], pa.int64()), "first": pa.array([x["first"] for x in at], pa.int32()),
                     "part": pa.array([data[x["first"] : x["last"] + LENGTH] for x in at], pa.binary())})
 
-    parts = texts.dropDuplicates(["owner", "text_hash"]).join(of_text, ["owner", "text_hash"]).select("owner", "text_hash", "text", "at").mapInArrow(
-        cut, "owner long, text_hash long, anchor long, first int, part binary").withColumn("part_hash", F.xxhash64("part", F.lit(2)))
-    parts = saved(parts)
-    distinct = saved(parts.groupBy("anchor", "part_hash", "part").agg(F.min("owner").alias("owner")))
-    shards = max(1, distinct.count() // SHARD_ROWS)
+    different = texts.groupBy(*key).agg(F.min("owner").alias("owner"), F.first("text").alias("text"))
+    parts = saved(different.join(of_text, key).select(*key, "owner", "text", "at").mapInArrow(
+        cut, "text_a long, text_b long, owner long, anchor long, first int, part binary").withColumn("part_hash", F.xxhash64(F.lit(2), "part")))
+    distinct, rows = saved_with_count(parts.groupBy("anchor", "part_hash", "part").agg(
+        F.min("owner").alias("owner"), F.max("owner").alias("last_owner")))
+    shards = max(1, rows // SHARD_ROWS)
     owners = saved(distinct.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(
-        _owners, "anchor long, part_hash long, least array<long>"))
-    found = parts.select("owner", "text_hash", "anchor", "part_hash", "first").join(owners, ["anchor", "part_hash"]).select(
-        "owner", "text_hash", F.filter(F.transform("least", lambda x, i: F.when(x < F.col("owner"), F.col("first") + i)), lambda x: x.isNotNull()).alias("starts"))
-    starts = found.where("size(starts) > 0").groupBy("owner", "text_hash").agg(F.collect_list("starts").alias("starts"))
+        _owners, "anchor long, part_hash long, start long, end long, least long"))
+    found = parts.select(*key, "owner", "anchor", "part_hash", "first").join(owners, ["anchor", "part_hash"]).where("least < owner")
+    starts = found.groupBy(*key).agg(F.collect_list(F.array(F.col("first") + F.col("start"), F.col("first") + F.col("end"))).alias("starts"))
+    copied = texts.groupBy(*key).agg(F.min("owner").alias("first_owner"), F.max("owner").alias("last_owner")).where(
+        "first_owner < last_owner").drop("last_owner")
+    # Saved, so that a text with very many copies can be split in the join.
+    marks = saved(starts.join(copied, key, "full"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, lists in zip(batch.column(1).to_pylist(), batch.column(2)):
+            for text, copy, lists in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), batch.column(3)):
                 data = text.encode("utf-8", "surrogatepass")
                 change = np.zeros(len(data) + 1, np.int32)
-                if lists.is_valid:
-                    at = lists.values.flatten().to_numpy()
-                    np.add.at(change, at, 1)
-                    np.add.at(change, at + LENGTH, -1)
+                if copy and len(data) >= LENGTH:
+                    change[0] = 1
+                elif lists.is_valid:
+                    at = lists.values.flatten().to_numpy().reshape(-1, 2)
+                    np.add.at(change, at[:, 0], 1)
+                    np.add.at(change, at[:, 1] + LENGTH - 1, -1)
                 removed = np.cumsum(change)[:-1] > 0
                 out.append((len(data), int(removed.sum()), _runs(removed).tolist(), np.frombuffer(data, np.uint8)[~removed].tobytes()))
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array([x[i] for x in out], t) for i, t in enumerate(
                 (pa.int64(), pa.int64(), pa.list_(pa.list_(pa.int64())), pa.binary())))], ["doc_id", "n_bytes", "n_removed", "spans", "kept"])
 
-    return texts.join(starts, ["owner", "text_hash"], "left").select("doc_id", "text", "starts").mapInArrow(
+    return texts.join(marks, key, "left").select(
+        "doc_id", "text", F.coalesce(F.col("owner") > F.col("first_owner"), F.lit(False)).alias("copy"), "starts").mapInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, spans array<array<long>>, kept binary")
