@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dashlake.llm.storage import saved
+from dashlake.llm.storage import saved_and_measured
 
 
 def _to_least(edges: DataFrame, both_ways: bool) -> DataFrame:
@@ -18,7 +18,7 @@ def _to_least(edges: DataFrame, both_ways: bool) -> DataFrame:
     else:
         out = linked.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
             least.select("a", F.col("least").alias("b")))
-    return out.where("a <> b").distinct()
+    return out.where("a <> b")
 
 
 def component_of(edges: DataFrame) -> DataFrame:
@@ -29,12 +29,13 @@ def component_of(edges: DataFrame) -> DataFrame:
     on its component's least node.  Rounds grow with the logarithm of the
     longest chain, and the edges never leave the cluster.
     """
-    now = saved(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
-    while True:
-        # Count and hash sums tell whether the round changed any edge.
-        found = now.agg(F.count("*"), *[F.sum(F.xxhash64(F.lit(k), "a", "b").cast("decimal(38,0)")) for k in (1, 2)]).first()
-        if tuple(found) == state or not found[0]:
-            return now.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        state = tuple(found)
-        now = saved(_to_least(_to_least(now, True), False))
+    # Count and hash sums tell whether a round changed any edge.
+    measures = [F.count(F.lit(1)).alias("n"), *[F.sum(F.xxhash64(F.lit(k), "a", "b").cast("decimal(38,0)")).alias(f"sum_{k}") for k in (1, 2)]]
+    now, state = saved_and_measured(edges.where("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), *measures)
+    while state["n"]:
+        now, found = saved_and_measured(_to_least(_to_least(now, True), False).distinct(), *measures)
+        if found == state:
+            break
+        state = found
+    return now.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from dashlake.llm.components import component_of
 from dashlake.llm.shingles import mix, shingle_set
-from dashlake.llm.storage import saved
+from dashlake.llm.storage import saved, saved_and_measured, saved_with_count
 
 SYMBOLS = 32
 CHUNK = 4
@@ -140,7 +140,7 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
                          F.xxhash64(F.coalesce(docs[text_col], F.lit(""))).alias("text_hash"))
     sketches = saved(source.mapInArrow(
         _sketch, "doc_id long, text_hash long, n_shingles long, set_id binary, signature array<long>, sketch array<long>"))
-    classes = saved(sketches.where("n_shingles > 0").groupBy("set_id").agg(
+    classes, at_once = saved_with_count(sketches.where("n_shingles > 0").groupBy("set_id").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "n_shingles", "signature", "sketch")).alias("first")).select(
         F.monotonically_increasing_id().alias("node"), "set_id", "first.doc_id", "first.text_hash", "first.n_shingles", "first.signature", "first.sketch"))
 
@@ -148,23 +148,22 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = saved(entries.join(shared, "key", "left_semi"))
     part = classes.select("node", F.col("node").alias("component"))
-    at_once = classes.count()
     for round_no in range(HUB_ROUNDS + 1):
         # Of each bucket that still spans several components: its size and one member as the hub.
         placed = members.join(part, "node")
         order = F.xxhash64(F.lit(round_no), "node") if round_no else F.col("node")
-        open_buckets = saved(placed.groupBy("key").agg(
+        open_buckets, spread = saved_and_measured(placed.groupBy("key").agg(
             F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"),
             F.min(F.struct(order.alias("order"), "node", "component")).alias("hub"))
-            .where("least <> most" if round_no == 0 else "least <> most and n > 2").select("key", "n", "hub.node", "hub.component"))
-        spread = open_buckets.agg(F.sum("n"), F.sum(F.col("n").cast("double") * F.col("n"))).first()
-        if not spread[0]:
+            .where("least <> most" if round_no == 0 else "least <> most and n > 2").select("key", "n", "hub.node", "hub.component"),
+            F.sum("n").alias("members"), F.sum(F.col("n").cast("double") * F.col("n")).alias("pairs"))
+        if not spread["members"]:
             break
         members = saved(members.join(open_buckets.select("key"), "key", "left_semi"))
         placed = members.join(part, "node")
-        last = round_no == HUB_ROUNDS or round_no and spread[1] <= 8 * at_once
+        last = round_no == HUB_ROUNDS or round_no and spread["pairs"] <= 8 * at_once
         if last:
-            pairs = _near_pairs(placed, open_buckets.select("key", "n"), classes)
+            pairs = _near_pairs(placed, open_buckets.select("key", "n"), spread["members"], classes)
         else:
             hubs = open_buckets.select("key", F.col("node").alias("a"), F.col("component").alias("component_a"))
             pairs = placed.join(hubs, "key").where("component <> component_a").select(
@@ -187,7 +186,7 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
         F.coalesce("component_id", "doc_id").eqNullSafe(F.col("doc_id")).alias("kept"), "text_hash")
 
 
-def _near_pairs(placed: DataFrame, sizes: DataFrame, classes: DataFrame) -> DataFrame:
+def _near_pairs(placed: DataFrame, sizes: DataFrame, members: int, classes: DataFrame) -> DataFrame:
     """All pairs that share a key, lie in different components and are near by signature and sketch.
 
     Large buckets are cut into slices, and each two slices meet in a task.
@@ -197,7 +196,7 @@ def _near_pairs(placed: DataFrame, sizes: DataFrame, classes: DataFrame) -> Data
     met = cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))).select(
         F.xxhash64("key", F.least("slice", "other"), F.greatest("slice", "other")).alias("bucket"), "which", "slice", "node", "component",
         "n_shingles", "signature", "sketch")
-    tasks = max(1, sizes.agg(F.sum("n")).first()[0] // SLICE)
+    tasks = max(1, members // SLICE)
     return met.groupBy(F.pmod("bucket", F.lit(tasks)).alias("batch")).applyInArrow(_compare, "a long, b long")
 
 
@@ -253,17 +252,17 @@ def _links(pairs: DataFrame, classes: DataFrame, source: DataFrame) -> DataFrame
     texts, texts travel far less often than they are compared.
     """
     a, b = (classes.select("node", "n_shingles", "sketch").alias(end) for end in ("a_", "b_"))
-    near = saved(pairs.join(a, F.col("a") == F.col("a_.node")).join(b, F.col("b") == F.col("b_.node")).where(
+    near, found = saved_with_count(pairs.join(a, F.col("a") == F.col("a_.node")).join(b, F.col("b") == F.col("b_.node")).where(
         _could_be_similar("a_.sketch", "b_.sketch", "a_.n_shingles", "b_.n_shingles")).select("a", "b"))
     partners = near.groupBy("b").agg(F.min("a").alias("lead"), F.count("*").alias("n"))
     slices = partners.groupBy("lead").agg(F.ceil(F.greatest(F.count("*"), F.max("n")) / TILE).alias("slices"))
-    many = max(1, near.count() // TILE)
+    many = max(1, found // TILE)
     part = lambda c: F.pmod(F.xxhash64(c), "slices")
     tiled = saved(near.join(partners.select("b", "lead"), "b").join(slices, "lead").select("a", "b", F.xxhash64(
         F.pmod(F.xxhash64("lead"), F.lit(many)), part("a"), part("b")).alias("tile")))
     ends = tiled.select(F.col("tile").alias("in_tile"), F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = classes.join(ends.select("node").distinct(), "node").select("node", "doc_id", "text_hash")
-    if wanted.count() <= BROADCAST_ROWS:
+    if 2 * found <= BROADCAST_ROWS or wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
     texts = _texts_of(source, wanted).dropDuplicates(["node"]).join(ends, "node").select("in_tile", "node", "text")
     return saved(tiled.groupBy("tile").cogroup(texts.groupBy("in_tile")).applyInArrow(_confirm, "a long, b long"))
