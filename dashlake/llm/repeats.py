@@ -192,12 +192,18 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b, owner, text, at in zip(*(c.to_pylist() for c in batch.columns)):
-                data = text.encode("utf-8", "surrogatepass")
-                yield pa.RecordBatch.from_pydict({
-                    "text_a": pa.array([a] * len(at), pa.int64()), "text_b": pa.array([b] * len(at), pa.int64()), "owner": pa.array([owner] * len(at), pa.int64()),
-                    "anchor": pa.array([x["anchor"] for x in at], pa.int64()), "first": pa.array([x["first"] for x in at], pa.int32()),
-                    "part": pa.array([data[x["first"] : x["last"] + LENGTH] for x in at], pa.binary())})
+            ids, lists = batch.select([*key, "owner"]), batch.column("at")
+            offsets = lists.offsets.to_numpy().astype(np.int64) - lists.offsets[0].as_py()
+            anchor, first, last = lists.flatten().flatten()
+            ends, done, parts = last.to_numpy() + LENGTH, 0, []
+            for i, text in enumerate(batch.column("text").to_pylist(), 1):
+                data, rows = text.encode("utf-8", "surrogatepass"), slice(offsets[i - 1], offsets[i])
+                parts += [data[start:end] for start, end in zip(first.to_numpy()[rows].tolist(), ends[rows].tolist())]
+                if len(parts) >= _ROWS_AT_ONCE or i == len(batch):
+                    of = ids.take(pa.array(np.repeat(np.arange(done, i), np.diff(offsets[done : i + 1]))))
+                    yield pa.RecordBatch.from_arrays([*of.columns, *(c.slice(offsets[done], len(parts)) for c in (anchor, first)), pa.array(parts, pa.binary())],
+                                                     [*key, "owner", "anchor", "first", "part"])
+                    done, parts = i, []
 
     different = texts.groupBy(*key).agg(F.min("owner").alias("owner"), F.first("text").alias("text"))
     parts = saved(different.join(of_text, key).select(*key, "owner", "text", "at").mapInArrow(
