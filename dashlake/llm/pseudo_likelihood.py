@@ -2,10 +2,12 @@
 
 A small network predicts each word from the two words before and the two after
 it, as if the word itself were masked.  A document's score is the sum of the
-log-probabilities of its words.  Words are told apart by class: the most
-frequent words of the corpus have their own, all others share some.
+log-probabilities of its words.  The network predicts a word's class: the most
+frequent words of the corpus have their own, all others share some.  A word's
+share of its class then follows from how often each distinct word occurs.
 
-Word counts cover every word of every document.  Training goes over every
+Word counts cover every word of every document and stay a table, which the words
+to be scored are joined with.  Training goes over every
 document too: each partition improves the network on its own texts, taking
 every eighth word as a target, and the results are averaged by words seen.
 """
@@ -21,25 +23,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dashlake.llm.shingles import word_hashes
+from dashlake.llm.storage import saved
 
-SLOTS = 1 << 16
 OWN, SHARED = 191, 64
 CLASSES = OWN + SHARED + 1
 OUTSIDE = CLASSES - 1
 AROUND = 2
 DEPTH, HIDDEN = 16, 32
+WORDS_AT_ONCE = 1 << 20
 PASSES, STRIDE, BATCH, RATE = 2, 8, 256, 0.01
 
 
 @dataclass
 class WindowNetwork:
-    """Class of each word slot, and the weights: embedding, hidden layer, output layer."""
+    """The words with a class of their own, sorted, and the weights: embedding, hidden layer, output layer."""
 
-    class_of: np.ndarray
+    frequent: np.ndarray
     weights: list[np.ndarray]
 
-    def classes(self, text: str | None) -> np.ndarray:
-        return self.class_of[(word_hashes(text) % np.uint64(SLOTS)).astype(np.int64)]
+    def classes(self, words: np.ndarray) -> np.ndarray:
+        shared = OWN + words % SHARED
+        if not len(self.frequent):
+            return shared
+        at = np.minimum(np.searchsorted(self.frequent, words), len(self.frequent) - 1)
+        return np.where(self.frequent[at] == words, at, shared)
 
     def forward(self, near: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         embedding, w1, b1, w2, b2 = self.weights
@@ -50,6 +57,20 @@ class WindowNetwork:
         return x, h, z
 
 
+@dataclass
+class LanguageModel:
+    """The network, how often each distinct word occurs (word, n), and the occurrences in each shared class."""
+
+    network: WindowNetwork
+    counts: DataFrame
+    class_sizes: list[int]
+
+
+def _words(text: str | None) -> np.ndarray:
+    """A 64-bit number for each word of the text, as Spark's long."""
+    return word_hashes(text).view(np.int64)
+
+
 def _windows(classes: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The classes around each position; beyond the text's ends they are OUTSIDE."""
     padded = np.full(len(classes) + 2 * AROUND, OUTSIDE, np.int64)
@@ -73,35 +94,39 @@ def _improve(net: WindowNetwork, near: np.ndarray, target: np.ndarray, squares:
         w -= RATE * g / (np.sqrt(s) + 1e-6)
 
 
-def train(docs: DataFrame, text_col: str = "text", seed: int = 3) -> WindowNetwork:
+def train(docs: DataFrame, text_col: str = "text", seed: int = 3) -> LanguageModel:
     """Count the words of all documents and train the network on them."""
     texts = docs.select(docs[text_col].alias("text")).where("text is not null")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                np.add.at(total, (word_hashes(text) % np.uint64(SLOTS)).astype(np.int64), 1)
-        slots = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "n"])
-
-    counted = texts.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    frequent = [r[0] for r in counted.orderBy(F.desc("n"), "slot").limit(OWN).collect()]
-    class_of = OWN + np.arange(SLOTS) % SHARED
-    class_of[frequent] = np.arange(len(frequent))
+            waiting, size = [], 0
+            for i, text in enumerate(batch.column(0), 1):
+                waiting.append(_words(text.as_py()))
+                size += len(waiting[-1])
+                if size >= WORDS_AT_ONCE or i == len(batch):
+                    words, n = np.unique(np.concatenate(waiting), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], ["word", "n"])
+                    waiting, size = [], 0
+
+    counts = saved(texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    frequent = np.sort(np.array([r[0] for r in counts.orderBy(F.desc("n"), "word").limit(OWN).collect()], np.int64))
+    counts = counts.where(~F.col("word").isin(frequent.tolist()))
+    found = dict(counts.groupBy(F.pmod("word", F.lit(SHARED))).agg(F.sum("n")).collect())
+    class_sizes = [found.get(c, 0) for c in range(SHARED)]
 
     rng = np.random.default_rng(seed)
     draw = lambda *shape: (rng.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
-    net = WindowNetwork(class_of, [draw(CLASSES, DEPTH) * 4, draw(2 * AROUND * DEPTH, HIDDEN), np.zeros(HIDDEN, np.float32),
+    net = WindowNetwork(frequent, [draw(CLASSES, DEPTH) * 4, draw(2 * AROUND * DEPTH, HIDDEN), np.zeros(HIDDEN, np.float32),
                                    draw(HIDDEN, CLASSES), np.zeros(CLASSES, np.float32)])
     shapes = [w.shape for w in net.weights]
     for turn in range(PASSES):
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own = WindowNetwork(net.class_of, [w.copy() for w in net.weights])
+            own = WindowNetwork(net.frequent, [w.copy() for w in net.weights])
             squares, waiting, size, seen = [np.zeros_like(w) for w in own.weights], [], 0, 0
             for batch in batches:
                 for text in batch.column(0).to_pylist():
-                    classes = own.classes(text)
+                    classes = own.classes(_words(text))
                     at = np.arange((len(classes) + turn * 5) % STRIDE, len(classes), STRIDE)
                     waiting.append((_windows(classes, at), classes[at]))
                     size += len(at)
@@ -120,29 +145,50 @@ def train(docs: DataFrame, text_col: str = "text", seed: int = 3) -> WindowNetwo
         mean = texts.mapInArrow(learn, "i long, v double, n long").groupBy("i").agg((F.sum("v") / F.sum("n")).alias("v")).orderBy("i").toPandas()["v"]
         if len(mean):
             parts = np.split(mean.to_numpy(np.float32), np.cumsum([int(np.prod(s)) for s in shapes])[:-1])
-            net = WindowNetwork(class_of, [p.reshape(s).copy() for p, s in zip(parts, shapes)])
-    return net
+            net = WindowNetwork(frequent, [p.reshape(s).copy() for p, s in zip(parts, shapes)])
+    return LanguageModel(net, counts, class_sizes)
 
 
-def score(docs: DataFrame, net: WindowNetwork, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+def score(docs: DataFrame, model: LanguageModel, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """Score every whole text: doc_id, n_tokens, log_likelihood (sum over its words), per_token (their mean).
 
-    A null text or one without words has 0 tokens, log-likelihood 0 and a null mean.
+    A word's probability is that of its class at this place times the word's
+    share of the class; a word the model has never seen counts as one more
+    occurrence.  A null text or one without words has 0 tokens, log-likelihood 0
+    and a null mean.
     """
+    net = model.network
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, sums = [], []
-            for text in batch.column(1):
-                classes, total = net.classes(text.as_py()), 0.0
+            counts, sums, shared, done, size = [], [], [], 0, 0
+            for i, text in enumerate(batch.column(1), 1):
+                words, total = _words(text.as_py()), 0.0
+                classes = net.classes(words)
                 for k in range(0, len(classes), 2048):
                     at = np.arange(k, min(k + 2048, len(classes)))
                     _, _, z = net.forward(_windows(classes, at) if len(classes) <= 2048 else _windows(classes[max(k - AROUND, 0) : k + 2048 + AROUND], at - max(k - AROUND, 0)))
                     total += float((z[np.arange(len(at)), classes[at]] - np.log(np.exp(z).sum(axis=1))).sum())
                 counts.append(len(classes))
                 sums.append(total)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(sums, pa.float64())], ["doc_id", "n_tokens", "log_likelihood"])
+                shared.append(np.unique(words[classes >= OWN], return_counts=True))
+                size += len(shared[-1][0])
+                if size >= WORDS_AT_ONCE or i == len(batch):
+                    ends = np.cumsum([0, *(len(w) for w, _ in shared)]).astype(np.int32)
+                    word, times = (pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(c))) for c in zip(*shared))
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, i - done), pa.array(counts, pa.int64()), pa.array(sums, pa.float64()), word, times],
+                                                     ["doc_id", "n_tokens", "of_classes", "word", "times"])
+                    counts, sums, shared, done, size = [], [], [], i, 0
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text")).mapInArrow(
-        run, f"doc_id {kind}, n_tokens long, log_likelihood double").withColumn(
+    # Saved, so that the row numbers stay fixed.
+    rows = saved(docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text")).mapInArrow(
+        run, f"doc_id {kind}, n_tokens long, of_classes double, word array<long>, times array<long>").withColumn("row", F.monotonically_increasing_id()))
+    class_size = F.array(*map(F.lit, model.class_sizes))[F.pmod("word", F.lit(SHARED)).cast("int")]
+    share = F.when(F.col("n").isNull(), 1 / (class_size + 1)).otherwise(F.col("n") / class_size)
+    # A word outside the frequent ones has at most one in 192 of all occurrences, so no key of this join is large.
+    of_words = rows.select("row", F.inline(F.arrays_zip("word", "times"))).join(model.counts, "word", "left").groupBy("row").agg(
+        F.sum(F.col("times") * F.log(share)).alias("of_words"))
+    return rows.join(of_words, "row", "left").select(
+        "doc_id", "n_tokens", (F.col("of_classes") + F.coalesce("of_words", F.lit(0.0))).alias("log_likelihood")).withColumn(
         "per_token", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))

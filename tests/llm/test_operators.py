@@ -208,6 +208,31 @@ def test_likelihood_prefers_known_word_order(spark, empty):
     assert pseudo_likelihood.score(empty, pseudo_likelihood.train(empty)).count() == 0
 
 
+def test_likelihood_tells_words_of_a_class_apart(spark):
+    """Made-up words: 400 of them occur 5 or 50 times, and some never."""
+    words = [f"w{i}" for i in range(400)]
+    times = {w: 50 if i % 4 else 5 for i, w in enumerate(words)}
+    corpus = spark.createDataFrame([(i, " ".join([w] * n)) for i, (w, n) in enumerate(times.items())], "doc_id long, text string")
+    model = pseudo_likelihood.train(corpus)
+    single = spark.createDataFrame([(w,) for w in [*words, *(f"x{i}" for i in range(100))]], "doc_id string").selectExpr("doc_id", "doc_id text")
+    found = {r.doc_id: r.log_likelihood for r in pseudo_likelihood.score(single, model).collect()}
+    assert len(found) == 500
+    # Alone in its text, each word has the same surroundings, so within a class only the counts matter.
+    classes = {}
+    for w in found:
+        number = pseudo_likelihood._words(w)
+        if number[0] not in model.network.frequent:
+            classes.setdefault(int(model.network.classes(number)[0]), []).append(w)
+    compared = set()
+    for same in classes.values():
+        size = sum(times.get(w, 0) for w in same)
+        share = {w: times[w] / size if w in times else 1 / (size + 1) for w in same}
+        for w in same:
+            assert found[w] - found[same[0]] == pytest.approx(np.log(share[w] / share[same[0]]), abs=1e-4)
+            compared.add((times.get(w, 0), times.get(same[0], 0)))
+    assert len(compared) > 3
+
+
 PAGE = """<html><head><title>T</title><script>if (a < b) {{ x("</p>") }}</script></head><body><nav><a href="/">Home</a> <a>News</a></nav>
 <{tag}><h1>A  title</h1><p>First&nbsp;part &amp; <b>mo</b>re words of it.</p><div class="ad">Buy this now</div><p>Second<br>part.</p></{tag}>
 <div class="comments"><p>I liked reading this a lot, thanks for it</p></div><footer>&copy; us</footer></body></html>"""
