@@ -7,15 +7,20 @@ shards, and a suffix array of the shard puts equal strings side by side: suffixe
 are classified, the leftmost-smaller ones sorted, and the rest induced from them
 bucket by bucket.  Common prefixes are then compared in text order.  A string is
 removed where it also starts in a document with a smaller id.
+
+An anchor with more surroundings than a shard should hold is cut into slices.
+Each slice lists its distinct strings, and gets back those that another slice
+has from a smaller id, so no task grows with how often a passage is repeated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dashlake.llm import shingles
@@ -24,6 +29,8 @@ from dashlake.llm.storage import saved, saved_with_count
 LENGTH = 50
 ANCHOR = 20
 SHARD_ROWS = 20_000
+# Fewer, since a slice can get back each of the up to 31 strings in each of its parts.
+SLICE_ROWS = 2_000
 _PIECE = 1 << 18
 _POSITION = np.uint64(2 * _PIECE - 1)
 _ROWS_AT_ONCE = 1 << 18
@@ -104,12 +111,23 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return order
 
 
-def least_owners(parts: list[bytes], owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each 50-byte string of each part, the least owner of any part that holds the string.
+@dataclass
+class _Strings:
+    """All 50-byte strings of some parts (bytes moved up by one, 0 ends each part), equal ones side by side in `order`."""
 
-    Neighbouring strings with the same least owner form a run: returns each
-    run's part, first start, end of the starts, and least owner.
-    """
+    text: np.ndarray
+    starts: np.ndarray
+    part_of: np.ndarray
+    whole: np.ndarray
+    order: np.ndarray
+    group: np.ndarray
+
+    def least(self, owner: np.ndarray) -> np.ndarray:
+        """The least owner of each group of equal strings."""
+        return np.minimum.reduceat(owner[self.part_of[self.order]], self.group) if len(self.order) else np.zeros(0, np.int64)
+
+
+def _sorted_strings(parts: list[bytes]) -> _Strings:
     text = np.frombuffer(b"\0".join(p.translate(_SHIFTED) for p in parts) + b"\0", np.uint8)
     sizes = np.array([len(p) for p in parts])
     starts = np.cumsum(sizes + 1) - sizes - 1
@@ -126,11 +144,19 @@ def least_owners(parts: list[bytes], owner: np.ndarray) -> tuple[np.ndarray, np.
         at = at[words[at + k] == words[before[at] + k]]
     same = np.zeros(len(text), bool)
     same[at] = True
+    return _Strings(text, starts, part_of, whole, order, np.flatnonzero(~same[order]))
+
+
+def least_owners(parts: list[bytes], owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each 50-byte string of each part, the least owner of any part that holds the string.
+
+    Neighbouring strings with the same least owner form a run: returns each
+    run's part, first start, end of the starts, and least owner.
+    """
+    strings = _sorted_strings(parts)
+    text, starts, part_of, whole, order = strings.text, strings.starts, strings.part_of, strings.whole, strings.order
     least = np.zeros(len(text), np.int64)
-    if len(order):
-        group = np.flatnonzero(~same[order])
-        found = np.minimum.reduceat(owner[part_of[order]], group)
-        least[order] = np.repeat(found, np.diff(group, append=len(order)))
+    least[order] = np.repeat(strings.least(owner), np.diff(strings.group, append=len(order)))
     # The last 49 starts of a part hold no whole string, so no run crosses into the next part.
     cut = np.flatnonzero(np.diff(least, prepend=0) | np.diff(whole.astype(np.int8), prepend=0))
     ends = np.append(cut[1:], len(text))
@@ -143,6 +169,9 @@ def least_owners(parts: list[bytes], owner: np.ndarray) -> tuple[np.ndarray, np.
 _SHIFTED = bytes([*range(1, 256), 255])
 
 
+_RUN = "anchor long, part_hash long, start long, end long, least long"
+
+
 def _owners(table: pa.Table) -> pa.Table:
     """The runs of a shard's parts that some holder of the part has to remove."""
     part, start, end, least = least_owners(table.column("part").to_pylist(), table.column("owner").to_numpy())
@@ -151,6 +180,26 @@ def _owners(table: pa.Table) -> pa.Table:
     return pa.table({"anchor": keys.column(0), "part_hash": keys.column(1), "start": start[late], "end": end[late], "least": least[late]})
 
 
+def _distinct_strings(table: pa.Table) -> pa.Table:
+    """The distinct 50-byte strings of a slice, each with its least owner in the slice."""
+    strings = _sorted_strings(table.column("part").to_pylist())
+    at = strings.order[strings.group]
+    data = (strings.text[at[:, None] + np.arange(LENGTH)] - 1).tobytes()
+    return pa.table({
+        "anchor": pa.repeat(table.column("anchor")[0], len(at)), "slice": pa.repeat(table.column("slice")[0], len(at)),
+        "string": pa.array([data[i : i + LENGTH] for i in range(0, len(data), LENGTH)], pa.binary()), "least": strings.least(table.column("owner").to_numpy())})
+
+
+def _owners_in_slices(parts: DataFrame) -> DataFrame:
+    """Like `_owners`, for anchors whose parts are cut into slices (column `slice`)."""
+    strings = parts.groupBy("anchor", "slice").applyInArrow(_distinct_strings, "anchor long, slice long, string binary, least long")
+    # A string comes once from each slice at most, so no window is larger than the number of an anchor's slices.
+    elsewhere = strings.withColumn("owner", F.min("least").over(Window.partitionBy("string"))).where("owner < least")
+    # As parts of their own, these strings bring the smaller id; nothing is removed from them.
+    known = elsewhere.select("anchor", F.lit(0).cast("long").alias("part_hash"), F.col("string").alias("part"), "owner", F.col("owner").alias("last_owner"), "slice")
+    return parts.select(known.columns).unionByName(known).groupBy("anchor", "slice").applyInArrow(_owners, _RUN)
+
+
 def _runs(removed: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(removed.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
 
@@ -211,8 +260,13 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
     distinct, rows = saved_with_count(parts.groupBy("anchor", "part_hash", "part").agg(
         F.min("owner").alias("owner"), F.max("owner").alias("last_owner")))
     shards = max(1, rows // SHARD_ROWS)
-    owners = saved(distinct.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(
-        _owners, "anchor long, part_hash long, start long, end long, least long"))
+    crowded, many = saved_with_count(distinct.groupBy("anchor").agg(F.ceil(F.count("*") / SLICE_ROWS).alias("slices"), F.count("*").alias("n")).where(
+        F.col("n") > SHARD_ROWS).select("anchor", "slices"))
+    single = distinct.join(crowded, "anchor", "left_anti") if many else distinct
+    owners = single.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(_owners, _RUN)
+    if many:
+        owners = owners.unionByName(_owners_in_slices(distinct.join(crowded, "anchor").withColumn("slice", F.pmod("part_hash", "slices"))))
+    owners = saved(owners)
     found = parts.select(*key, "owner", "anchor", "part_hash", "first").join(owners, ["anchor", "part_hash"]).where("least < owner")
     starts = found.groupBy(*key).agg(F.collect_list(F.array(F.col("first") + F.col("start"), F.col("first") + F.col("end"))).alias("starts"))
     copied = texts.groupBy(*key).agg(F.min("owner").alias("first_owner"), F.max("owner").alias("last_owner")).where(

@@ -111,8 +111,8 @@ def test_bpe_matches_the_library_and_round_trips(docs, empty):
     assert bpe.encode(empty, path).count() == 0
 
 
-def test_repeats_are_removed_byte_by_byte(docs, empty):
-    rows = [((1 << 62) if r[0] is None else r[0], (r[1] or "").encode()) for r in _rows()]
+def _check_repeats(docs):
+    rows = [((1 << 62) if r.doc_id is None else r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     first = {}
     for owner, data in rows:
         for p in range(len(data) - 49):
@@ -126,9 +126,32 @@ def test_repeats_are_removed_byte_by_byte(docs, empty):
         expected.append((owner, int(gone.sum()), np.frombuffer(data, np.uint8)[~gone].tobytes()))
     found = [((1 << 62) if r.doc_id is None else r.doc_id, r.n_removed, bytes(r.kept)) for r in repeats.remove_repeats(docs).collect()]
     assert sorted(found) == sorted(expected)
+
+
+def test_repeats_are_removed_byte_by_byte(docs, empty):
+    _check_repeats(docs)
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_widely_repeated_passage_is_cut_into_slices(spark, monkeypatch):
+    """Invented texts around one passage: no task gets all its surroundings, and the result stays exact."""
+    rng = random.Random(6)
+    letters = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    passage, before, after = letters(60), [letters(40) for _ in range(25)], [letters(40) for _ in range(25)]
+    texts = [rng.choice(before) + passage + rng.choice(after)[: rng.randint(5, 40)] + letters(30) for _ in range(400)]
+    whole = repeats._owners
+
+    def bounded(table):
+        assert sum(len(p) > repeats.LENGTH for p in table.column("part").to_pylist()) < 150
+        return whole(table)
+
+    monkeypatch.setattr(repeats, "SHARD_ROWS", 50)
+    monkeypatch.setattr(repeats, "SLICE_ROWS", 20)
+    monkeypatch.setattr(repeats, "_owners", bounded)
+    ids = rng.sample(range(1000), len(texts))
+    _check_repeats(spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string"))
+
+
 def test_suffix_array_sorts_all_suffixes():
     rng = random.Random(2)
     for _ in range(100):
