@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Elements whose text is never shown as text.
-HIDDEN = "script style noscript template head title svg iframe object select textarea button option canvas math".split()
+# Elements whose text is never shown as text. Without an end tag, the first ones reach to the end of the page and the others hide nothing.
+RAW = "script style title iframe textarea".split()
+HIDDEN = [*RAW, *"noscript template svg object select datalist button canvas math".split()]
 # Elements and class or id words that hold page furniture.
 FURNITURE = set("nav footer aside form dialog menu".split())
 FURNITURE_WORDS = set("""
@@ -38,8 +39,9 @@ TRAINING_PAGES = 20_000
 PLAIN, FURNISHED, TAG = 1.0, -2.0, -0.1
 WORST_BLOCK = -4.0
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + "|".join(HIDDEN) + r""")\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""",
+    r"<!--.*?(?:-->|\Z)|<(" + "|".join(HIDDEN) + r""")\b(?:[^>"']|"[^"]*"|'[^']*')*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""",
     re.S | re.I)
+_END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in HIDDEN}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -52,6 +54,22 @@ def _is_furniture(tag: str, attributes: str, in_content: bool) -> bool:
     return any(part.lower() in FURNITURE_WORDS for m in _NAMES.findall(attributes) for part in _PART.findall(m))
 
 
+def _markup(page: str) -> Iterator[tuple[re.Match[str], int]]:
+    """Each tag, comment or hidden element of a page, and where it ends."""
+    at, unclosed = 0, set()
+    while m := _MARKUP.search(page, at):
+        at = m.end()
+        tag = (m[1] or "").lower()
+        if tag and tag not in unclosed and not (tag in ("svg", "math") and m[0].endswith("/>")):
+            if end := _END[tag].search(page, at):
+                at = end.end()
+            elif tag in RAW:
+                at = len(page)
+            else:
+                unclosed.add(tag)
+        yield m, at
+
+
 def blocks(page: str) -> Iterator[tuple[str, str, list[str], bool]]:
     """The text blocks of a page in order: where the block stands, its text, the tags since the last block, and whether it is in marked content."""
     stack: list[tuple[str, bool]] = []
@@ -73,10 +91,12 @@ def blocks(page: str) -> Iterator[tuple[str, str, list[str], bool]]:
             if top == tag:
                 break
 
-    for m in _MARKUP.finditer(page):
+    for m, end in _markup(page):
         text.append(page[at : m.start()])
-        at = m.end()
+        at = end
         tag = (m[3] or "").lower()
+        if tag == "head":
+            continue
         if not tag or tag in INLINE and tag not in ("img",):
             if tag and not m[2] and tag not in VOID and _is_furniture(tag, m[4], marked > 0):
                 pass

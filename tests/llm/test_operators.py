@@ -268,3 +268,14 @@ def test_page_text(spark):
     found = {r.page_id: r.text for r in extraction.extract_text(table, extraction.learn_weights(table)).collect()}
     expected = "A title First part & more words of it. Second part."
     assert found == {**dict.fromkeys(range(6), expected), 6: "", 7: ""}
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><style>p {}</style><body><p>The whole text stays.</p></body></html>",
+    "<body><svg width='1'/><p>The whole text stays.</p><svg><text>x</text></svg></body>",
+    "<body><p>The whole <button>text stays.</p></body>",
+    "<body><p>The whole text stays.</p><script>var x = '<p>no text</p>'",
+])
+def test_hidden_elements_without_end_tag_hide_no_text(page):
+    """Made-up pages that leave out end tags."""
+    assert extraction.main_text(page, {}) == "The whole text stays."
