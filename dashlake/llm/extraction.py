@@ -6,6 +6,11 @@ highest total: the content.  The scores are learned from pages that mark their
 content with <article> or <main>, and apply to pages that don't.  Inside the
 region, blocks that score as page furniture (an advert between two paragraphs)
 are left out.
+
+Some names of page furniture also stand on elements around the whole content
+("content with-sidebar"), as does <form>.  Such a wrapper is told by holding the
+marked content or, on other pages, most of the text; what is in it scores like
+any other text.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,7 +30,7 @@ from pyspark.sql import functions as F
 RAW = "script style title iframe textarea".split()
 HIDDEN = [*RAW, *"noscript template svg object select datalist button canvas math".split()]
 # Elements and class or id words that hold page furniture.
-FURNITURE = set("nav footer aside form dialog menu".split())
+FURNITURE = set("nav footer aside dialog menu".split())
 FURNITURE_WORDS = set("""
 ad ads advert advertisement advertising banner sponsor sponsored promo promotion cookie cookies consent gdpr notice notices alert
 menu nav navigation navbar breadcrumb breadcrumbs footer sidebar related recommended share sharing social comment comments
@@ -46,12 +52,8 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _is_furniture(tag: str, attributes: str, in_content: bool) -> bool:
-    if tag in FURNITURE or tag == "header" and not in_content:
-        return True
-    if tag in ("html", "body", *MARKED) or "=" not in attributes:
-        return False
-    return any(part.lower() in FURNITURE_WORDS for m in _NAMES.findall(attributes) for part in _PART.findall(m))
+def _named_furniture(attributes: str) -> bool:
+    return "=" in attributes and any(part.lower() in FURNITURE_WORDS for m in _NAMES.findall(attributes) for part in _PART.findall(m))
 
 
 def _markup(page: str) -> Iterator[tuple[re.Match[str], int]]:
@@ -70,58 +72,127 @@ def _markup(page: str) -> Iterator[tuple[re.Match[str], int]]:
         yield m, at
 
 
+@dataclass
+class _Suspect:
+    """An element that may be furniture by its name: the one around it, the number of blocks before it, and its words."""
+
+    around: _Suspect | None
+    start: int
+    wrapper: bool = False
+    own: int = 0
+    words: int = 0
+
+
+def _find_wrappers(suspects: list[_Suspect], found: list[tuple[str, str, list[str], bool, bool, _Suspect | None]]) -> None:
+    """On a page without marked content, a suspect is a wrapper if it is large.
+
+    It then has at least a quarter of the words around it, more than all plain
+    text has, and hardly any plain text before it.
+    """
+    sizes = [0 if fixed else text.count(" ") + 1 for _, text, _, _, fixed, _ in found]
+    total, plain = sum(sizes), 0
+    for size, (*_, suspect) in zip(sizes, found):
+        if suspect:
+            suspect.own += size
+        else:
+            plain += size
+    for suspect in reversed(suspects):
+        suspect.words += suspect.own
+        if suspect.around:
+            suspect.around.words += suspect.words
+    at = before = 0
+    for suspect in suspects:
+        for size, (*_, holder) in zip(sizes[at : suspect.start], found[at : suspect.start]):
+            before += size if not holder or holder.wrapper else 0
+        at = suspect.start
+        whole = suspect.around.words if suspect.around else total
+        if (not suspect.around or suspect.around.wrapper) and 4 * suspect.words >= whole and suspect.words > max(plain, 10 * before):
+            suspect.wrapper = True
+            plain += suspect.own
+
+
 def blocks(page: str) -> Iterator[tuple[str, str, list[str], bool]]:
     """The text blocks of a page in order: where the block stands, its text, the tags since the last block, and whether it is in marked content."""
-    stack: list[tuple[str, bool]] = []
+    # Of each open element: its tag, and the furniture and suspect around it.
+    stack: list[tuple[str, int, _Suspect | None]] = []
     furniture = marked = 0
+    suspect: _Suspect | None = None
+    suspects: list[_Suspect] = []
+    found: list[tuple[str, str, list[str], bool, bool, _Suspect | None]] = []
+    any_marked = False
     text: list[str] = []
     tags: list[str] = []
+    # An inline element left out: its tag, how many of these are open, and the elements open around it.
+    left_out, nested, level = "", 0, 0
     at = 0
 
-    def place() -> str:
-        block = next((t for t, _ in reversed(stack) if t not in INLINE), "body")
-        return f"furniture {block}" if furniture else block
+    def end_block() -> None:
+        nonlocal tags
+        if words := " ".join(html.unescape("".join(text)).split()):
+            found.append((next((t for t, *_ in reversed(stack) if t not in INLINE), "body"), words, tags, marked > 0, furniture > 0, suspect))
+            tags = []
+        text.clear()
 
     def close(tag: str) -> None:
-        nonlocal furniture, marked
+        nonlocal furniture, marked, suspect, left_out
         while stack:
-            top, was = stack.pop()
-            furniture -= was
+            top, furniture, suspect = stack.pop()
             marked -= top in MARKED
             if top == tag:
                 break
+        if len(stack) < level:
+            left_out = ""
 
     for m, end in _markup(page):
-        text.append(page[at : m.start()])
+        if not left_out:
+            text.append(page[at : m.start()])
         at = end
         tag = (m[3] or "").lower()
-        if tag == "head":
+        if not tag or tag == "head":
             continue
-        if not tag or tag in INLINE and tag not in ("img",):
-            if tag and not m[2] and tag not in VOID and _is_furniture(tag, m[4], marked > 0):
-                pass
+        if tag in INLINE and tag != "img":
+            if tag == left_out:
+                nested += -1 if m[2] else 1
+                left_out = tag if nested else ""
+            # In <pre>, names such as "comment" colour program text.
+            elif not left_out and not m[2] and tag not in VOID and _named_furniture(m[4]) and all(t != "pre" for t, *_ in stack):
+                left_out, nested, level = tag, 1, len(stack)
             continue
         if tag == "br":
             text.append(" ")
             continue
-        if found := " ".join(html.unescape("".join(text)).split()):
-            yield place(), found, tags, marked > 0
-            tags = []
-        text.clear()
+        end_block()
         tags.append(tag)
         if m[2]:
-            if any(t == tag for t, _ in stack):
+            if any(t == tag for t, *_ in stack):
                 close(tag)
         elif tag not in VOID:
             if stack and stack[-1][0] in (tag, CLOSED_BY.get(tag)) and tag in CLOSED_BY:
                 close(stack[-1][0])
-            was = _is_furniture(tag, m[4], marked > 0)
-            stack.append((tag, was))
-            furniture += was
-            marked += tag in MARKED
-    text.append(page[at:])
-    if found := " ".join(html.unescape("".join(text)).split()):
-        yield place(), found, tags, marked > 0
+            stack.append((tag, furniture, suspect))
+            if tag in MARKED:
+                # Later articles in such an element are comments or links to other pages.
+                if tag == "main" or not any_marked:
+                    around, furniture = suspect, 0 if tag == "main" else furniture
+                    while around:
+                        around.wrapper, around = True, around.around
+                marked += 1
+                any_marked = True
+            elif tag in FURNITURE or tag == "header" and not marked:
+                furniture += 1
+            elif tag == "form" or tag not in ("html", "body") and _named_furniture(m[4]):
+                suspect = _Suspect(suspect, len(found))
+                suspects.append(suspect)
+    if not left_out:
+        text.append(page[at:])
+    end_block()
+    if suspects and not any_marked:
+        _find_wrappers(suspects, found)
+    # Around comes before inside, so one look at the element around is enough.
+    for inner in suspects:
+        inner.wrapper = inner.wrapper and (not inner.around or inner.around.wrapper)
+    for block, words, before, in_marked, fixed, holder in found:
+        yield f"furniture {block}" if fixed or holder and not holder.wrapper else block, words, before, in_marked
 
 
 def learn_weights(pages: DataFrame, html_col: str = "html", id_col: str = "page_id", rows: int = TRAINING_PAGES) -> dict[str, float]:

@@ -279,3 +279,19 @@ def test_page_text(spark):
 def test_hidden_elements_without_end_tag_hide_no_text(page):
     """Made-up pages that leave out end tags."""
     assert extraction.main_text(page, {}) == "The whole text stays."
+
+
+ARTICLE = "<h1>Title</h1><p>" + "Many words of the text. " * 9 + "</p><div class='comments'><p>I liked it a lot</p></div>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<body><div class='content with-sidebar'><article>{ARTICLE}</article></div></body>",
+    f"<body><div class='content with-sidebar'>{ARTICLE}</div><div class='sidebar'><p>Other pages</p></div></body>",
+    f"<body><form action='/'><div class='menu'><p>Home</p></div><div class='has-sidebar'>{ARTICLE}</div></form></body>",
+    f"<body><article>{ARTICLE}</article><div class='related'><article><p>{'Another page. ' * 99}</p></article></div></body>",
+    f"<body>{ARTICLE}<div class='comments'><p>{'I think so too. ' * 99}</p></div></body>",
+    f"<body>{ARTICLE.replace('Many', 'Many <span class=ad>Buy <span>now</span></span>', 1)}</body>",
+])
+def test_wrappers_stay_and_furniture_goes(page):
+    """Made-up pages whose content lies in or beside elements named like page furniture."""
+    assert extraction.main_text(page, {}) == "Title " + ("Many words of the text. " * 9).strip()
