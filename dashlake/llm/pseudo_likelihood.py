@@ -9,7 +9,7 @@ share of its class then follows from how often each distinct word occurs.
 Word counts cover every word of every document and stay a table, which the words
 to be scored are joined with.  Training goes over every
 document too: each partition improves the network on its own texts, taking
-every eighth word as a target, and the results are averaged by words seen.
+every word as a target, and the results are averaged by words seen.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ OUTSIDE = CLASSES - 1
 AROUND = 2
 DEPTH, HIDDEN = 16, 32
 WORDS_AT_ONCE = 1 << 20
-PASSES, STRIDE, BATCH, RATE = 2, 8, 256, 0.01
+PASSES, BATCH, RATE = 2, 256, 0.01
 
 
 @dataclass
@@ -87,8 +87,8 @@ def _improve(net: WindowNetwork, near: np.ndarray, target: np.ndarray, squares:
     error /= len(target)
     embedding, w1, _, w2, _ = net.weights
     back = (error @ w2.T) * (1 - h * h)
-    to_embedding = np.zeros_like(embedding)
-    np.add.at(to_embedding, near, (back @ w1.T).reshape(len(near), -1, DEPTH))
+    places = (near.reshape(-1, 1) * DEPTH + np.arange(DEPTH)).ravel()
+    to_embedding = np.bincount(places, (back @ w1.T).ravel(), embedding.size).astype(np.float32).reshape(embedding.shape)
     for w, g, s in zip(net.weights, (to_embedding, x.T @ back, back.sum(0), h.T @ error, error.sum(0)), squares):
         s += g * g
         w -= RATE * g / (np.sqrt(s) + 1e-6)
@@ -120,21 +120,22 @@ def train(docs: DataFrame, text_col: str = "text", seed: int = 3) -> LanguageMod
     net = WindowNetwork(frequent, [draw(CLASSES, DEPTH) * 4, draw(2 * AROUND * DEPTH, HIDDEN), np.zeros(HIDDEN, np.float32),
                                    draw(HIDDEN, CLASSES), np.zeros(CLASSES, np.float32)])
     shapes = [w.shape for w in net.weights]
-    for turn in range(PASSES):
+    for _ in range(PASSES):
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = WindowNetwork(net.frequent, [w.copy() for w in net.weights])
             squares, waiting, size, seen = [np.zeros_like(w) for w in own.weights], [], 0, 0
             for batch in batches:
                 for text in batch.column(0).to_pylist():
                     classes = own.classes(_words(text))
-                    at = np.arange((len(classes) + turn * 5) % STRIDE, len(classes), STRIDE)
-                    waiting.append((_windows(classes, at), classes[at]))
-                    size += len(at)
-                    if size >= 8 * BATCH:
-                        near, target = (np.concatenate(x) for x in zip(*waiting))
-                        for k in range(0, len(near), BATCH):
-                            _improve(own, near[k : k + BATCH], target[k : k + BATCH], squares)
-                        seen, waiting, size = seen + size, [], 0
+                    for start in range(0, len(classes), WORDS_AT_ONCE):
+                        at = np.arange(start, min(start + WORDS_AT_ONCE, len(classes)))
+                        waiting.append((_windows(classes, at), classes[at]))
+                        size += len(at)
+                        if size >= 8 * BATCH:
+                            near, target = (np.concatenate(x) for x in zip(*waiting))
+                            for k in range(0, len(near), BATCH):
+                                _improve(own, near[k : k + BATCH], target[k : k + BATCH], squares)
+                            seen, waiting, size = seen + size, [], 0
             if size:
                 _improve(own, *(np.concatenate(x) for x in zip(*waiting)), squares)
                 seen += size

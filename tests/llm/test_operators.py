@@ -256,6 +256,19 @@ def test_likelihood_tells_words_of_a_class_apart(spark):
     assert len(compared) > 3
 
 
+def test_likelihood_learns_from_every_word(spark, monkeypatch):
+    """Texts of one and two words count as well."""
+    texts = ["one", "one two", "one two three four five six seven eight nine"]
+    improve = pseudo_likelihood._improve
+
+    def all_words(net, near, target, squares):
+        assert len(target) == 12
+        improve(net, near, target, squares)
+
+    monkeypatch.setattr(pseudo_likelihood, "_improve", all_words)
+    pseudo_likelihood.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1))
+
+
 PAGE = """<html><head><title>T</title><script>if (a < b) {{ x("</p>") }}</script></head><body><nav><a href="/">Home</a> <a>News</a></nav>
 <{tag}><h1>A  title</h1><p>First&nbsp;part &amp; <b>mo</b>re words of it.</p><div class="ad">Buy this now</div><p>Second<br>part.</p></{tag}>
 <div class="comments"><p>I liked reading this a lot, thanks for it</p></div><footer>&copy; us</footer></body></html>"""
