@@ -37,6 +37,13 @@ menu nav navigation navbar breadcrumb breadcrumbs footer sidebar related recomme
 reply replies discussion disqus respond newsletter subscribe subscription signup login popup modal overlay widget toolbar pagination pager copyright
 """.split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+# Any other element counts as "other", so that there are few places and tags to learn weights for.
+ELEMENTS = set("""
+html head body title base link meta style script noscript template slot article section nav aside h1 h2 h3 h4 h5 h6 hgroup header footer address main search
+p hr pre blockquote ol ul menu li dl dt dd figure figcaption div table caption colgroup col tbody thead tfoot tr td th form fieldset legend label input button
+select datalist optgroup option textarea output progress meter details summary dialog picture source img iframe embed object param video audio track map area
+svg math canvas br center dir frame frameset noframes marquee
+""".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 CLOSED_BY = {"p": "p", "li": "li", "tr": "tr", "td": "td", "th": "td", "dt": "dd", "dd": "dt"}
 MARKED = ("article", "main")
@@ -52,6 +59,10 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def _known(tag: str) -> str:
+    return tag if tag in ELEMENTS else "other"
+
+
 def _named_furniture(attributes: str) -> bool:
     return "=" in attributes and any(part.lower() in FURNITURE_WORDS for m in _NAMES.findall(attributes) for part in _PART.findall(m))
 
@@ -129,7 +140,7 @@ def blocks(page: str) -> Iterator[tuple[str, str, list[str], bool]]:
     def end_block() -> None:
         nonlocal tags
         if words := " ".join(html.unescape("".join(text)).split()):
-            found.append((next((t for t, *_ in reversed(stack) if t not in INLINE), "body"), words, tags, marked > 0, furniture > 0, suspect))
+            found.append((_known(next((t for t, *_ in reversed(stack) if t not in INLINE), "body")), words, tags, marked > 0, furniture > 0, suspect))
             tags = []
         text.clear()
 
@@ -162,7 +173,7 @@ def blocks(page: str) -> Iterator[tuple[str, str, list[str], bool]]:
             text.append(" ")
             continue
         end_block()
-        tags.append(tag)
+        tags.append(_known(tag))
         if m[2]:
             if any(t == tag for t, *_ in stack):
                 close(tag)
@@ -217,7 +228,7 @@ def learn_weights(pages: DataFrame, html_col: str = "html", id_col: str = "page_
     sample = labelled.select("id").orderBy(F.xxhash64("id"), "id").limit(rows).distinct()
     counted = labelled.join(F.broadcast(sample), "id").select("html").mapInArrow(run, "what string, inside long, outside long")
     weights = {}
-    for what, inside, outside in counted.groupBy("what").agg(F.sum("inside"), F.sum("outside")).where("length(what) < 40").orderBy("what").limit(1000).collect():
+    for what, inside, outside in counted.groupBy("what").agg(F.sum("inside"), F.sum("outside")).collect():
         if what.startswith("word"):
             weights[what] = max(-4.0, min(4.0, math.log((inside + 1) / (outside + 1))))
         else:

@@ -294,6 +294,14 @@ def test_hidden_elements_without_end_tag_hide_no_text(page):
     assert extraction.main_text(page, {}) == "The whole text stays."
 
 
+def test_many_element_names_leave_word_weights(spark):
+    """A made-up page with 1,200 element names of its own."""
+    odd = "".join(f"<a-{i}>x</a-{i}>" for i in range(1200))
+    pages = spark.createDataFrame([(1, f"<body>{odd}<article><p>Some words</p></article></body>")], "page_id long, html string")
+    weights = extraction.learn_weights(pages)
+    assert weights["word p"] > 0 > weights["word other"] and len(weights) < 10
+
+
 ARTICLE = "<h1>Title</h1><p>" + "Many words of the text. " * 9 + "</p><div class='comments'><p>I liked it a lot</p></div>"
 
 
