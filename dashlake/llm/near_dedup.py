@@ -9,8 +9,8 @@ such keys are joined, and each candidate pair is confirmed on the full sets.
 Equal sets are joined into one class first.  A bucket whose members are many
 is not expanded into pairs: its members are compared with one hub after
 another, and only what is still unconnected after that is compared with each
-other.  Those last comparisons cover every remaining pair up to the signature
-distance, so no document is left out for standing in a large group.
+other.  Those last comparisons cover every remaining pair that shares a key, so
+no document is left out for standing in a large group.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ from dashlake.llm.storage import saved, saved_and_measured, saved_with_count
 
 SYMBOLS = 32
 CHUNK = 4
-MAX_DISTANCE = 2 * (SYMBOLS // CHUNK) - 1
 SIMILAR_PERCENT = 75
 HUB_ROUNDS = 3
 SKETCH_BINS = 256
@@ -187,7 +186,7 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
 
 
 def _near_pairs(placed: DataFrame, sizes: DataFrame, members: int, classes: DataFrame) -> DataFrame:
-    """All pairs that share a key, lie in different components and are near by signature and sketch.
+    """All pairs that share a key, lie in different components and are near by size and sketch.
 
     Large buckets are cut into slices, and each two slices meet in a task.
     """
@@ -236,7 +235,7 @@ def _compare(table: pa.Table) -> pa.Table:
                 first = (chunks.sum(2) >= CHUNK - 1).argmax(1)
                 key = first * CHUNK + chunks[np.arange(len(x)), first].argmin(1)
                 filled = ((sketches[x] | sketches[y]) > 0).sum(1)
-                keep = (key == which[x]) & (SYMBOLS - same.sum(1) <= MAX_DISTANCE) & (
+                keep = (key == which[x]) & (
                     100 * np.minimum(size[x], size[y]) >= SIMILAR_PERCENT * np.maximum(size[x], size[y])) & (
                     (sketches[x] != sketches[y]).sum(1) <= _most_differing(filled, size[x], size[y], np.sqrt, np.minimum, np.maximum))
                 found.append(np.stack([np.minimum(node[x], node[y])[keep], np.maximum(node[x], node[y])[keep]], 1))

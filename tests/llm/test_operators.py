@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -97,6 +98,15 @@ def test_large_bucket_is_compared_whole(spark, monkeypatch):
     assert {r.component_id for r in found} == {0}
 
 
+def test_pairs_that_share_a_key_are_compared_however_far_their_signatures(spark):
+    """Whether two alike sets are linked must not hang on more than their sizes, sketches and shingles."""
+    symbols = np.arange(64, dtype=np.uint16).reshape(2, 32)
+    symbols[1, :16] = symbols[0, :16]
+    rows = {"bucket": [5, 5], "slice": [0, 0], "which": [0, 0], "node": [1, 2], "component": [1, 2], "n_shingles": [300, 300],
+            "signature": symbols.view(np.int64).tolist(), "sketch": np.full((2, near_dedup.SKETCH_BINS), 3, np.uint8).view(np.int64).tolist()}
+    assert near_dedup._compare(pa.table(rows)).to_pylist() == [{"a": 1, "b": 2}]
+
+
 def test_bpe_matches_the_library_and_round_trips(docs, empty):
     path = jobs.tokenizer_file()
     library = Tokenizer.from_file(path)
