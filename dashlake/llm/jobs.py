@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dashlake.llm import bpe, exact_dedup, extraction, fingerprints, language, mixing, near_dedup, pseudo_likelihood, quality, repeats
+from dashlake.llm import (
+    bpe, exact_dedup, extraction, fingerprints, infill, language, mixing, near_dedup, phrases, pseudo_likelihood, quality, repeats, toxicity,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,3 +83,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, from a network trained on the labelled ones."""
     docs = _table(spark, data_dir, "documents")
     return language.identify(docs, language.train(docs))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's toxicity with a network trained on the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    return toxicity.score_toxicity(docs, toxicity.train(docs, _table(spark, data_dir, "labels")))
+
+
+def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fill-in-the-middle example of each document: its form, cuts, and checksums of the output and of the text rebuilt from it."""
+    examples = infill.fill_in_middle(_table(spark, data_dir, "documents"))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2(infill.restored(), 256).alias("restored_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that stand together far more often than chance would have it, for each language."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
