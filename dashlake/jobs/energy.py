@@ -10,11 +10,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dashlake.plans import energy
+from dashlake.plans import energy, energy_pages, energy_series
+from dashlake.sources.published import lasting_root, publish_table
 from dashlake.sources.sinks import merge_latest_into, new_run_folder, rebuild_table
 from dashlake.sources.tables import read_table
 
@@ -184,3 +186,35 @@ def energy_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = new_run_folder(spark, "energy_model_build")
     paths = build_energy_model(spark, raw_readings(spark, data_dir), out_dir)
     return spark.read.parquet(paths["interval_fact"]).select(*energy.INTERVAL_FACT_COLUMNS)
+
+
+def refresh_energy_pages(spark: SparkSession, current_rows: DataFrame, root: str) -> DataFrame:
+    """Write the table of each visual to `root`, in place of those of an earlier refresh, and return all their rows."""
+    work = new_run_folder(spark, "energy_dashboard_refresh")
+    rows = rebuild_table(current_rows, os.path.join(work, "intervals"))
+    days = rebuild_table(energy_pages.day_sums(rows), os.path.join(work, "days"))
+    written = [publish_table(table, root, visual).withColumn("visual", F.lit(visual))
+               for visual, table in energy_pages.page_tables(rows, days).items()]
+    return reduce(DataFrame.unionByName, written).select("slicer", "member", "zone_id", "visual", "item", "measure", "value")
+
+
+def energy_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table behind the energy report pages, for each choice of the month, quarter and season slicers."""
+    return refresh_energy_pages(spark, current(spark, data_dir, energy_pages.PAGE_COLUMNS),
+                                lasting_root(spark, "energy_dashboard", data_dir))
+
+
+def energy_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the half-hourly series with missing readings estimated and marked, and return it."""
+    filled = energy_series.fill_gaps(current(spark, data_dir, energy_series.FILLED_COLUMNS))
+    return rebuild_table(filled, os.path.join(new_run_folder(spark, "energy_gap_fill"), "completed_intervals"))
+
+
+def storage_scenarios(spark: SparkSession, data_dir: str, capacities_mwh: Sequence[int] = (0, 1_000, 10_000, 100_000)) -> DataFrame:
+    """How much shortfall stores of each capacity would cover with earlier surplus, per zone."""
+    return energy_series.storage_scenarios(current(spark, data_dir, MATCH_COLUMNS), capacities_mwh)
+
+
+def energy_restatement_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How later corrections changed each month's reported match and market-based emissions."""
+    return energy_series.restatement_by_month(raw_readings(spark, data_dir))

@@ -201,3 +201,13 @@ def sales_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute and write all tables behind the sales dashboard."""
     out_dir = new_run_folder(spark, "sales_dashboard_refresh")
     return refresh_sales_dashboard(spark, raw_order_lines(spark, data_dir), out_dir)
+
+
+def item_pairs_in_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Menu items bought together, with the orders of the pair and of each item, and the lift."""
+    return sales.item_pairs_in_orders(lines_for_order_counts(spark, data_dir))
+
+
+def ingredient_use_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and orders per ingredient and week, to plan purchases."""
+    return sales.ingredient_use_by_week(clean_lines(spark, data_dir))

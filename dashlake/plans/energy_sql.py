@@ -239,6 +239,56 @@ FROM (SELECT zone_id, year(interval_start) AS year, sum({MATCHED}) * 0.5 AS m, s
       FROM cur GROUP BY 1, 2)
 """)
 
+_FIRST_AND_CURRENT = """
+WITH both_states AS (
+    SELECT DISTINCT ON (zone_id, interval_start) zone_id, interval_start, 'first' AS state, net_demand, renewable, carbon_intensity
+    FROM grid_intervals ORDER BY zone_id, interval_start, published_at
+), latest AS (
+    SELECT DISTINCT ON (zone_id, interval_start) zone_id, interval_start, net_demand, renewable, carbon_intensity
+    FROM grid_intervals ORDER BY zone_id, interval_start, published_at DESC
+)
+"""
+
+
+def _month_of(rows: str, name: str) -> str:
+    return f"""(SELECT zone_id, strftime(interval_start, '%Y-%m') AS year_month,
+        {_div(f"sum({MATCHED})", f"sum({L})")} AS {name}_match_ratio,
+        sum({RESIDUAL} * 0.5 * carbon_intensity) / 1000 AS {name}_market_t FROM {rows} GROUP BY 1, 2)"""
+
+
+ENERGY_RESTATEMENT_BY_MONTH = f"""{_FIRST_AND_CURRENT}
+SELECT zone_id, year_month, intervals, restated_intervals, first_match_ratio, current_match_ratio, first_market_t, current_market_t
+FROM (SELECT f.zone_id, strftime(f.interval_start, '%Y-%m') AS year_month, count(*) AS intervals,
+             count(*) FILTER (WHERE f.net_demand IS DISTINCT FROM l.net_demand OR f.renewable IS DISTINCT FROM l.renewable
+                              OR f.carbon_intensity IS DISTINCT FROM l.carbon_intensity) AS restated_intervals
+      FROM both_states f JOIN latest l ON f.zone_id = l.zone_id AND f.interval_start = l.interval_start GROUP BY 1, 2)
+JOIN {_month_of("both_states", "first")} USING (zone_id, year_month)
+JOIN {_month_of("latest", "current")} USING (zone_id, year_month)
+"""
+
+
+def _filled(c: str) -> str:
+    """The value on the line between the nearest known readings of column `c`."""
+    return (f"coalesce({c}, v0_{c} + (v1_{c} - v0_{c}) * (epoch(t) - epoch(t0_{c})) / (epoch(t1_{c}) - epoch(t0_{c})), "
+            f"v0_{c}, v1_{c}) AS {c}")
+
+
+_GAP_COLUMNS = ["net_demand", "generation", "renewable", "fossil", "carbon_intensity"]
+_NEAREST = ", ".join(
+    f"last_value(CASE WHEN {c} IS NOT NULL THEN t END IGNORE NULLS) OVER before AS t0_{c}, last_value({c} IGNORE NULLS) OVER before AS v0_{c}, "
+    f"first_value(CASE WHEN {c} IS NOT NULL THEN t END IGNORE NULLS) OVER after AS t1_{c}, first_value({c} IGNORE NULLS) OVER after AS v1_{c}"
+    for c in _GAP_COLUMNS)
+ENERGY_GAP_FILL = _with_cur(f"""
+SELECT zone_id, t AS interval_start, {", ".join(map(_filled, _GAP_COLUMNS))}, published AS is_published,
+       {" OR ".join(f"({c} IS NULL AND coalesce(v0_{c}, v1_{c}) IS NOT NULL)" for c in _GAP_COLUMNS)} AS is_estimated
+FROM (SELECT *, {_NEAREST} FROM (
+        SELECT s.zone_id, s.t, g.interval_start IS NOT NULL AS published, {", ".join("g." + c for c in _GAP_COLUMNS)}
+        FROM (SELECT zone_id, unnest(generate_series(min(interval_start), max(interval_start), INTERVAL 30 MINUTE)) AS t
+              FROM cur GROUP BY zone_id) s LEFT JOIN cur g ON g.zone_id = s.zone_id AND g.interval_start = s.t)
+      WINDOW before AS (PARTITION BY zone_id ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+             after AS (PARTITION BY zone_id ORDER BY t ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+""")
+
 # Check SQL per report name.
 ENERGY_SQL = {
     "energy_kpis_by_year": ENERGY_KPIS_BY_YEAR,
@@ -268,4 +318,6 @@ ENERGY_SQL = {
     "generation_reconciliation": GENERATION_RECONCILIATION,
     "seasonal_match_profile": SEASONAL_MATCH_PROFILE,
     "energy_model_build": ENERGY_MODEL_BUILD,
+    "energy_restatement_by_month": ENERGY_RESTATEMENT_BY_MONTH,
+    "energy_gap_fill": ENERGY_GAP_FILL,
 }

@@ -246,3 +246,38 @@ def item_revenue_rank_by_month(lines: DataFrame) -> DataFrame:
     agg = lines.groupBy(year_month("order_date").alias("year_month"), "item_name").agg(
         revenue().alias("revenue"), units().alias("units"))
     return competition_rank(agg, ["year_month"], [F.col("revenue").desc()], "revenue_rank")
+
+
+# --- baskets and purchases ----------------------------------------------------------
+
+def item_pairs_in_orders(lines: DataFrame) -> DataFrame:
+    """Pairs of different items that share at least one order, and how much more often than by chance.
+
+    Each order's distinct items are listed once, with NULL standing for "any
+    item", and only pairs within this list are formed.  Counting them gives the
+    orders of each pair, of each item (paired with NULL) and of all (NULL with
+    NULL) in one aggregation.
+    """
+    order = lines.groupBy("order_id").agg(F.sort_array(F.collect_set("item_name")).alias("items"))
+    listed = order.select(F.concat(F.array(F.lit(None).cast("string")), "items").alias("items"))
+    first = listed.select("items", F.posexplode("items").alias("place", "item_a"))
+    # NULL is also paired with itself, an item only with those after it.
+    rest = F.slice("items", F.when(F.col("item_a").isNull(), 1).otherwise(F.col("place") + 2), F.size("items"))
+    counts = first.select("item_a", F.explode(rest).alias("item_b")).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("orders"))
+    single = counts.where("item_a is null and item_b is not null")
+    of = lambda side: single.select(F.col("item_b").alias(f"item_{side}"), F.col("orders").alias(f"orders_{side}"))
+    every = counts.where("item_a is null and item_b is null").select(F.col("orders").alias("all_orders"))
+    pairs = counts.where("item_a is not null").join(of("a"), "item_a").join(of("b"), "item_b").join(F.broadcast(every))
+    lift = F.col("orders").cast("double") * F.col("all_orders") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("item_a", "item_b", F.col("orders").alias("orders_together"), "orders_a", "orders_b", lift.alias("lift"))
+
+
+def ingredient_use_by_week(lines: DataFrame) -> DataFrame:
+    """Units sold and distinct orders per ingredient and week (its Monday); an ingredient counts once a line."""
+    named = F.transform(F.split("ingredients", ","), lambda part: F.lower(trim_spaces(part)))
+    used = lines.select(
+        F.date_sub("order_date", F.weekday("order_date")).alias("week_start"), "order_id", "quantity",
+        F.explode(F.array_distinct(F.filter(named, lambda part: part != ""))).alias("ingredient"))
+    # Per order first, so that counting orders needs no second shuffle of all lines.
+    orders = used.groupBy("week_start", "ingredient", "order_id").agg(F.sum("quantity").alias("units"))
+    return orders.groupBy("week_start", "ingredient").agg(F.sum("units").alias("units"), F.count("order_id").alias("orders"))

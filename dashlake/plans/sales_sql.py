@@ -130,6 +130,26 @@ WHERE quantity IS NULL OR quantity < 1 OR total_price IS NULL
 ITEM_UNITS_BY_HOUR = _with_clean(
     f"SELECT item_name, CAST(hour(order_ts) AS INTEGER) AS order_hour, {_UNITS} AS units FROM clean GROUP BY 1, 2")
 
+ITEM_PAIRS_IN_ORDERS = _with_clean("""
+SELECT a.item_name AS item_a, b.item_name AS item_b, count(*) AS orders_together,
+       any_value(ca.orders) AS orders_a, any_value(cb.orders) AS orders_b,
+       count(*)::DOUBLE * (SELECT count(DISTINCT order_id) FROM clean)
+           / (any_value(ca.orders)::DOUBLE * any_value(cb.orders)) AS lift
+FROM (SELECT DISTINCT order_id, item_name FROM clean) a
+JOIN (SELECT DISTINCT order_id, item_name FROM clean) b ON a.order_id = b.order_id AND a.item_name < b.item_name
+JOIN (SELECT item_name, count(DISTINCT order_id) AS orders FROM clean GROUP BY 1) ca ON ca.item_name = a.item_name
+JOIN (SELECT item_name, count(DISTINCT order_id) AS orders FROM clean GROUP BY 1) cb ON cb.item_name = b.item_name
+GROUP BY 1, 2
+""")
+
+INGREDIENT_USE_BY_WEEK = _with_clean("""
+SELECT CAST(date_trunc('week', order_date) AS DATE) AS week_start, ingredient,
+       CAST(sum(quantity) AS BIGINT) AS units, count(DISTINCT order_id) AS orders
+FROM (SELECT DISTINCT line_id, order_id, order_date, quantity, lower(trim(part)) AS ingredient
+      FROM (SELECT *, unnest(string_split(ingredients, ',')) AS part FROM clean))
+WHERE ingredient <> '' GROUP BY 1, 2
+""")
+
 # Check SQL per report name.
 SALES_SQL = {
     "item_units_by_hour": ITEM_UNITS_BY_HOUR,
@@ -155,4 +175,6 @@ SALES_SQL = {
     "bottom_items_by_units": BOTTOM_ITEMS_BY_UNITS,
     "bottom_items_by_orders": BOTTOM_ITEMS_BY_ORDERS,
     "item_revenue_rank_by_month": ITEM_REVENUE_RANK_BY_MONTH,
+    "item_pairs_in_orders": ITEM_PAIRS_IN_ORDERS,
+    "ingredient_use_by_week": INGREDIENT_USE_BY_WEEK,
 }

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from dashlake.plans import sales
 
@@ -115,3 +116,15 @@ def test_dashboard_refresh_writes_every_table(spark, sf0001):
     lines = spark.read.parquet(manifest["clean_order_lines"].path)
     assert kpis.total_orders == lines.select("order_id").distinct().count()
     assert manifest["clean_order_lines"].row_count == lines.count()
+
+
+def test_pairs_and_ingredients_by_hand(spark):
+    # Made-up lines: order 1 has Ann twice, in two sizes; order 3 has one item only.
+    rows = [(1, "Ann", 2, "2022-01-02", "Oil, Salt,oil,"), (1, "Ann", 1, "2022-01-02", " SALT"), (1, "Bob", 1, "2022-01-02", "Rice"),
+            (2, "Bob", 3, "2022-01-03", "rice ,Salt"), (2, "Ann", 1, "2022-01-03", ",,"), (3, "Cy", 5, "2022-01-09", "Salt")]
+    lines = spark.createDataFrame(rows, "order_id long, item_name string, quantity int, day string, ingredients string").withColumn(
+        "order_date", F.to_date("day"))
+    assert [tuple(r) for r in sales.item_pairs_in_orders(lines).collect()] == [("Ann", "Bob", 2, 2, 2, 1.5)]
+    found = sorted((str(r.week_start), r.ingredient, r.units, r.orders) for r in sales.ingredient_use_by_week(lines).collect())
+    assert found == [("2021-12-27", "oil", 2, 1), ("2021-12-27", "rice", 1, 1), ("2021-12-27", "salt", 3, 1),
+                     ("2022-01-03", "rice", 3, 1), ("2022-01-03", "salt", 8, 2)]
