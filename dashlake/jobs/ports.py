@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,14 @@ from pyspark.sql import functions as F
 from dashlake.operators.quality import orphan_keys
 from dashlake.operators.ranking import number_rows
 from dashlake.operators.time_intelligence import date_bounds
-from dashlake.plans import ports
+from dashlake.plans import port_pages, ports
+from dashlake.sources.published import (
+    fingerprint, lasting_root, open_views, publish_for_lookups, publish_table, published_path, read_published,
+)
 from dashlake.sources.sinks import (
-    append_table, merge_latest_into, new_run_folder, overwrite_partitions, publish_view, rebuild_table,
-    shared_root, table_exists,
+    append_table, merge_latest_into, new_run_folder, overwrite_partitions, rebuild_table, shared_root, table_exists,
 )
-from dashlake.sources.tables import read_flat_file, read_table
+from dashlake.sources.tables import read_flat_file, read_table, table_path
 
 
 def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,29 +107,30 @@ def port_days_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current_table(spark, table)
 
 
-def build_port_warehouse(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, str]:
-    """Build the star schema and publish the reporting and reconciliation views.
+def build_port_warehouse(spark: SparkSession, raw: DataFrame, out_dir: str, root: str) -> dict[str, str]:
+    """Build the star schema in `out_dir` and publish the tables that reports read in `root`.
 
     Writes the clean staging table and quarantine, the date, port and
-    vessel-type dimensions, the fact with surrogate keys laid out by year, the
-    reporting rows and the totals reconciliation.  Fails when a fact key has
-    no dimension row.
+    vessel-type dimensions, and the fact with surrogate keys laid out by year.
+    Publishes the reporting rows, laid out for lookups by date, vessel type and
+    port, the totals reconciliation, the ports and the calendar.  Fails when a
+    fact key has no dimension row.
     """
     paths = load_port_rows(raw, out_dir)
     clean_rows = spark.read.parquet(paths["clean"])
     cur = ports.current_port_days(clean_rows).checkpoint()
-    more = {n: os.path.join(out_dir, n) for n in (
-        "dim_date", "dim_port", "dim_vessel_type", "fact", "reporting", "reconcile_totals")}
+    more = {n: os.path.join(out_dir, n) for n in ("dim_date", "dim_port", "dim_vessel_type", "fact")}
     paths.update(more)
     dim_date = rebuild_table(ports.port_date_dimension(clean_rows), paths["dim_date"])
     dim_port = rebuild_table(ports.port_dimension_members(cur), paths["dim_port"])
     dim_types = rebuild_table(ports.vessel_type_dimension(spark), paths["dim_vessel_type"])
     write_port_fact(cur, dim_port, dim_date, dim_types, paths["fact"])
-    reporting = rebuild_table(ports.reporting_rows(cur), paths["reporting"], ["year"],
-                              ["port_id", "activity_date"])
-    publish_view(reporting, "port_reporting")
-    publish_view(rebuild_table(ports.port_reconcile_totals(cur), paths["reconcile_totals"]),
-                 "port_reconcile_totals")
+    publish_table(ports.port_reconcile_totals(cur), root, "port_reconcile_totals")
+    publish_table(dim_port, root, "port_members")
+    publish_table(dim_date, root, "port_calendar")
+    # Last, since a warehouse counts as built once it has reporting rows.
+    publish_for_lookups(ports.reporting_rows(cur), root, "port_reporting", ["year", "vessel_type"], ["port_id", "activity_date"])
+    open_views(spark, root)
     return paths
 
 
@@ -136,10 +140,50 @@ REPORTING_COLUMNS = [
 ]
 
 
+def warehouse_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the warehouse of a folder's present deliveries lies; other deliveries get another place."""
+    return lasting_root(spark, "port_warehouse", fingerprint(spark, table_path(data_dir, "port_days_raw")))
+
+
 def port_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the port warehouse from raw deliveries and return the reporting rows."""
-    paths = build_port_warehouse(spark, raw_rows(spark, data_dir), new_run_folder(spark, "port_warehouse_build"))
-    return spark.read.parquet(paths["reporting"]).select(*REPORTING_COLUMNS)
+    root = warehouse_root(spark, data_dir)
+    build_port_warehouse(spark, raw_rows(spark, data_dir), new_run_folder(spark, "port_warehouse_build"), root)
+    return read_published(spark, root, "port_reporting").select(*REPORTING_COLUMNS)
+
+
+def built_warehouse(spark: SparkSession, data_dir: str) -> str:
+    """The place of the warehouse of these deliveries, which is built first only if it is missing."""
+    root = warehouse_root(spark, data_dir)
+    if published_path(spark, root, "port_reporting") is None:
+        port_warehouse_build(spark, data_dir)
+    return root
+
+
+def refresh_port_pages(spark: SparkSession, warehouse: str, root: str) -> DataFrame:
+    """Write the table of each visual to `root` from a built warehouse, and return all their rows."""
+    lo, hi = date_bounds(read_published(spark, warehouse, "port_calendar"), "date")
+    if lo is None:
+        return spark.createDataFrame([], "year string, quarter string, port_id string, visual string, item string, measure string, value double")
+    tables = port_pages.page_tables(read_published(spark, warehouse, "port_reporting"), lo, hi)
+    written = [publish_table(table, root, visual).withColumn("visual", F.lit(visual)) for visual, table in tables.items()]
+    return reduce(DataFrame.unionByName, written).select("year", "quarter", "port_id", "visual", "item", "measure", "value")
+
+
+def port_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table behind the port report pages, for each year and quarter choice, from the built warehouse."""
+    return refresh_port_pages(spark, built_warehouse(spark, data_dir), lasting_root(spark, "port_dashboard", data_dir))
+
+
+def port_history_lookup(spark: SparkSession, data_dir: str, port_id: str | None = None, vessel_type: str | None = None) -> DataFrame:
+    """All reporting rows of one port, one vessel type or both; without either, of the first port."""
+    root = built_warehouse(spark, data_dir)
+    if port_id is None and vessel_type is None:
+        port_id = read_published(spark, root, "port_members").agg(F.min("port_id")).first()[0]
+    rows = read_published(spark, root, "port_reporting").select(*REPORTING_COLUMNS)
+    if vessel_type is not None:
+        rows = rows.where(F.col("vessel_type") == vessel_type)
+    return rows if port_id is None and vessel_type is not None else rows.where(F.col("port_id") == F.lit(port_id))
 
 
 def write_port_fact(current_days: DataFrame, dim_port: DataFrame, dim_date: DataFrame, dim_types: DataFrame,

@@ -65,8 +65,8 @@ CLEAN_COLUMNS = [
 ]
 
 CURRENT_COLUMNS = [
-    "port_id", "activity_date", "port_name", "country", "iso3", *MEASURE_COLUMNS,
-    "object_id", "source_file",
+    "port_id", "activity_date", "year_num", "month_num", "day_num", "port_name", "country", "iso3",
+    *MEASURE_COLUMNS, "object_id", "source_file",
 ]
 
 DAY_KEYS = ["port_id", "activity_date"]

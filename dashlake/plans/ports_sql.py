@@ -54,7 +54,7 @@ _TYPED_SELECT = ", ".join([
     '"t_ObjectId" AS object_id', "t_source_file AS source_file",
 ])
 
-_CURRENT_COLS = ", ".join(["port_id", "activity_date", "port_name", "country", "iso3",
+_CURRENT_COLS = ", ".join(["port_id", "activity_date", "year_num", "month_num", "day_num", "port_name", "country", "iso3",
                            *[_q(c) for c in _MEASURES], "object_id", "source_file"])
 
 BASE = f"""

@@ -99,12 +99,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Drop and recreate a named query over the written tables."""
-    df.createOrReplaceTempView(name)
-    return df
-
-
 def merge_latest_into(
     incoming: DataFrame,
     path: str,

@@ -9,9 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Unknown columns a CSV file may hold beside the named ones.
-SPARE_COLUMNS = 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a data folder."""
@@ -32,21 +29,26 @@ def read_flat_file(spark: SparkSession, path: str, columns: Sequence[str], file_
     """CSV files with a header, every column read as text and found by its name in the file's own header.
 
     Files may order their columns differently, lack some (read as NULL) or hold
-    others (left out).  `file_name_col` falls back to the name of the row's file.
+    any number of others (left out); a file without a header row fails the read
+    with its name.  `file_name_col` falls back to the name of the row's file.
     Typing happens afterwards with the strict converters, so a malformed value
     becomes NULL and is counted by the quality checks rather than failing the
     read or being coerced.
     """
-    places = [f"_c{i}" for i in range(len(columns) + SPARE_COLUMNS)]
+    names = F.array(*[F.lit(c) for c in columns])
+    is_header = lambda row: F.size(F.array_intersect(row, names)) > len(columns) // 2
+    cells = F.split(F.translate("value", '"', ""), ",")
+    width = spark.read.text(path).where(is_header(cells)).agg(F.max(F.size(cells))).first()[0] or len(columns)
+    places = [f"_c{i}" for i in range(width)]
     rows = (
         spark.read.schema(all_text_schema(places)).option("header", False).option("mode", "PERMISSIVE").csv(path)
         .select(F.array(*places).alias("row"), F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file"))
     )
-    names = F.array(*[F.lit(c) for c in columns])
-    is_header = F.size(F.array_intersect("row", names)) > len(columns) // 2
-    headers = rows.filter(is_header).groupBy("path").agg(F.first("row").alias("header"))
+    headers = rows.filter(is_header("row")).groupBy("path").agg(F.first("row").alias("header"))
+    named = F.coalesce("header", F.raise_error(F.concat(F.lit("no header row in "), "path")).cast("array<string>"))
     value = lambda c: F.get("row", (F.array_position("header", F.lit(c)) - 1).cast("int"))
-    found = rows.filter(~is_header).join(headers, "path", "left").select(*[value(c).alias(c) for c in columns], "file")
+    found = rows.filter(~is_header("row")).join(headers, "path", "left").withColumn("header", named).select(
+        *[value(c).alias(c) for c in columns], "file")
     return found.withColumn(file_name_col, F.coalesce(file_name_col, "file")).drop("file")
 
 

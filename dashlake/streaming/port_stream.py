@@ -22,7 +22,7 @@ from dashlake.streaming.runner import file_stream, read_batches, run_until_caugh
 
 INGEST_COLUMNS = ["port_id", "activity_date", "port_name", "iso3", "portcalls", "import", "export",
                   "object_id", "source_file"]
-_TYPES = {"activity_date": "date", **dict.fromkeys(ports.CALL_COLUMNS, "int"),
+_TYPES = {"activity_date": "date", **dict.fromkeys(["year_num", "month_num", "day_num", *ports.CALL_COLUMNS], "int"),
           **dict.fromkeys(ports.IMPORT_COLUMNS + ports.EXPORT_COLUMNS, "double")}
 PORT_DAY_SCHEMA = ", ".join(f"`{c}` {_TYPES.get(c, 'string')}" for c in ports.CURRENT_COLUMNS)
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from dashlake.jobs import ports as port_jobs
 from dashlake.plans import ports
+from dashlake.sources.tables import read_flat_file
 
 
 def test_csv_deliveries_are_typed_and_quarantined(spark):
@@ -49,3 +52,20 @@ def test_columns_are_found_by_name_and_file_names_kept_per_row(spark):
     clean = spark.read.parquet(paths["clean"]).collect()
     assert {r.source_file for r in clean} == {"plain.csv", "reversed.csv", "own.csv"}
     assert {(r.port_id, r.port_name, r.country) for r in clean} == {("p1", "Alpha", "Atlantis")}
+
+
+def test_wide_files_keep_their_last_column_and_headless_ones_fail(spark):
+    """A made-up file with a wanted column at place 90, and one that starts with data."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    header = [c for c in ports.RAW_COLUMNS if c not in ("source_file", "portname")]
+    columns = [*header, *(f"extra{i}" for i in range(89 - len(header))), "portname"]
+    row = dict.fromkeys(columns, "1") | {"date": "2020-01-31", "portid": "p1", "portname": '"Alpha, inner"'}
+    line = ",".join(row[c] for c in columns) + "\n"
+    with open(os.path.join(folder, "wide.csv"), "w") as f:
+        f.write(",".join(f'"{c}"' for c in columns) + "\n" + line)
+    read = lambda: read_flat_file(spark, folder, ports.RAW_COLUMNS, "source_file").collect()
+    assert [(r.portname, r.source_file) for r in read()] == [("Alpha, inner", "wide.csv")]
+    with open(os.path.join(folder, "headless.csv"), "w") as f:
+        f.write(line)
+    with pytest.raises(Exception, match="no header row in .*headless.csv"):
+        read()
