@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dashlake.plans import energy, energy_pages, energy_series
+from dashlake.sources.current_table import CurrentTable
 from dashlake.sources.published import lasting_root, publish_table
-from dashlake.sources.sinks import merge_latest_into, new_run_folder, rebuild_table
+from dashlake.sources.sinks import new_run_folder, rebuild_table
 from dashlake.sources.tables import read_table
 
 MATCH_COLUMNS = ["net_demand", "renewable"]
@@ -32,22 +33,22 @@ def current(spark: SparkSession, data_dir: str, columns: Sequence[str] | None =
     return energy.current_intervals(raw_readings(spark, data_dir), columns)
 
 
-CURRENT_TABLE_COLUMNS = energy.READING_COLUMNS
+READING_SCHEMA = ("zone_id bigint, interval_start timestamp_ntz, published_at timestamp, "
+                  + ", ".join(f"{c} double" for c in energy.READING_COLUMNS[3:]))
 
 
-def upsert_readings(incoming: DataFrame, table_path: str) -> DataFrame:
-    """Merge readings into the current interval table (latest publication wins).
+def current_table(path: str) -> CurrentTable:
+    """The current interval table at `path`: of each zone and half hour the latest publication."""
+    return CurrentTable(path, READING_SCHEMA, energy.KEYS, ["published_at"], "interval_start")
 
-    The table is partitioned by interval month, and only months that receive
-    readings are rewritten.
-    """
-    return merge_latest_into(
-        incoming.select(*CURRENT_TABLE_COLUMNS), table_path, energy.KEYS, ["published_at"],
-        "interval_month", F.date_format("interval_start", "yyyy-MM"))
+
+def upsert_readings(incoming: DataFrame, table_path: str) -> None:
+    """Merge readings into the current interval table (latest publication wins)."""
+    current_table(table_path).upsert(incoming.select(*energy.READING_COLUMNS))
 
 
 def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*CURRENT_TABLE_COLUMNS)
+    return current_table(table_path).read(spark)
 
 
 def energy_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

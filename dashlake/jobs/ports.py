@@ -19,11 +19,12 @@ from dashlake.operators.quality import orphan_keys
 from dashlake.operators.ranking import number_rows
 from dashlake.operators.time_intelligence import date_bounds
 from dashlake.plans import port_pages, ports
+from dashlake.sources.current_table import CurrentTable
 from dashlake.sources.published import (
     fingerprint, lasting_root, open_views, publish_for_lookups, publish_table, published_path, read_published,
 )
 from dashlake.sources.sinks import (
-    append_table, merge_latest_into, new_run_folder, overwrite_partitions, rebuild_table, shared_root, table_exists,
+    append_table, new_run_folder, overwrite_partitions, rebuild_table, shared_root, table_exists,
 )
 from dashlake.sources.tables import read_flat_file, read_table, table_path
 
@@ -85,19 +86,23 @@ def port_raw_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["clean"]).select(*ports.CLEAN_COLUMNS)
 
 
-def upsert_port_days(clean_rows: DataFrame, table_path: str) -> DataFrame:
-    """Merge clean rows into the current port-day table (later files win).
+_TYPES = {"activity_date": "date", **dict.fromkeys(["year_num", "month_num", "day_num", *ports.CALL_COLUMNS], "int"),
+          **dict.fromkeys(ports.IMPORT_COLUMNS + ports.EXPORT_COLUMNS, "double")}
+PORT_DAY_SCHEMA = ", ".join(f"`{c}` {_TYPES.get(c, 'string')}" for c in ports.CURRENT_COLUMNS)
 
-    The table is partitioned by activity month; only months receiving rows
-    are rewritten, and merging a file again changes nothing.
-    """
-    return merge_latest_into(
-        clean_rows.select(*ports.CURRENT_COLUMNS), table_path, ports.DAY_KEYS,
-        ports.delivery_order(), "activity_month", F.date_format("activity_date", "yyyy-MM"))
+
+def current_table(path: str) -> CurrentTable:
+    """The current port-day table at `path`: of each port and day the latest delivery."""
+    return CurrentTable(path, PORT_DAY_SCHEMA, ports.DAY_KEYS, ports.delivery_order(), "activity_date")
+
+
+def upsert_port_days(clean_rows: DataFrame, table_path: str) -> None:
+    """Merge clean rows into the current port-day table (later files win); merging a file again changes nothing."""
+    current_table(table_path).upsert(clean_rows.select(*ports.CURRENT_COLUMNS))
 
 
 def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*ports.CURRENT_COLUMNS)
+    return current_table(table_path).read(spark)
 
 
 def port_days_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

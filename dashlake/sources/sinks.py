@@ -13,8 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from dashlake.operators.dedup import latest_per_key
-
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder (`spark.checkpoint.dir`).
@@ -99,38 +97,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
 
 
-def merge_latest_into(
-    incoming: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    order_by: Sequence[Column | str],
-    partition_col: str,
-    partition_expr: Column,
-) -> DataFrame:
-    """Upsert: keep the latest row per key across the table and `incoming`.
-
-    The table is partitioned by `partition_col` (derived from the key by
-    `partition_expr`).  Only partitions that receive rows are read, merged and
-    rewritten; the merged rows are checkpointed first so the rewrite never
-    reads the files it replaces.  Merging the same rows again changes nothing.
-    Returns the merged rows of the touched partitions.
-    """
-    spark = incoming.sparkSession
-    staged = incoming.withColumn(partition_col, partition_expr)
-    payload = [c for c in staged.columns if c not in keys]
-    if table_exists(spark, path):
-        existing = spark.read.parquet(path)
-        # Partition values come back from folder names; restore the written type.
-        existing = existing.withColumn(
-            partition_col, existing[partition_col].cast(staged.schema[partition_col].dataType))
-        touched = staged.select(partition_col).distinct()
-        existing = existing.join(touched, partition_col, "left_semi").select(*staged.columns)
-        staged = existing.unionByName(staged)
-    merged = latest_per_key(staged, keys, order_by, payload).checkpoint()
-    overwrite_partitions(merged, path, [partition_col])
-    return merged.select(*[c for c in merged.columns if c != partition_col])
-
-
 def append_new_keys(
     incoming: DataFrame,
     path: str,

@@ -1,11 +1,11 @@
-"""Grid reading feed as a stream: current intervals and daily 24/7 match.
+"""Grid reading feed as a stream: the current interval table and the daily 24/7 match.
 
 Readings arrive in publication order, some days late and some corrected
-later.  Nothing is dropped for lateness: each micro-batch keeps its readings
-under its own number, and whoever reads the feed gets the latest publication
-per zone and half hour, or the daily match computed from it.  A few late rows
-thus cost a small file, not a rewritten month, and the result depends neither
-on how the feed was cut into batches nor on restarts.
+later.  Nothing is dropped for lateness: each micro-batch adds its readings to
+the current table as a small change, and changes are merged into their months
+now and then.  Then the days that the batch touched are computed anew and
+replace the values they had.  A batch replayed after a stop repeats only its own
+work, so the result depends neither on batches nor on restarts.
 """
 
 from __future__ import annotations
@@ -14,43 +14,58 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dashlake.jobs.energy import current_table
 from dashlake.plans import energy
+from dashlake.sources.current_table import CurrentTable, write_batch
 from dashlake.sources.sinks import new_run_folder
 from dashlake.sources.tables import stream_glob, table_path
-from dashlake.streaming.runner import file_stream, read_batches, run_until_caught_up, start_stream, write_batch
+from dashlake.streaming.runner import file_stream, run_until_caught_up, start_stream
 
 INGEST_COLUMNS = ["zone_id", "interval_start", "published_at", "net_demand", "renewable", "generation",
                   "carbon_intensity"]
-READING_SCHEMA = ("zone_id bigint, interval_start timestamp_ntz, published_at timestamp, "
-                  + ", ".join(f"{c} double" for c in energy.READING_COLUMNS[3:]))
 DAILY_COLUMNS = ["zone_id", "date", "load_mwh", "matched_mwh", "residual_mwh", "match_ratio"]
+DAILY_SCHEMA = "zone_id bigint, date date, " + ", ".join(f"{c} double" for c in DAILY_COLUMNS[2:]) + ", revision bigint"
 
 
 def reading_paths(warehouse: str) -> dict[str, str]:
-    return {
-        "readings": os.path.join(warehouse, "readings"),
-        "progress": os.path.join(warehouse, "_progress"),
-    }
+    return {name: os.path.join(warehouse, folder) for name, folder in
+            (("readings", "readings"), ("daily", "daily_match"), ("progress", "_progress"))}
+
+
+def daily_table(path: str) -> CurrentTable:
+    """The daily match table at `path`: of each zone and day the latest revision, numbered by batch."""
+    return CurrentTable(path, DAILY_SCHEMA, ["zone_id", "date"], ["revision"], "date")
 
 
 def _reading_batches(paths: dict[str, str]):
+    readings, daily = current_table(paths["readings"]), daily_table(paths["daily"])
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*energy.READING_COLUMNS), paths["readings"], batch_id)
+        spark = batch.sparkSession
+        write_batch(batch.select(*energy.READING_COLUMNS), readings.changes, batch_id)
+        arrived = spark.read.parquet(f"{readings.changes}/batch={batch_id}")
+        days = arrived.select(F.col("zone_id").alias("_zone"), F.to_date("interval_start").alias("_day")).distinct()
+        touched = readings.read(spark, near=arrived).join(
+            days, F.col("zone_id").eqNullSafe(F.col("_zone")) & (F.to_date("interval_start") == F.col("_day")), "left_semi")
+        revised = energy.match_residual_by_day(touched).select(*DAILY_COLUMNS, F.lit(batch_id).cast("long").alias("revision"))
+        write_batch(revised, daily.changes, batch_id)
+        readings.merge_now_and_then(spark)
+        daily.merge_now_and_then(spark)
     return on_batch
 
 
 def read_current_readings(spark: SparkSession, warehouse: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The latest publication of each zone and half hour received so far."""
-    kept = read_batches(spark, reading_paths(warehouse)["readings"], READING_SCHEMA)
-    return energy.current_intervals(kept, columns)
+    rows = current_table(reading_paths(warehouse)["readings"]).read(spark)
+    return rows if columns is None else rows.select(*energy.KEYS, "published_at", *columns)
 
 
 def read_daily_match(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Daily 24/7 match per zone from the readings received so far."""
-    current = read_current_readings(spark, warehouse, ["net_demand", "renewable"])
-    return energy.match_residual_by_day(current).select(*DAILY_COLUMNS)
+    """Daily 24/7 match per zone, as revised by the readings received so far."""
+    return daily_table(reading_paths(warehouse)["daily"]).read(spark).select(*DAILY_COLUMNS)
 
 
 def ingest_readings(spark: SparkSession, source: str, warehouse: str,

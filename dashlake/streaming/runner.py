@@ -2,7 +2,7 @@
 
 Every stream here reads files with Structured Streaming and handles each
 micro-batch with `foreachBatch`.  A batch handler either keeps the batch's rows
-under the batch's number (`write_batch`) or appends rows by their id, so a
+under the batch's number or appends rows by their id, so a
 batch replayed after a failure replaces or repeats only its own work and never
 touches rows of other batches.  Progress lives in the stream's checkpoint
 folder: a restarted run skips files it has already committed.
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from dashlake.sources.sinks import overwrite_partitions, table_exists
+from dashlake.sources.sinks import overwrite_partitions
 from dashlake.sources.tables import read_table_stream
 
 
@@ -56,18 +56,6 @@ def _writer(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], progr
     return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", progress_dir)
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Keep a batch's rows under its number; a replay of the batch replaces just these."""
-    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows of all batches kept so far; none before the first."""
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).drop("batch")
-
-
 def refresh_derived(merged: DataFrame, build: Callable[[DataFrame], DataFrame], path: str,
                     partition_col: str) -> None:
     """Recompute a derived table for the partitions a merge touched.

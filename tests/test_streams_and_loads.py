@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dashlake.jobs import ports as port_jobs
 from dashlake.plans import energy, ports, sales
+from dashlake.sources import current_table
 from dashlake.streaming import energy_stream, port_stream, sales_stream
 
 
@@ -231,3 +232,63 @@ def test_running_feed_then_catch_up(spark, odd_dir):
     expected = energy.current_intervals(spark.read.parquet(os.path.join(odd_dir, "grid_intervals.parquet")))
     cols = energy_stream.INGEST_COLUMNS
     assert _rows(energy_stream.read_current_readings(spark, warehouse), cols) == _rows(expected, cols)
+
+
+@pytest.mark.parametrize("stream, key, table, ingest, stops", [
+    (energy_stream, "published_at", "grid_intervals", energy_stream.ingest_readings, range(1, 11)),
+    (port_stream, "source_file", "port_days_raw", port_stream.ingest_port_files, range(1, 13, 3))])
+def test_streams_stopped_after_writes_and_merges(spark, odd_dir, monkeypatch, stream, key, table, ingest, stops):
+    """Every write and merge is followed by a stop in turn; the next run must still end with the batch result."""
+    src = os.path.join(odd_dir, f"{table}.parquet")
+    feed = _feed_dir(_split_feed(src, key, 3))
+    monkeypatch.setattr(current_table.CurrentTable.merge_now_and_then, "__defaults__", (2,))
+    write, rebuild = stream.write_batch, current_table.rebuild_table
+    if stream is energy_stream:
+        current = energy.current_intervals(spark.read.parquet(src))
+        expected = [_rows(current, energy.READING_COLUMNS), _rows(energy.match_residual_by_day(current), energy_stream.DAILY_COLUMNS)]
+        found = lambda w: [_rows(energy_stream.read_current_readings(spark, w), energy.READING_COLUMNS),
+                           _rows(energy_stream.read_daily_match(spark, w), energy_stream.DAILY_COLUMNS)]
+    else:
+        current = ports.current_port_days(ports.clean_port_rows(ports.typed_port_rows(spark.read.parquet(src))))
+        expected = [_rows(current, ports.CURRENT_COLUMNS), _rows(port_stream.daily_calls(current), port_stream.DAILY_COLUMNS)]
+        found = lambda w: [_rows(port_stream.read_port_days(spark, w), ports.CURRENT_COLUMNS),
+                           _rows(port_stream.read_daily_calls(spark, w), port_stream.DAILY_COLUMNS)]
+    for stop in stops:
+        warehouse, done = tempfile.mkdtemp(prefix="run-", dir="/tmp"), []
+
+        def then_stop(action):
+            def run(*args):
+                out = action(*args)
+                done.append(args[1])
+                if len(done) == stop:
+                    raise RuntimeError("stopped by the test")
+                return out
+            return run
+
+        monkeypatch.setattr(stream, "write_batch", then_stop(write))
+        monkeypatch.setattr(current_table, "rebuild_table", then_stop(rebuild))
+        try:
+            ingest(spark, feed, warehouse, files_per_batch=1)
+        except Exception as error:
+            assert "stopped by the test" in str(error)
+        ingest(spark, feed, warehouse, files_per_batch=1)
+        assert any("merged" in path for path in done)
+        assert found(warehouse) == expected, stop
+
+
+def test_a_cut_merge_is_not_read_and_untouched_months_stay(spark):
+    """Made-up deliveries: the second touches one of two months, and a third merge breaks off."""
+    table = current_table.CurrentTable(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "id string, day date, v int", ["id", "day"], ["v"], "day")
+    rows = lambda *found: spark.createDataFrame(found, "id string, d string, v int").select("id", F.to_date("d").alias("day"), "v")
+    values = lambda: sorted((r.id or "", str(r.day), r.v) for r in table.read(spark).collect())
+    table.upsert(rows((None, "2020-01-01", 1), ("a", "2020-02-01", 5)))
+    january = table._months(spark)["month=2020-01"]
+    table.upsert(rows(("a", "2020-02-01", 3), ("a", "2020-02-02", 1), ("a", "2020-02-02", 2)))
+    state = [("", "2020-01-01", 1), ("a", "2020-02-01", 5), ("a", "2020-02-02", 2)]
+    assert values() == state and table._months(spark)["month=2020-01"] == january
+    cut = os.path.join(table.path, "merged", "0000000009-cut")
+    rows(("a", "2020-02-01", 99)).write.parquet(os.path.join(cut, "month=2020-02"))
+    assert values() == state
+    current_table.write_batch(rows((None, "2020-01-01", 7)), table.changes, 3)
+    assert table.waiting(spark) == [3] and values() == [("", "2020-01-01", 7), *state[1:]]
+    assert len(table.outdated(spark)) == 3
