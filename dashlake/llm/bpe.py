@@ -29,7 +29,7 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 WORD = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 LONG_TEXT = 1 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS, CACHED_PAIRS = 200_000, 400_000
 ROWS_AT_ONCE = 500
 
 
@@ -96,7 +96,7 @@ class BytePairCodec(dict):
                     if pair[0] is None:
                         continue
                     if (fit := self.fits.get(pair)) is None:
-                        if len(self.fits) > 4 * CACHED_WORDS:
+                        if len(self.fits) > CACHED_PAIRS:
                             self.fits.clear()
                         fit = self.fits[pair] = self.compatible(*pair)
                     if not fit:
@@ -117,6 +117,11 @@ class BytePairCodec(dict):
             self[word] = ids
         return ids
 
+    def forget(self) -> None:
+        """Drop what was remembered of words and pairs, since the worker lives on for other work."""
+        self.clear()
+        self.fits.clear()
+
     def encode(self, text: str) -> bytes:
         """The ids of a whole text as packed 32-bit integers."""
         if self.split and any(t in text for t in self.added):
@@ -162,6 +167,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", id_col:
                 offsets = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
                 yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
+        codec.forget()
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text")).mapInArrow(run, f"doc_id {kind}, ids array<int>")

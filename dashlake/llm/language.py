@@ -8,12 +8,12 @@ all its windows.  Training is plain numpy on a bounded sample of labelled texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ FILTERS, DEPTH = 16, 8
 TRAINING_TEXTS = 4_000
 EPOCHS, BATCH, RATE = 6, 64, 0.004
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def windows(data: bytes) -> np.ndarray:

@@ -225,7 +225,9 @@ def test_models_on_held_out_rows(spark, sf001, docs, empty):
     assert np.mean([r.lang_pred == r.lang for r in found]) > 0.9
     odd = {r.doc_id: r for r in language.identify(docs.where("doc_id in (9, 10, 11)"), net).collect()}
     assert {r.lang_pred for r in odd.values()} == {"und"} and {r.score for r in odd.values()} == {0.0}
-    assert language.train(empty) is None
+    assert language.train(empty) is None and language.identify(empty, net).count() == 0
+    signs = docs.sparkSession.createDataFrame([(1, "² ½ Ⅷ ٣ 5 _"), (2, "² ª")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred == "und" for r in language.identify(signs, net).collect()} == {1: True, 2: False}
 
 
 def test_likelihood_prefers_known_word_order(spark, empty):
