@@ -29,7 +29,7 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 WORD = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 LONG_TEXT = 1 << 20
-CACHED_WORDS, CACHED_PAIRS = 200_000, 400_000
+CACHED_WORDS, CACHED_PAIRS = 400_000, 800_000
 ROWS_AT_ONCE = 500
 
 
