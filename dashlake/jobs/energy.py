@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dashlake.plans import energy, energy_pages, energy_series
+from dashlake.plans import energy, energy_carbon, energy_pages, energy_series
 from dashlake.sources.current_table import CurrentTable
 from dashlake.sources.published import lasting_root, publish_table
 from dashlake.sources.sinks import new_run_folder, rebuild_table
@@ -219,3 +219,19 @@ def storage_scenarios(spark: SparkSession, data_dir: str, capacities_mwh: Sequen
 def energy_restatement_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How later corrections changed each month's reported match and market-based emissions."""
     return energy_series.restatement_by_month(raw_readings(spark, data_dir))
+
+
+def shortfall_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken period in which renewables didn't cover the load, per zone."""
+    columns = [*energy_series.FILLED_COLUMNS, *energy_series.GAP_FILLERS]
+    return energy_series.shortfall_periods(current(spark, data_dir, columns))
+
+
+def match_by_claim_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far hourly, daily, monthly and yearly claims overstate the half-hourly match."""
+    return energy_carbon.match_by_claim_period(current(spark, data_dir, MATCH_COLUMNS))
+
+
+def fuel_carbon_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carbon each fuel adds per kWh in every zone, fitted to the published intensities."""
+    return energy_carbon.fuel_carbon_factors(current(spark, data_dir, ["carbon_intensity", *energy.FUEL_NAMES]))

@@ -269,6 +269,11 @@ def port_reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ports.port_reconcile_totals(current(spark, data_dir, ports.MEASURE_COLUMNS))
 
 
+def trade_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = [f"{m}{s}" for m in ("portcalls", "import", "export") for _, s, _ in ports.REAL_TYPES]
+    return ports.trade_change_drivers(current(spark, data_dir, columns))
+
+
 def top_ports_by_trade(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return ports.top_ports_by_trade(current(spark, data_dir, ["port_name", "iso3", *ALL_TRADE]), n)
 

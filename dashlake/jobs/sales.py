@@ -8,6 +8,7 @@ under the session's shared folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -211,3 +212,15 @@ def item_pairs_in_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingredient_use_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and orders per ingredient and week, to plan purchases."""
     return sales.ingredient_use_by_week(clean_lines(spark, data_dir))
+
+
+def menu_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each menu item contributes, and the orders and revenue that depend on it alone."""
+    return sales.menu_review(clean_lines(spark, data_dir))
+
+
+def item_demand_forecast(spark: SparkSession, data_dir: str, from_date: dt.date | None = None) -> DataFrame:
+    """Expected units of each item for 28 days from `from_date`; by default the last 28 days sold, to compare."""
+    lines = clean_lines(spark, data_dir)
+    last = lines_for_order_counts(spark, data_dir).agg(F.max("order_date")).first()[0] or dt.date(1970, 1, 1)
+    return sales.item_demand_forecast(lines, from_date or last - dt.timedelta(days=sales.FORECAST_DAYS - 1), last)

@@ -157,3 +157,37 @@ def restatement_by_month(readings: DataFrame) -> DataFrame:
         "zone_id", "year_month", "intervals", "restated_intervals", ratio("first_matched", "first_load").alias("first_match_ratio"),
         ratio("current_matched", "current_load").alias("current_match_ratio"), F.col("first_market").alias("first_market_t"),
         F.col("current_market").alias("current_market_t"))
+
+
+# --- shortfall periods ------------------------------------------------------------
+
+GAP_FILLERS = ["biomass", "coal", "gas", "imports", "nuclear", "other", "storage"]
+
+
+def shortfall_periods(current: DataFrame) -> DataFrame:
+    """Every unbroken period in which renewables didn't cover the load, with its depth and the main source in the gap.
+
+    Runs of half hours are found month by month first; then runs that touch
+    across a month's end are joined, which takes one row per run.
+    """
+    at = half_hour_number("interval_start")
+    short = fill_gaps(current).select("zone_id", "interval_start", (energy.load_mw() - energy.renewable_mw()).alias("short")).where("short > 0")
+    fuels = current.select(F.col("zone_id").alias("_zone"), F.col("interval_start").alias("_start"), *GAP_FILLERS)
+    rows = short.join(fuels, short["zone_id"].eqNullSafe(fuels["_zone"]) & (short["interval_start"] == fuels["_start"]), "left").select(
+        "zone_id", F.trunc(F.to_date("interval_start"), "month").alias("month"), at.alias("at"), "interval_start", "short", *GAP_FILLERS)
+    # Successive half hours keep the same distance from their place among the month's rows.
+    run = F.col("at") - F.row_number().over(Window.partitionBy("zone_id", "month").orderBy("at"))
+    sums = [F.sum(c).alias(c) for c in ("short", *GAP_FILLERS)]
+    runs = rows.withColumn("run", run).groupBy("zone_id", "month", "run").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.min("interval_start").alias("period_start"), F.max("interval_start").alias("last_start"),
+        F.count(F.lit(1)).alias("intervals"), F.max("short").alias("peak_mw"), *sums)
+    in_order = Window.partitionBy("zone_id").orderBy("first")
+    begins = F.coalesce((F.col("first") != F.lag("last").over(in_order) + 1).cast("int"), F.lit(1))
+    periods = runs.withColumn("begins", begins).withColumn("period", F.sum("begins").over(in_order)).groupBy("zone_id", "period").agg(
+        F.min("period_start").alias("period_start"), F.max("last_start").alias("last_start"), F.sum("intervals").alias("intervals"),
+        F.max("peak_mw").alias("peak_mw"), *sums)
+    source = F.array_max(F.array(*[F.when(F.col(f).isNotNull(), F.struct(F.col(f).alias("mw"), F.lit(-i).alias("place"), F.lit(f).alias("fuel")))
+                                   for i, f in enumerate(GAP_FILLERS)]))
+    return periods.select(
+        "zone_id", "period_start", (F.col("last_start") + F.make_dt_interval(mins=F.lit(30))).alias("period_end"), "intervals",
+        (F.col("short") * energy.HALF_HOUR_H).alias("residual_mwh"), "peak_mw", source["fuel"].alias("main_source"))

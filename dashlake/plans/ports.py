@@ -657,3 +657,28 @@ def port_data_through(current: DataFrame, lo: dt.date, hi: dt.date, year: int |
     sel = current.filter(F.col("activity_date").between(F.lit(first), F.lit(last)))
     return sel.groupBy("port_id").agg(F.max("activity_date").alias("data_through")).withColumn(
         "period_label", label)
+
+
+# --- drivers of change -------------------------------------------------------------------------------------
+
+def trade_change_drivers(current: DataFrame) -> DataFrame:
+    """Each port's yearly change in trade, split into the effects of calls, vessel mix and tons per call.
+
+    One row per port and year holds the sums of the five vessel types, so the
+    year before is the row before and no type is joined with itself.
+    """
+    sums = type_sums(current, ["port_id", F.year("activity_date").alias("year")], REAL_TYPES)
+    zero = lambda c: F.coalesce(c, F.lit(0))
+    years = sums.select("port_id", "year", F.array(*[F.struct(
+        zero(f"portcalls{s}").cast("double").alias("calls"), (zero(f"import{s}") + zero(f"export{s}")).cast("double").alias("tons")) for _, s, _ in REAL_TYPES]).alias("types"))
+    whole = lambda types, field: F.aggregate(F.transform(types, lambda t: t[field]), F.lit(0.0), lambda a, b: a + b)
+    totals = years.withColumns({"calls": whole(F.col("types"), "calls"), "tons": whole(F.col("types"), "tons")})
+    before = F.lag(F.struct("year", "types", "calls", "tons")).over(Window.partitionBy("port_id").orderBy("year"))
+    both = totals.withColumn("before", before).where(F.col("before.year") == F.col("year") - 1)
+    growth = ratio("calls", "before.calls")
+    mix = F.aggregate(F.zip_with("before.types", "types", lambda old, new: (new["calls"] - old["calls"] * growth) * F.coalesce(
+        ratio(old["tons"], old["calls"]), ratio(new["tons"], new["calls"]), F.lit(0.0))), F.lit(0.0), lambda a, b: a + b)
+    change = F.col("tons") - F.col("before.tons")
+    split = both.select("port_id", "year", F.col("tons").alias("trade"), change.alias("trade_change"),
+                        ((F.col("calls") - F.col("before.calls")) * ratio("before.tons", "before.calls")).alias("calls_effect"), mix.alias("mix_effect"))
+    return split.withColumn("efficiency_effect", F.col("trade_change") - F.col("calls_effect") - F.col("mix_effect"))

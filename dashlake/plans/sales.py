@@ -9,6 +9,7 @@ and per-order ratios are rounded half away from zero on exact values.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,7 @@ from dashlake.functions.arith import rounded_quotient, unscaled
 from dashlake.functions.calendar import month_name, weekday_name, year_month
 from dashlake.functions.text import clock_timestamp, trim_spaces
 from dashlake.operators.ranking import competition_rank, top_n
+from dashlake.operators.reshape import unpivot_members
 
 # Declared schema of the raw order-line export.
 ORDER_LINES_SCHEMA = T.StructType([
@@ -281,3 +283,57 @@ def ingredient_use_by_week(lines: DataFrame) -> DataFrame:
     # Per order first, so that counting orders needs no second shuffle of all lines.
     orders = used.groupBy("week_start", "ingredient", "order_id").agg(F.sum("quantity").alias("units"))
     return orders.groupBy("week_start", "ingredient").agg(F.sum("units").alias("units"), F.count("order_id").alias("orders"))
+
+
+# --- menu and demand ------------------------------------------------------------------
+
+def menu_review(lines: DataFrame) -> DataFrame:
+    """Each item's revenue, its place in the running total, and the orders that hold nothing else.
+
+    An order's items are listed once with their revenue, so one pass tells both
+    what an item earns and where it stands alone.
+    """
+    in_order = lines.groupBy("order_id", "item_name").agg(F.sum("total_price").alias("revenue"))
+    orders_ = in_order.groupBy("order_id").agg(F.collect_list(F.struct("item_name", "revenue")).alias("items"))
+    alone = F.size("items") == 1
+    items = orders_.select(alone.alias("alone"), F.inline("items")).groupBy("item_name").agg(
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"), F.count(F.lit(1)).alias("orders"), F.count(F.when(F.col("alone"), 1)).alias("sole_orders"),
+        F.coalesce(F.sum(F.when(F.col("alone"), F.col("revenue"))), F.lit(0)).cast("decimal(28,2)").alias("sole_revenue"))
+    # One row per item is left, so its running total may pass through one task.
+    at_least = F.sum("revenue").over(Window.orderBy(F.desc("revenue")).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    every = F.sum("revenue").over(Window.partitionBy())
+    share = rounded_quotient(unscaled(at_least, 2), unscaled(every, 2), places=2, factor=100, result_type="decimal(10,2)")
+    return items.select("item_name", "revenue", share.alias("cumulative_pct"), "orders", "sole_orders", "sole_revenue")
+
+
+FORECAST_DAYS, LEARNED_WEEKS = 28, 8
+
+
+def item_demand_forecast(lines: DataFrame, from_date: dt.date, last_date: dt.date) -> DataFrame:
+    """Expected units of every item for each of the 28 days from `from_date`, beside the units sold.
+
+    A weekday's expected units are its mean over the eight weeks before
+    `from_date`, or since the item was first sold; an item too new for a weekday
+    gets its mean day.  One aggregation per item holds all these sums, and only
+    its result is spread over the days.
+    """
+    day, units_ = F.col("order_date"), F.col("quantity")
+    start = from_date - dt.timedelta(days=7 * LEARNED_WEEKS)
+    learned = day.between(F.lit(start), F.lit(from_date - dt.timedelta(days=1)))
+    days = [from_date + dt.timedelta(days=k) for k in range(FORECAST_DAYS)]
+    items = lines.groupBy("item_name").agg(
+        F.min(day).alias("first_day"), *[F.sum(F.when(learned & (F.weekday(day) == w), units_)).alias(f"weekday_{w}") for w in range(7)],
+        *[F.sum(F.when(day == F.lit(d), units_)).alias(f"sold_{k}") for k, d in enumerate(days)]).where(F.col("first_day") < F.lit(from_date))
+    # How often each weekday came since the item was first sold, within the weeks learned from.
+    known = F.least(F.datediff(F.lit(from_date), "first_day"), F.lit(7 * LEARNED_WEEKS))
+    total = sum((F.coalesce(f"weekday_{w}", F.lit(0)) for w in range(7)), F.lit(0))
+
+    def expected(d: dt.date) -> Column:
+        ago = (d - from_date).days % 7
+        times = F.floor((known - (7 - ago)) / 7) + 1
+        mean = F.coalesce(f"weekday_{d.weekday()}", F.lit(0)) / F.greatest(times, F.lit(1))
+        return F.when(times > 0, mean).otherwise(total / known).cast("double")
+
+    return unpivot_members(items, ["item_name"], [
+        {"date": F.lit(d), "expected_units": expected(d), "sold_units": F.coalesce(f"sold_{k}", F.lit(0)) if d <= last_date else F.lit(None).cast("long")}
+        for k, d in enumerate(days)])

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dashlake.plans import energy, ports, sales
+from dashlake.plans import energy, energy_carbon, energy_series, ports, sales
 
 from .test_golden_energy import SCHEMA, _reading
 from .test_golden_ports import _raw, _schema
@@ -43,6 +45,31 @@ def test_months_and_categories(lines):
     assert rows(sales.units_by_category(lines)) == [("X", 3), (None, 5)]
 
 
+def test_menu_review(lines):
+    alone = lines.unionByName(lines.where("order_id = 3").withColumn("quantity", F.lit(1)))
+    assert rows(sales.menu_review(alone)) == [
+        ("Ann", 15, Decimal("45.45"), 2, 1, 5), ("Bob", 10, Decimal("75.76"), 1, 0, 0), ("Cy", 8, Decimal("100.00"), 1, 1, 8)]
+    tied = lines.withColumn("total_price", F.lit(1).cast("decimal(18,2)")).where("quantity > 1")
+    assert {r.cumulative_pct for r in sales.menu_review(tied).collect()} == {100}
+
+
+def test_demand_forecast(spark):
+    """Made-up sales: one item repeats its week for nine weeks, one is three days old, one starts too late."""
+    start = dt.date(2022, 1, 3)
+    day = lambda k: start + dt.timedelta(days=k)
+    steady = [("steady", day(k), k % 7) for k in range(70) if k % 7]
+    lines = spark.createDataFrame([*steady, ("new", day(60), 3), ("new", day(62), 6), ("late", day(63), 5)], "item_name string, order_date date, quantity int")
+    found = {(r.item_name, (r.date - start).days): (r.expected_units, r.sold_units) for r in sales.item_demand_forecast(lines, day(63), day(69)).collect()}
+    assert len(found) == 56
+    assert all(found["steady", k] == (k % 7, k % 7 if k < 70 else None) for k in range(63, 91))
+    # Its third day was without sales, and weekdays it hasn't seen get its mean day.
+    assert [found["new", k][0] for k in range(63, 70)] == [3, 3, 3, 3, 3, 0, 6]
+    # Sales from the first forecast day on change nothing.
+    more = lines.unionByName(lines.where("item_name = 'late'").withColumn("item_name", F.lit("steady")))
+    again = {(r.item_name, (r.date - start).days): r.expected_units for r in sales.item_demand_forecast(more, day(63), day(69)).collect()}
+    assert again == {k: v[0] for k, v in found.items()}
+
+
 # --- energy -----------------------------------------------------------------------
 
 @pytest.fixture(scope="module")
@@ -104,6 +131,59 @@ def test_worst_days_and_generation_check(intervals):
     assert rows(energy.generation_reconciliation(intervals), "zone_id", "generation", "fuel_sum", "difference") == [(1, 120, 90, 30), (1, None, None, None)]
 
 
+def test_claims_over_longer_periods(spark):
+    published = "2021-01-02 00:00"
+    # Made-up readings: surplus follows shortfall in the same hour, the same day, the next month and the next year.
+    current = energy.current_intervals(spark.createDataFrame([
+        _reading(1, "2020-01-01 00:00", published, 100.0, 0.0, None), _reading(1, "2020-01-01 00:30", published, 0.0, 20.0, None),
+        _reading(1, "2020-01-01 05:00", published, 0.0, 20.0, None), _reading(1, "2020-01-09 05:00", published, None, 20.0, None),
+        _reading(1, "2020-02-01 00:00", published, 0.0, 20.0, None), _reading(1, "2021-01-01 00:00", published, 0.0, 20.0, None)], SCHEMA))
+    found = {(r.year, r.claim_period): (r.load_mwh, r.matched_mwh, r.match_ratio, r.overstated_pp) for r in energy_carbon.match_by_claim_period(current).collect()}
+    assert found == {(2020, p): (50, m, pytest.approx(m / 50), pytest.approx(2 * m)) for p, m in
+                     (("half_hour", 0), ("hour", 10), ("day", 20), ("month", 30), ("year", 40))} | {(2021, p): (0, 0, None, None) for p in ("half_hour", "hour", "day", "month", "year")}
+
+
+def test_fuel_factors_are_found_again(spark):
+    """Made-up intensities that follow from known factors, and a zone where one reading lacks a fuel."""
+    rng = np.random.default_rng(1)
+    factors = np.array([390, 900, 0, 0, 0, 0, 120, 210, 300, 0.0])
+    readings = []
+    for k in range(60):
+        mw = rng.integers(1, 1000, 10).astype(float)
+        at = (dt.datetime(2020, 1, 1) + dt.timedelta(minutes=30 * k)).isoformat(" ")
+        readings.append(_reading(1, at, "2020-02-01 00:00", 1.0, 1.0, float(mw @ factors / mw.sum()), **dict(zip(energy.FUEL_NAMES, mw.tolist()))))
+    readings.append(_reading(2, "2020-01-01 00:00", "2020-02-01 00:00", 1.0, 1.0, 5.0, gas=1.0))
+    found = {(r.zone_id, r.fuel): r for r in energy_carbon.fuel_carbon_factors(energy.current_intervals(spark.createDataFrame(readings, SCHEMA))).collect()}
+    assert [found[1, f].factor for f in energy.FUEL_NAMES] == pytest.approx(factors, abs=1e-4) and len(found) == 10
+    assert found[1, "gas"].tco2 == pytest.approx(found[1, "gas"].mwh * 0.39, rel=1e-5)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_factors_have_the_least_error_of_all_choices_of_fuels(seed):
+    rng = np.random.default_rng(seed)
+    inputs, target = rng.normal(size=(30, 6)) + rng.normal(size=(30, 1)), rng.normal(size=30)
+    inputs[:, 5] = inputs[:, 0] if seed % 2 else 0
+    found = energy_carbon.nonnegative_factors(inputs.T @ inputs, inputs.T @ target)
+    least = (target ** 2).sum()
+    for chosen in (np.array(c, bool) for c in itertools.product([0, 1], repeat=6) if any(c)):
+        x = np.linalg.lstsq(inputs[:, chosen], target, rcond=None)[0]
+        if (x >= 0).all():
+            least = min(least, ((inputs[:, chosen] @ x - target) ** 2).sum())
+    assert (found >= 0).all() and ((inputs @ found - target) ** 2).sum() == pytest.approx(least)
+
+
+def test_shortfall_periods(spark):
+    published = "2020-03-01 00:00"
+    # Made-up readings: a period across a month's end with a missing half hour in it, one cut by an even match, and a tie of sources.
+    current = energy.current_intervals(spark.createDataFrame([
+        _reading(1, "2020-01-31 23:00", published, 30.0, 10.0, None, gas=5.0, coal=9.0), _reading(1, "2020-02-01 00:00", published, 50.0, 10.0, None, gas=5.0),
+        _reading(1, "2020-02-01 00:30", published, 10.0, 10.0, None, gas=99.0), _reading(1, "2020-02-01 01:00", published, 10.0, None, None, gas=2.0, coal=2.0),
+        _reading(1, "2020-02-01 01:30", published, 10.0, 90.0, None), _reading(2, "2020-02-01 00:00", published, 7.0, None, None)], SCHEMA))
+    at = dt.datetime
+    assert rows(energy_series.shortfall_periods(current)) == [
+        (1, at(2020, 1, 31, 23), at(2020, 2, 1, 0, 30), 3, 45, 40, "gas"), (2, at(2020, 2, 1), at(2020, 2, 1, 0, 30), 1, 3.5, 7, None)]
+
+
 # --- ports ------------------------------------------------------------------------
 
 FRIDAY, MONDAY = dt.date(2020, 1, 31), dt.date(2020, 2, 3)
@@ -166,3 +246,16 @@ def test_periods_and_stored_totals(current):
     assert rows(ports.port_data_through(current, FRIDAY, MONDAY)) == [("a", MONDAY, label), (None, MONDAY, label)]
     first = rows(ports.port_reconcile_totals(current).where(F.col("activity_date") == FRIDAY))
     assert first == [("a", FRIDAY, 4, 3, 4, 40, 30, 40, 8, 6, 8)]
+
+
+def test_drivers_of_trade(spark):
+    schema = "port_id string, activity_date date, " + ", ".join(f"`{c}` double" for c in ports.MEASURE_COLUMNS)
+    def year(port, when, **values):
+        return tuple([port, dt.date(when, 6, 1), *(values.get(c) for c in ports.MEASURE_COLUMNS)])
+    # Made-up years: port a doubles everything, then swaps types; port b skips a year; the port without an id starts from nothing.
+    found = rows(ports.trade_change_drivers(spark.createDataFrame([
+        year("a", 2019, portcalls_container=1.0, import_container=10.0, portcalls_tanker=1.0, export_tanker=30.0),
+        year("a", 2020, portcalls_container=2.0, import_container=20.0, portcalls_tanker=2.0, export_tanker=60.0),
+        year("a", 2021, portcalls_container=4.0, import_container=44.0),
+        year("b", 2019, portcalls_roro=1.0), year("b", 2021, portcalls_roro=1.0), year(None, 2019), year(None, 2020, portcalls_roro=1.0, import_roro=5.0)], schema)))
+    assert found == [("a", 2020, 80, 40, 40, 0, 0), ("a", 2021, 44, -36, 0, -40, 4), (None, 2020, 5, 5, None, None, None)]
