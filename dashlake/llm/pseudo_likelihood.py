@@ -3,8 +3,10 @@
 A small network predicts each word from the two words before and the two after
 it, as if the word itself were masked.  A document's score is the sum of the
 log-probabilities of its words.  The network predicts a word's class: the most
-frequent words of the corpus have their own, all others share some.  A word's
-share of its class then follows from how often each distinct word occurs.
+frequent words of the corpus have their own, all others share some.  It does so
+in two steps, first one of 16 groups of classes and then the class within it,
+which takes a fraction of the work of weighing all classes for every word.  A
+word's share of its class follows from how often each distinct word occurs.
 
 Word counts cover every word of every document and stay a table, which the words
 to be scored are joined with.  Training goes over every
@@ -30,13 +32,19 @@ CLASSES = OWN + SHARED + 1
 OUTSIDE = CLASSES - 1
 AROUND = 2
 DEPTH, HIDDEN = 16, 32
-WORDS_AT_ONCE = 1 << 20
-PASSES, BATCH, RATE = 2, 256, 0.01
+GROUP = 16
+WORDS_AT_ONCE, PIECE = 1 << 20, 1 << 16
+PASSES, BATCH, RATE = 2, 4096, 0.05
+
+
+def _softmax(z: np.ndarray) -> np.ndarray:
+    z = np.exp(z - z.max(axis=1, keepdims=True))
+    return z / z.sum(axis=1, keepdims=True)
 
 
 @dataclass
 class WindowNetwork:
-    """The words with a class of their own, sorted, and the weights: embedding, hidden layer, output layer."""
+    """The words with a class of their own, sorted, and the weights: embedding, hidden layer, choice of group, choice within each group."""
 
     frequent: np.ndarray
     weights: list[np.ndarray]
@@ -48,13 +56,26 @@ class WindowNetwork:
         at = np.minimum(np.searchsorted(self.frequent, words), len(self.frequent) - 1)
         return np.where(self.frequent[at] == words, at, shared)
 
-    def forward(self, near: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        embedding, w1, b1, w2, b2 = self.weights
-        x = embedding[near].reshape(len(near), -1)
-        h = np.tanh(x @ w1 + b1)
-        z = h @ w2 + b2
-        z -= z.max(axis=1, keepdims=True)
-        return x, h, z
+    def hidden(self, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        x = self.weights[0][near].reshape(len(near), -1)
+        return x, np.tanh(x @ self.weights[1] + self.weights[2])
+
+    def by_group(self, h: np.ndarray, target: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each group among the targets: its number, the places of its words, and the probabilities within it."""
+        group = target // GROUP
+        order = np.argsort(group, kind="stable")
+        ends = np.searchsorted(group[order], np.arange(CLASSES // GROUP + 1))
+        for g in np.flatnonzero(np.diff(ends)):
+            at = order[ends[g] : ends[g + 1]]
+            yield g, at, _softmax(h[at] @ self.weights[5][g] + self.weights[6][g])
+
+    def log_probabilities(self, near: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """The log-probability of each target class in its surroundings."""
+        _, h = self.hidden(near)
+        found = _softmax(h @ self.weights[3] + self.weights[4])[np.arange(len(target)), target // GROUP]
+        for _, at, p in self.by_group(h, target):
+            found[at] *= p[np.arange(len(at)), target[at] % GROUP]
+        return np.log(np.maximum(found, 1e-30))
 
 
 @dataclass
@@ -80,16 +101,22 @@ def _windows(classes: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 def _improve(net: WindowNetwork, near: np.ndarray, target: np.ndarray, squares: list[np.ndarray]) -> None:
     """One step of Adagrad on the windows and the words they surround."""
-    x, h, z = net.forward(near)
-    error = np.exp(z)
-    error /= error.sum(axis=1, keepdims=True)
-    error[np.arange(len(target)), target] -= 1
+    embedding, w1, _, to_group, _, within, within_bias = net.weights
+    x, h = net.hidden(near)
+    error = _softmax(h @ to_group + net.weights[4])
+    error[np.arange(len(target)), target // GROUP] -= 1
     error /= len(target)
-    embedding, w1, _, w2, _ = net.weights
-    back = (error @ w2.T) * (1 - h * h)
+    back = error @ to_group.T
+    to_within, to_bias = np.zeros_like(within), np.zeros_like(within_bias)
+    for g, at, p in net.by_group(h, target):
+        p[np.arange(len(at)), target[at] % GROUP] -= 1
+        p /= len(target)
+        to_within[g], to_bias[g] = h[at].T @ p, p.sum(0)
+        back[at] += p @ within[g].T
+    back *= 1 - h * h
     places = (near.reshape(-1, 1) * DEPTH + np.arange(DEPTH)).ravel()
     to_embedding = np.bincount(places, (back @ w1.T).ravel(), embedding.size).astype(np.float32).reshape(embedding.shape)
-    for w, g, s in zip(net.weights, (to_embedding, x.T @ back, back.sum(0), h.T @ error, error.sum(0)), squares):
+    for w, g, s in zip(net.weights, (to_embedding, x.T @ back, back.sum(0), h.T @ error, error.sum(0), to_within, to_bias), squares):
         s += g * g
         w -= RATE * g / (np.sqrt(s) + 1e-6)
 
@@ -118,7 +145,8 @@ def train(docs: DataFrame, text_col: str = "text", seed: int = 3) -> LanguageMod
     rng = np.random.default_rng(seed)
     draw = lambda *shape: (rng.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
     net = WindowNetwork(frequent, [draw(CLASSES, DEPTH) * 4, draw(2 * AROUND * DEPTH, HIDDEN), np.zeros(HIDDEN, np.float32),
-                                   draw(HIDDEN, CLASSES), np.zeros(CLASSES, np.float32)])
+                                   draw(HIDDEN, CLASSES // GROUP), np.zeros(CLASSES // GROUP, np.float32),
+                                   draw(HIDDEN, CLASSES // GROUP, GROUP).transpose(1, 0, 2).copy(), np.zeros((CLASSES // GROUP, GROUP), np.float32)])
     shapes = [w.shape for w in net.weights]
     for _ in range(PASSES):
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +159,7 @@ def train(docs: DataFrame, text_col: str = "text", seed: int = 3) -> LanguageMod
                         at = np.arange(start, min(start + WORDS_AT_ONCE, len(classes)))
                         waiting.append((_windows(classes, at), classes[at]))
                         size += len(at)
-                        if size >= 8 * BATCH:
+                        if size >= 4 * BATCH:
                             near, target = (np.concatenate(x) for x in zip(*waiting))
                             for k in range(0, len(near), BATCH):
                                 _improve(own, near[k : k + BATCH], target[k : k + BATCH], squares)
@@ -162,24 +190,36 @@ def score(docs: DataFrame, model: LanguageModel, text_col: str = "text", id_col:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, sums, shared, done, size = [], [], [], 0, 0
+            counts, shared, done, size = [], [], 0, 0
+            sums, waiting = np.zeros(len(batch)), []
+
+            def add_up() -> None:
+                near, target, owner = (np.concatenate(x) for x in zip(*waiting))
+                for k in range(0, len(near), BATCH):
+                    part = slice(k, k + BATCH)
+                    np.add.at(sums, owner[part], net.log_probabilities(near[part], target[part]))
+                waiting.clear()
+
             for i, text in enumerate(batch.column(1), 1):
-                words, total = _words(text.as_py()), 0.0
+                words = _words(text.as_py())
                 classes = net.classes(words)
-                for k in range(0, len(classes), 2048):
-                    at = np.arange(k, min(k + 2048, len(classes)))
-                    _, _, z = net.forward(_windows(classes, at) if len(classes) <= 2048 else _windows(classes[max(k - AROUND, 0) : k + 2048 + AROUND], at - max(k - AROUND, 0)))
-                    total += float((z[np.arange(len(at)), classes[at]] - np.log(np.exp(z).sum(axis=1))).sum())
+                for k in range(0, len(classes), PIECE):
+                    at = np.arange(k, min(k + PIECE, len(classes)))
+                    first = max(k - AROUND, 0)
+                    waiting.append((_windows(classes[first : k + PIECE + AROUND], at - first), classes[at], np.full(len(at), i - 1)))
+                    if sum(len(x[1]) for x in waiting) >= BATCH:
+                        add_up()
                 counts.append(len(classes))
-                sums.append(total)
                 shared.append(np.unique(words[classes >= OWN], return_counts=True))
                 size += len(shared[-1][0])
                 if size >= WORDS_AT_ONCE or i == len(batch):
+                    if waiting:
+                        add_up()
                     ends = np.cumsum([0, *(len(w) for w, _ in shared)]).astype(np.int32)
                     word, times = (pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(c))) for c in zip(*shared))
-                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, i - done), pa.array(counts, pa.int64()), pa.array(sums, pa.float64()), word, times],
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, i - done), pa.array(counts, pa.int64()), pa.array(sums[done:i]), word, times],
                                                      ["doc_id", "n_tokens", "of_classes", "word", "times"])
-                    counts, sums, shared, done, size = [], [], [], i, 0
+                    counts, shared, done, size = [], [], i, 0
 
     kind = docs.schema[id_col].dataType.simpleString()
     # Saved, so that the row numbers stay fixed.

@@ -328,3 +328,18 @@ ARTICLE = "<h1>Title</h1><p>" + "Many words of the text. " * 9 + "</p><div class
 def test_wrappers_stay_and_furniture_goes(page):
     """Made-up pages whose content lies in or beside elements named like page furniture."""
     assert extraction.main_text(page, {}) == "Title " + ("Many words of the text. " * 9).strip()
+
+
+def test_likelihood_of_a_text_in_pieces_and_in_company(spark, monkeypatch):
+    """A text's score must not hang on how it is cut for scoring or on the texts beside it."""
+    rng = random.Random(7)
+    texts = [" ".join(rng.choices("abcdefgh", k=n)) for n in (1, 2, 5, 300, 0, 40)]
+    table = spark.createDataFrame([*enumerate(texts), (6, texts[3]), (None, texts[2])], "doc_id long, text string").coalesce(1)
+    model = pseudo_likelihood.train(table)
+    whole = {r.doc_id: r.log_likelihood for r in pseudo_likelihood.score(table, model).collect()}
+    monkeypatch.setattr(pseudo_likelihood, "PIECE", 7)
+    monkeypatch.setattr(pseudo_likelihood, "BATCH", 11)
+    for row in table.collect():
+        alone = pseudo_likelihood.score(spark.createDataFrame([row], table.schema), model).first()
+        assert alone.log_likelihood == pytest.approx(whole[row.doc_id], rel=1e-4)
+    assert whole[3] == pytest.approx(whole[6]) and whole[4] == 0
