@@ -38,8 +38,10 @@ PASSES, BATCH, RATE = 2, 4096, 0.05
 
 
 def _softmax(z: np.ndarray) -> np.ndarray:
-    z = np.exp(z - z.max(axis=1, keepdims=True))
-    return z / z.sum(axis=1, keepdims=True)
+    # The limit keeps sums finite; a matrix product adds up short rows faster than a sum does.
+    z = np.exp(np.minimum(z, 80, out=z), out=z)
+    z /= (z @ np.ones(z.shape[1], z.dtype))[:, None]
+    return z
 
 
 @dataclass
@@ -63,8 +65,8 @@ class WindowNetwork:
     def by_group(self, h: np.ndarray, target: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each group among the targets: its number, the places of its words, and the probabilities within it."""
         group = target // GROUP
-        order = np.argsort(group, kind="stable")
-        ends = np.searchsorted(group[order], np.arange(CLASSES // GROUP + 1))
+        order = np.argsort(group.astype(np.uint8), kind="stable")
+        ends = np.concatenate(([0], np.cumsum(np.bincount(group, minlength=CLASSES // GROUP))))
         for g in np.flatnonzero(np.diff(ends)):
             at = order[ends[g] : ends[g + 1]]
             yield g, at, _softmax(h[at] @ self.weights[5][g] + self.weights[6][g])
