@@ -31,6 +31,7 @@ CHUNK = 4
 SIMILAR_PERCENT = 75
 HUB_ROUNDS = 3
 SKETCH_BINS = 256
+PARITY_BITS = 1024
 TILE = 256
 SLICE = 2048
 # So many ids and hashes (24 bytes each) fit any executor; more are joined by a shuffle.
@@ -55,9 +56,19 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.where(found >> np.uint64(56) == bins, found % np.uint64(255) + np.uint64(1), 0).astype(np.uint8).view(np.int64)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles fell on each of 1024 places, as 16 integers.
+
+    Shingles that two sets share cancel out, so the places in which the sets
+    differ are never more than the shingles that only one of them has.
+    """
+    places = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((places & 1).astype(np.uint8)).view(np.int64)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, set_ids, signatures, sketches = [], [], [], []
+        sizes, set_ids, signatures, sketches, parities = [], [], [], [], []
         for text in batch.column("text").to_pylist():
             s = shingle_set(text)
             sizes.append(len(s))
@@ -65,9 +76,11 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             set_ids.append(np.array([mix(s).sum(), mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum()], np.uint64).tobytes())
             signatures.append(signature(s))
             sketches.append(sketch(s))
+            parities.append(parity(s))
         yield pa.RecordBatch.from_pydict({
             "doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"), "n_shingles": pa.array(sizes, pa.int64()),
-            "set_id": pa.array(set_ids, pa.binary()), "signature": pa.array(signatures, pa.list_(pa.int64())), "sketch": pa.array(sketches, pa.list_(pa.int64()))})
+            "set_id": pa.array(set_ids, pa.binary()), "signature": pa.array(signatures, pa.list_(pa.int64())), "sketch": pa.array(sketches, pa.list_(pa.int64())),
+            "parity": pa.array(parities, pa.list_(pa.int64()))})
 
 
 def _confirm(pairs: pa.Table, texts: pa.Table) -> pa.Table:
@@ -84,6 +97,15 @@ def _confirm(pairs: pa.Table, texts: pa.Table) -> pa.Table:
     return pairs.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def _few_apart(differing, size_a, size_b):
+    """Whether sets that differ in at least so many shingles can be similar; no similar pair fails this.
+
+    With s as the least similarity, the sets have at most (1 - s) / (1 + s) of
+    size_a + size_b shingles apart.  Works on columns and on numpy arrays.
+    """
+    return (100 + SIMILAR_PERCENT) * differing <= (100 - SIMILAR_PERCENT) * (size_a + size_b)
+
+
 def _most_differing(either, size_a, size_b, sqrt, least, greatest):
     """In how many of `either` filled ranges the sketches of similar sets can differ, up to four deviations.
 
@@ -97,18 +119,19 @@ def _most_differing(either, size_a, size_b, sqrt, least, greatest):
     return least(0.25 * union, 0.25 * either + 4 * sqrt(0.1875 * either * unseen) + 1)
 
 
-def _could_be_similar(a: str, b: str, size_a: str, size_b: str) -> Column:
-    """False when the sizes, or the number of ranges in which the sketches differ, rule out a similarity of 0.75."""
+def _could_be_similar(a: str, b: str) -> Column:
+    """False when the sizes, parities or sketches of the classes aliased `a` and `b` rule out a similarity of 0.75."""
     def filled(x: Column) -> Column:
         for shift in (4, 2, 1):
             x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
         return F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101)))
 
     add = lambda total, x: total + x
-    either = F.aggregate(F.zip_with(a, b, lambda x, y: filled(x.bitwiseOR(y))), F.lit(0), add)
-    differing = F.aggregate(F.zip_with(a, b, lambda x, y: filled(x.bitwiseXOR(y))), F.lit(0), add)
-    x, y = F.col(size_a), F.col(size_b)
-    return (100 * F.least(x, y) >= SIMILAR_PERCENT * F.greatest(x, y)) & (
+    either = F.aggregate(F.zip_with(f"{a}.sketch", f"{b}.sketch", lambda x, y: filled(x.bitwiseOR(y))), F.lit(0), add)
+    differing = F.aggregate(F.zip_with(f"{a}.sketch", f"{b}.sketch", lambda x, y: filled(x.bitwiseXOR(y))), F.lit(0), add)
+    odd = F.aggregate(F.zip_with(f"{a}.parity", f"{b}.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), add)
+    x, y = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    return (100 * F.least(x, y) >= SIMILAR_PERCENT * F.greatest(x, y)) & _few_apart(odd, x, y) & (
         differing <= _most_differing(either, x, y, F.sqrt, F.least, F.greatest))
 
 
@@ -138,10 +161,10 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     source = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"),
                          F.xxhash64(F.coalesce(docs[text_col], F.lit(""))).alias("text_hash"))
     sketches = saved(source.mapInArrow(
-        _sketch, "doc_id long, text_hash long, n_shingles long, set_id binary, signature array<long>, sketch array<long>"))
+        _sketch, "doc_id long, text_hash long, n_shingles long, set_id binary, signature array<long>, sketch array<long>, parity array<long>"))
     classes, at_once = saved_with_count(sketches.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "n_shingles", "signature", "sketch")).alias("first")).select(
-        F.monotonically_increasing_id().alias("node"), "set_id", "first.doc_id", "first.text_hash", "first.n_shingles", "first.signature", "first.sketch"))
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "n_shingles", "signature", "sketch", "parity")).alias("first")).select(
+        F.monotonically_increasing_id().alias("node"), "set_id", "first.doc_id", "first.text_hash", "first.n_shingles", "first.signature", "first.sketch", "first.parity"))
 
     entries = _keys(classes)
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
@@ -190,11 +213,11 @@ def _near_pairs(placed: DataFrame, sizes: DataFrame, members: int, classes: Data
 
     Large buckets are cut into slices, and each two slices meet in a task.
     """
-    cut = placed.join(sizes, "key").join(classes.select("node", "n_shingles", "signature", "sketch"), "node").withColumn(
+    cut = placed.join(sizes, "key").join(classes.select("node", "n_shingles", "signature", "sketch", "parity"), "node").withColumn(
         "slices", F.ceil(F.col("n") / SLICE)).withColumn("slice", F.pmod(F.xxhash64(F.lit(7), "node"), "slices"))
     met = cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))).select(
         F.xxhash64("key", F.least("slice", "other"), F.greatest("slice", "other")).alias("bucket"), "which", "slice", "node", "component",
-        "n_shingles", "signature", "sketch")
+        "n_shingles", "signature", "sketch", "parity")
     tasks = max(1, members // SLICE)
     return met.groupBy(F.pmod("bucket", F.lit(tasks)).alias("batch")).applyInArrow(_compare, "a long, b long")
 
@@ -212,6 +235,7 @@ def _compare(table: pa.Table) -> pa.Table:
     bucket, which, slice_, node, component, size = (
         table.column(c).to_numpy() for c in ("bucket", "which", "slice", "node", "component", "n_shingles"))
     signatures, sketches = _matrix(table.column("signature"), len(node), np.uint16), _matrix(table.column("sketch"), len(node), np.uint8)
+    parities = _matrix(table.column("parity"), len(node), np.uint64)
     # One bit of each range and whether it is filled: a fast first comparison.
     packed = [np.packbits(x, axis=1).view(np.uint64) for x in (sketches & 1, sketches > 0)]
     found = [np.empty((0, 2), np.int64)]
@@ -230,8 +254,10 @@ def _compare(table: pa.Table) -> pa.Table:
             i, j = np.nonzero(near)
             for k in range(0, len(i), 1 << 15):
                 x, y = i[k : k + (1 << 15)] + left.start, j[k : k + (1 << 15)] + right.start
+                few = _few_apart(np.bitwise_count(parities[x] ^ parities[y]).sum(1, dtype=np.int64), size[x], size[y])
+                x, y = x[few], y[few]
                 same = signatures[x] == signatures[y]
-                chunks = same.reshape(len(x), -1, CHUNK)
+                chunks = same.reshape(len(x), SYMBOLS // CHUNK, CHUNK)
                 first = (chunks.sum(2) >= CHUNK - 1).argmax(1)
                 key = first * CHUNK + chunks[np.arange(len(x)), first].argmin(1)
                 filled = ((sketches[x] | sketches[y]) > 0).sum(1)
@@ -250,9 +276,9 @@ def _links(pairs: DataFrame, classes: DataFrame, source: DataFrame) -> DataFrame
     partners, and a tile gets each of its texts once: in a group of many similar
     texts, texts travel far less often than they are compared.
     """
-    a, b = (classes.select("node", "n_shingles", "sketch").alias(end) for end in ("a_", "b_"))
+    a, b = (classes.select("node", "n_shingles", "sketch", "parity").alias(end) for end in ("a_", "b_"))
     near, found = saved_with_count(pairs.join(a, F.col("a") == F.col("a_.node")).join(b, F.col("b") == F.col("b_.node")).where(
-        _could_be_similar("a_.sketch", "b_.sketch", "a_.n_shingles", "b_.n_shingles")).select("a", "b"))
+        _could_be_similar("a_", "b_")).select("a", "b"))
     partners = near.groupBy("b").agg(F.min("a").alias("lead"), F.count("*").alias("n"))
     slices = partners.groupBy("lead").agg(F.ceil(F.greatest(F.count("*"), F.max("n")) / TILE).alias("slices"))
     many = max(1, found // TILE)

@@ -103,10 +103,28 @@ def test_pairs_that_share_a_key_are_compared_however_far_their_signatures(spark)
     symbols = np.arange(64, dtype=np.uint16).reshape(2, 32)
     symbols[1, :16] = symbols[0, :16]
     rows = {"bucket": [5, 5], "slice": [0, 0], "which": [0, 0], "node": [1, 2], "component": [1, 2], "n_shingles": [300, 300],
-            "signature": symbols.view(np.int64).tolist(), "sketch": np.full((2, near_dedup.SKETCH_BINS), 3, np.uint8).view(np.int64).tolist()}
+            "signature": symbols.view(np.int64).tolist(), "sketch": np.full((2, near_dedup.SKETCH_BINS), 3, np.uint8).view(np.int64).tolist(),
+            "parity": np.zeros((2, near_dedup.PARITY_BITS // 64), np.int64).tolist()}
     assert near_dedup._compare(pa.table(rows)).to_pylist() == [{"a": 1, "b": 2}]
 
 
+def test_parities_never_rule_out_similar_sets():
+    """Random sets at and around the least similarity, from one shingle to more than the parity has places."""
+    rng = np.random.default_rng(3)
+    ruled_out = 0
+    for size in (1, 2, 7, 60, 150, 900, 5000):
+        for share in (0.6, 0.7, 0.75, 0.8, 1.0):
+            union = np.unique(rng.integers(0, 1 << 64, size, np.uint64))
+            both, rest = np.split(union, [int(np.ceil(share * len(union)))])
+            a, b = np.concatenate([both, rest[::2]]), np.concatenate([both, rest[1::2]])
+            apart = int(np.bitwise_count(near_dedup.parity(a) ^ near_dedup.parity(b)).sum())
+            assert apart <= len(rest)
+            possible = near_dedup._few_apart(apart, len(a), len(b))
+            assert possible or 100 * len(both) < 75 * len(union)
+            ruled_out += not possible
+    assert ruled_out >= 6
+
+
 def test_bpe_matches_the_library_and_round_trips(docs, empty):
     path = jobs.tokenizer_file()
     library = Tokenizer.from_file(path)
