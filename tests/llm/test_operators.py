@@ -117,7 +117,7 @@ def test_parities_never_rule_out_similar_sets():
             union = np.unique(rng.integers(0, 1 << 64, size, np.uint64))
             both, rest = np.split(union, [int(np.ceil(share * len(union)))])
             a, b = np.concatenate([both, rest[::2]]), np.concatenate([both, rest[1::2]])
-            apart = int(np.bitwise_count(near_dedup.parity(a) ^ near_dedup.parity(b)).sum())
+            apart = int(np.bitwise_count((near_dedup.parity(a) ^ near_dedup.parity(b)).view(np.uint64)).sum())
             assert apart <= len(rest)
             possible = near_dedup._few_apart(apart, len(a), len(b))
             assert possible or 100 * len(both) < 75 * len(union)
