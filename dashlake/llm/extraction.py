@@ -3,14 +3,16 @@
 A page is read as a sequence of words and tags.  Words score by where they
 stand, tags cost a little, and one scan finds the contiguous region with the
 highest total: the content.  The scores are learned from pages that mark their
-content with <article> or <main>, and apply to pages that don't.  Inside the
-region, blocks that score as page furniture (an advert between two paragraphs)
-are left out.
+content with <article> or <main>, and apply to pages that don't: for each
+place, for links, and for the class and id names and page parts that hold
+nothing but text outside the content.  Inside the region, only blocks that such
+a name marks as page furniture (an advert between two paragraphs) are left out.
+A few common names are known beforehand, since the labelled pages can't show
+every one and adverts or comments also stand inside marked content.
 
 Some names of page furniture also stand on elements around the whole content
 ("content with-sidebar"), as does <form>.  Such a wrapper is told by holding the
-marked content or, on other pages, most of the text; what is in it scores like
-any other text.
+marked content or most of the text; what is in it scores like any other text.
 """
 
 from __future__ import annotations
@@ -36,6 +38,16 @@ ad ads advert advertisement advertising banner sponsor sponsored promo promotion
 menu nav navigation navbar breadcrumb breadcrumbs footer sidebar related recommended share sharing social comment comments
 reply replies discussion disqus respond newsletter subscribe subscription signup login popup modal overlay widget toolbar pagination pager copyright
 """.split())
+# Names of navigation: in marked content, a list so named without a link is text (the dishes of a restaurant).
+NAVIGATION = set("menu nav navigation related recommended".split())
+# These mean furniture in a compound name only at its end or before layout words: a notice-box is a notice, a notice-board isn't.
+LOOSE_WORDS = set("alert notice notices menu share sharing copyright banner login subscription".split())
+LAYOUT_WORDS = set("""
+area bar block body bottom box button buttons center column container content footer group header inner item items left link links list main outer
+panel right row section slot text title top unit wrap wrapper
+""".split())
+# Page parts whose own names are learned, like class names.
+PARTS = set("nav footer aside dialog menu header form search".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Any other element counts as "other", so that there are few places and tags to learn weights for.
 ELEMENTS = set("""
@@ -49,7 +61,9 @@ CLOSED_BY = {"p": "p", "li": "li", "tr": "tr", "td": "td", "th": "td", "dt": "dd
 MARKED = ("article", "main")
 TRAINING_PAGES = 20_000
 # Used for places that the labelled pages don't show.
-PLAIN, FURNISHED, TAG = 1.0, -2.0, -0.1
+PLAIN, FURNISHED, LINKED, TAG = 1.0, -2.0, -2.0, -0.1
+# A name is learned from so many pages, if so clearly (log-odds) in or outside the content.
+NAME_PAGES, NAME_ODDS = 10, 3.0
 WORST_BLOCK = -4.0
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(" + "|".join(HIDDEN) + r""")\b(?:[^>"']|"[^"]*"|'[^']*')*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""",
@@ -63,8 +77,28 @@ def _known(tag: str) -> str:
     return tag if tag in ELEMENTS else "other"
 
 
-def _named_furniture(attributes: str) -> bool:
-    return "=" in attributes and any(part.lower() in FURNITURE_WORDS for m in _NAMES.findall(attributes) for part in _PART.findall(m))
+def _names(attributes: str) -> list[str]:
+    """The words of an element's class, id and role."""
+    return [name for m in _NAMES.findall(attributes) for name in m.strip("\"'").split()] if "=" in attributes else []
+
+
+def _sounds_like_furniture(name: str) -> bool:
+    parts = [part.lower() for part in _PART.findall(name)]
+    if not FURNITURE_WORDS.isdisjoint({*parts} - LOOSE_WORDS):
+        return True
+    telling = next((part for part in reversed(parts) if part not in LAYOUT_WORDS), "")
+    return telling in FURNITURE_WORDS
+
+
+def _says_nothing_else(name: str) -> bool:
+    """True for "comments" and "comment-list", false for "with-sidebar"."""
+    return {part.lower() for part in _PART.findall(name)} <= FURNITURE_WORDS | LAYOUT_WORDS
+
+
+def _furniture_names(attributes: str, weights: dict[str, float]) -> list[str]:
+    """The names that mark an element as furniture: known ones, then learned ones, then those that sound like it."""
+    return [name for name in _names(attributes) if name.lower() in FURNITURE_WORDS
+            or (weights[f"name {name}"] < 0 if f"name {name}" in weights else _sounds_like_furniture(name))]
 
 
 def _markup(page: str) -> Iterator[tuple[re.Match[str], int]]:
@@ -90,21 +124,47 @@ class _Suspect:
     around: _Suspect | None
     start: int
     wrapper: bool = False
+    certain: bool = False
+    navigation: bool = False
     own: int = 0
     words: int = 0
+    links: int = 0
+
+
+@dataclass
+class Block:
+    """A text block: the element it stands in, its text, the tags since the last block, and what is known of its place."""
+
+    element: str
+    text: str
+    tags: list[str]
+    marked: bool
+    fixed: bool
+    suspect: _Suspect | None
+    linked: bool
+    names: tuple[str, ...]
+    furniture: bool = False
+
+    @property
+    def size(self) -> int:
+        return self.text.count(" ") + 1
+
+    @property
+    def place(self) -> str:
+        return f"furniture {self.element}" if self.furniture else self.element
 
 
-def _find_wrappers(suspects: list[_Suspect], found: list[tuple[str, str, list[str], bool, bool, _Suspect | None]]) -> None:
-    """On a page without marked content, a suspect is a wrapper if it is large.
+def _find_wrappers(suspects: list[_Suspect], found: list[Block], marked: bool) -> None:
+    """A suspect on a page without marked content, or in the marked content, is a wrapper if it is large there.
 
     It then has at least a quarter of the words around it, more than all plain
     text has, and hardly any plain text before it.
     """
-    sizes = [0 if fixed else text.count(" ") + 1 for _, text, _, _, fixed, _ in found]
+    sizes = [0 if block.fixed or marked and not block.marked else block.size for block in found]
     total, plain = sum(sizes), 0
-    for size, (*_, suspect) in zip(sizes, found):
-        if suspect:
-            suspect.own += size
+    for size, block in zip(sizes, found):
+        if block.suspect and not block.suspect.wrapper:
+            block.suspect.own += size
         else:
             plain += size
     for suspect in reversed(suspects):
@@ -113,24 +173,28 @@ def _find_wrappers(suspects: list[_Suspect], found: list[tuple[str, str, list[st
             suspect.around.words += suspect.words
     at = before = 0
     for suspect in suspects:
-        for size, (*_, holder) in zip(sizes[at : suspect.start], found[at : suspect.start]):
-            before += size if not holder or holder.wrapper else 0
+        for size, block in zip(sizes[at : suspect.start], found[at : suspect.start]):
+            before += size if not block.suspect or block.suspect.wrapper else 0
         at = suspect.start
-        whole = suspect.around.words if suspect.around else total
+        if suspect.wrapper or suspect.certain:
+            continue
+        whole = suspect.around.words if suspect.around and not (marked and suspect.around.wrapper) else total
         if (not suspect.around or suspect.around.wrapper) and 4 * suspect.words >= whole and suspect.words > max(plain, 10 * before):
             suspect.wrapper = True
             plain += suspect.own
 
 
-def blocks(page: str) -> Iterator[tuple[str, str, list[str], bool]]:
-    """The text blocks of a page in order: where the block stands, its text, the tags since the last block, and whether it is in marked content."""
-    # Of each open element: its tag, and the furniture and suspect around it.
-    stack: list[tuple[str, int, _Suspect | None]] = []
+def blocks(page: str, weights: dict[str, float]) -> list[Block]:
+    """The text blocks of a page in order."""
+    # Of each open element: its tag, and the furniture, suspect and names around it.
+    stack: list[tuple[str, int, _Suspect | None, tuple[str, ...]]] = []
+    names: tuple[str, ...] = ()
     furniture = marked = 0
     suspect: _Suspect | None = None
     suspects: list[_Suspect] = []
-    found: list[tuple[str, str, list[str], bool, bool, _Suspect | None]] = []
-    any_marked = False
+    found: list[Block] = []
+    any_marked = in_link = False
+    linked = 0
     text: list[str] = []
     tags: list[str] = []
     # An inline element left out: its tag, how many of these are open, and the elements open around it.
@@ -138,16 +202,18 @@ def blocks(page: str) -> Iterator[tuple[str, str, list[str], bool]]:
     at = 0
 
     def end_block() -> None:
-        nonlocal tags
+        nonlocal tags, linked
         if words := " ".join(html.unescape("".join(text)).split()):
-            found.append((_known(next((t for t, *_ in reversed(stack) if t not in INLINE), "body")), words, tags, marked > 0, furniture > 0, suspect))
+            element = _known(next((t for t, *_ in reversed(stack) if t not in INLINE), "body"))
+            found.append(Block(element, words, tags, marked > 0, furniture > 0, suspect, 2 * linked > len(words), names))
             tags = []
         text.clear()
+        linked = 0
 
     def close(tag: str) -> None:
-        nonlocal furniture, marked, suspect, left_out
+        nonlocal furniture, marked, suspect, names, left_out
         while stack:
-            top, furniture, suspect = stack.pop()
+            top, furniture, suspect, names = stack.pop()
             marked -= top in MARKED
             if top == tag:
                 break
@@ -157,16 +223,21 @@ def blocks(page: str) -> Iterator[tuple[str, str, list[str], bool]]:
     for m, end in _markup(page):
         if not left_out:
             text.append(page[at : m.start()])
+            linked += len(text[-1].strip()) if in_link else 0
         at = end
         tag = (m[3] or "").lower()
         if not tag or tag == "head":
             continue
         if tag in INLINE and tag != "img":
+            if tag == "a":
+                in_link = not m[2]
+                if suspect and in_link:
+                    suspect.links += 1
             if tag == left_out:
                 nested += -1 if m[2] else 1
                 left_out = tag if nested else ""
             # In <pre>, names such as "comment" colour program text.
-            elif not left_out and not m[2] and tag not in VOID and _named_furniture(m[4]) and all(t != "pre" for t, *_ in stack):
+            elif not left_out and not m[2] and tag not in VOID and _furniture_names(m[4], weights) and all(t != "pre" for t, *_ in stack):
                 left_out, nested, level = tag, 1, len(stack)
             continue
         if tag == "br":
@@ -180,7 +251,9 @@ def blocks(page: str) -> Iterator[tuple[str, str, list[str], bool]]:
         elif tag not in VOID:
             if stack and stack[-1][0] in (tag, CLOSED_BY.get(tag)) and tag in CLOSED_BY:
                 close(stack[-1][0])
-            stack.append((tag, furniture, suspect))
+            stack.append((tag, furniture, suspect, names))
+            own = _names(m[4]) if tag not in ("html", "body") else []
+            names += (*own, *([tag] if tag in PARTS else []))
             if tag in MARKED:
                 # Later articles in such an element are comments or links to other pages.
                 if tag == "main" or not any_marked:
@@ -189,21 +262,31 @@ def blocks(page: str) -> Iterator[tuple[str, str, list[str], bool]]:
                         around.wrapper, around = True, around.around
                 marked += 1
                 any_marked = True
-            elif tag in FURNITURE or tag == "header" and not marked:
+            elif tag in FURNITURE or tag == "header" and not marked or tag != "form" and tag in PARTS and not marked and weights.get(f"name {tag}", 0) < 0:
                 furniture += 1
-            elif tag == "form" or tag not in ("html", "body") and _named_furniture(m[4]):
+            elif (telling := _furniture_names(m[4], weights) if own else []) or tag == "form":
                 suspect = _Suspect(suspect, len(found))
                 suspects.append(suspect)
+                if marked and telling:
+                    # Long comments under a short article don't make them the content.
+                    suspect.certain = any(map(_says_nothing_else, telling))
+                    suspect.navigation = {name.lower() for name in telling} <= NAVIGATION
     if not left_out:
         text.append(page[at:])
     end_block()
-    if suspects and not any_marked:
-        _find_wrappers(suspects, found)
+    if suspects:
+        for inner in reversed(suspects):
+            if inner.around:
+                inner.around.links += inner.links
+        for inner in suspects:
+            inner.wrapper = inner.wrapper or inner.navigation and not inner.links
+        _find_wrappers(suspects, found, any_marked)
     # Around comes before inside, so one look at the element around is enough.
     for inner in suspects:
         inner.wrapper = inner.wrapper and (not inner.around or inner.around.wrapper)
-    for block, words, before, in_marked, fixed, holder in found:
-        yield f"furniture {block}" if fixed or holder and not holder.wrapper else block, words, before, in_marked
+    for block in found:
+        block.furniture = block.fixed or block.suspect is not None and not block.suspect.wrapper
+    return found
 
 
 def learn_weights(pages: DataFrame, html_col: str = "html", id_col: str = "page_id", rows: int = TRAINING_PAGES) -> dict[str, float]:
@@ -211,41 +294,44 @@ def learn_weights(pages: DataFrame, html_col: str = "html", id_col: str = "page_
 
     A word's score is the log-odds of lying in the content, a tag's its share
     outside it, below zero.  Places and tags are few (names of HTML elements).
+    A class or id name counts if it stands in ten pages or more and its text
+    lies almost only outside the content, or almost only in it.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            inside, outside = Counter(), Counter()
+            inside, outside, seen = Counter(), Counter(), Counter()
             for page in batch.column(0).to_pylist():
-                for place, text, tags, marked in blocks(page):
-                    into = inside if marked and not place.startswith("furniture") else outside
-                    into[f"word {place}"] += text.count(" ") + 1
-                    into.update(f"tag {t}" for t in tags)
+                found = blocks(page, {})
+                for block in found:
+                    into = inside if block.marked and not block.furniture else outside
+                    into[f"word {block.place}"] += block.size
+                    into.update(f"tag {t}" for t in block.tags)
+                    into["linked"] += block.size * block.linked
+                    for name in set(block.names):
+                        (inside if block.marked else outside)[f"name {name}"] += block.size
+                seen.update({f"name {name}" for block in found for name in block.names})
             keys = sorted({*inside, *outside})
-            yield pa.RecordBatch.from_pydict({"what": pa.array(keys, pa.string()), "inside": pa.array([inside[k] for k in keys], pa.int64()),
-                                              "outside": pa.array([outside[k] for k in keys], pa.int64())})
+            yield pa.RecordBatch.from_pydict({"what": pa.array(keys, pa.string()), **{
+                name: pa.array([counts[k] for k in keys], pa.int64()) for name, counts in (("inside", inside), ("outside", outside), ("pages", seen))}})
 
     labelled = pages.where(pages[html_col].rlike("(?i)<(article|main)[ >]")).select(pages[id_col].alias("id"), pages[html_col].alias("html"))
     sample = labelled.select("id").orderBy(F.xxhash64("id"), "id").limit(rows).distinct()
-    counted = labelled.join(F.broadcast(sample), "id").select("html").mapInArrow(run, "what string, inside long, outside long")
+    counted = labelled.join(F.broadcast(sample), "id").select("html").mapInArrow(run, "what string, inside long, outside long, pages long")
+    odds = F.log((F.col("inside") + 1) / (F.col("outside") + 1))
+    clear = ~F.col("what").startswith("name ") | (F.col("pages") >= NAME_PAGES) & (F.abs(odds) >= NAME_ODDS)
     weights = {}
-    for what, inside, outside in counted.groupBy("what").agg(F.sum("inside"), F.sum("outside")).collect():
-        if what.startswith("word"):
-            weights[what] = max(-4.0, min(4.0, math.log((inside + 1) / (outside + 1))))
-        else:
+    for what, inside, outside in counted.groupBy("what").agg(*[F.sum(c).alias(c) for c in ("inside", "outside", "pages")]).where(
+            clear).select("what", "inside", "outside").collect():
+        if what.startswith("tag "):
             weights[what] = -0.01 - 0.5 * outside / (inside + outside)
+        elif what != "linked" or inside + outside:
+            weights[what] = max(-4.0, min(4.0, math.log((inside + 1) / (outside + 1))))
     return weights
 
 
-def main_text(page: str | None, weights: dict[str, float]) -> str:
-    """The content of a page: its blocks joined by one space; empty if it has none."""
-    found, scores = [], []
-    for place, text, tags, _ in blocks(page or ""):
-        furnished = place.startswith("furniture")
-        each = min(weights.get(f"word {place}", FURNISHED), FURNISHED) if furnished else max(weights.get(f"word {place}", PLAIN), 0.2)
-        found.append("" if furnished else text)
-        # A long advert costs no more than a short one, or it would cut the article in two.
-        scores.append((sum(weights.get(f"tag {t}", TAG) for t in tags), max(WORST_BLOCK, each * (text.count(" ") + 1))))
-    best, region, total, start = 0.0, (0, 0), 0.0, 0
+def _best_region(scores: list[tuple[float, float]]) -> slice:
+    """The contiguous blocks with the highest total of tags and words; the tags before the first one don't count."""
+    best, region, total, start = 0.0, slice(0, 0), 0.0, 0
     for i, (cost, words) in enumerate(scores):
         if total + cost <= 0:
             total, start = 0.0, i
@@ -253,8 +339,30 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
             total += cost
         total += words
         if total > best:
-            best, region = total, (start, i + 1)
-    return " ".join(filter(None, found[slice(*region)]))
+            best, region = total, slice(start, i + 1)
+    return region
+
+
+def main_text(page: str | None, weights: dict[str, float]) -> str:
+    """The content of a page: its blocks joined by one space; empty if it has none."""
+    found = blocks(page or "", weights)
+
+    def region(least: float) -> slice:
+        scores = []
+        for block in found:
+            if block.furniture:
+                each = min(weights.get(f"word {block.place}", FURNISHED), FURNISHED)
+            else:
+                each = max(weights.get(f"word {block.place}", PLAIN), least)
+                # The mark says more about a linked paragraph than its link does.
+                each += min(weights.get("linked", LINKED), 0.0) if block.linked and not block.marked else 0.0
+            # A long advert costs no more than a short one, or it would cut the article in two.
+            scores.append((sum(weights.get(f"tag {t}", TAG) for t in block.tags), max(WORST_BLOCK, each * block.size)))
+        return _best_region(scores)
+
+    # A page made only of elements that elsewhere hold no content still has its text.
+    chosen = found[region(-4.0)] or found[region(0.2)]
+    return " ".join(block.text for block in chosen if not block.furniture)
 
 
 def extract_text(pages: DataFrame, weights: dict[str, float], html_col: str = "html") -> DataFrame:

@@ -348,6 +348,36 @@ def test_wrappers_stay_and_furniture_goes(page):
     assert extraction.main_text(page, {}) == "Title " + ("Many words of the text. " * 9).strip()
 
 
+LONG = "Many words of the text. " * 9
+
+
+@pytest.mark.parametrize("page, expected", [
+    (f"<article><div class='alert-example'><p>{LONG}</p></div><p>Short end.</p></article>", f"{LONG}Short end."),
+    (f"<article><div class='with-sidebar'><p>{LONG}</p></div><p>Short end.</p></article>", f"{LONG}Short end."),
+    ("<article><h1>Today</h1><ul class='menu'><li>Soup</li><li>Fish and rice</li></ul></article>", "Today Soup Fish and rice"),
+    (f"<article><ul class='menu'><li><a href='/'>Home</a></li></ul><p>{LONG}</p></article>", LONG),
+    (f"<article><p>{LONG}</p><p class='notice-board'>The board.</p><p class='notice-box'>We use cookies.</p></article>", f"{LONG}The board."),
+    (f"<article><p>A short text.</p><div class='comment-list'><p>{LONG * 9}</p></div></article>", "A short text."),
+    (f"<body><div><a href='/'>Home</a> <a href='/n'>News</a></div><p>{LONG}</p><div><a href='/x'>Other page</a></div></body>", LONG),
+    (f"<article><p><a href='/'>A linked paragraph.</a></p><p>{LONG}</p></article>", f"A linked paragraph. {LONG}"),
+    ("<body><div>Only a div.</div></body>", "Only a div."),
+])
+def test_names_and_links_in_and_around_the_content(page, expected):
+    """Made-up pages whose class names or links could be taken for page furniture, or for content."""
+    for weights in ({}, {"word div": -4.0, "linked": -4.0}):
+        assert extraction.main_text(page, weights) == expected.strip()
+
+
+def test_furniture_names_are_learned_from_marked_pages(spark, monkeypatch):
+    """Made-up pages with names that no list knows: `zq` always lies outside the content, `ad-story` always holds it."""
+    monkeypatch.setattr(extraction, "FURNITURE", set())
+    page = f"<body><nav><p>Home</p></nav><div class='zq'><p>{LONG}</p></div><article><div class='ad-story'><p>{LONG}</p></div><p>End.</p></article></body>"
+    weights = extraction.learn_weights(spark.createDataFrame([(i, page) for i in range(30)], "page_id long, html string"))
+    assert weights["name zq"] < 0 and weights["name nav"] < 0 < weights["name ad-story"]
+    unmarked = f"<body><nav><p>Home</p></nav><p>Start.</p><div class='zq'><p>Not this.</p></div><div class='ad-story'><p>{LONG}</p></div></body>"
+    assert extraction.main_text(unmarked, weights) == f"Start. {LONG}".strip()
+
+
 def test_likelihood_of_a_text_in_pieces_and_in_company(spark, monkeypatch):
     """A text's score must not hang on how it is cut for scoring or on the texts beside it."""
     rng = random.Random(7)
