@@ -20,8 +20,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -297,38 +296,58 @@ def learn_weights(pages: DataFrame, html_col: str = "html", id_col: str = "page_
     A class or id name counts if it stands in ten pages or more and its text
     lies almost only outside the content, or almost only in it.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            inside, outside, seen = Counter(), Counter(), Counter()
-            for page in batch.column(0).to_pylist():
-                found = blocks(page, {})
-                for block in found:
-                    into = inside if block.marked and not block.furniture else outside
-                    into[f"word {block.place}"] += block.size
-                    into.update(f"tag {t}" for t in block.tags)
-                    into["linked"] += block.size * block.linked
-                    for name in set(block.names):
-                        (inside if block.marked else outside)[f"name {name}"] += block.size
-                seen.update({f"name {name}" for block in found for name in block.names})
-            keys = sorted({*inside, *outside})
-            yield pa.RecordBatch.from_pydict({"what": pa.array(keys, pa.string()), **{
-                name: pa.array([counts[k] for k in keys], pa.int64()) for name, counts in (("inside", inside), ("outside", outside), ("pages", seen))}})
-
     labelled = pages.where(pages[html_col].rlike("(?i)<(article|main)[ >]")).select(pages[id_col].alias("id"), pages[html_col].alias("html"))
     sample = labelled.select("id").orderBy(F.xxhash64("id"), "id").limit(rows).distinct()
-    counted = labelled.join(F.broadcast(sample), "id").select("html").mapInArrow(run, "what string, inside long, outside long, pages long")
+    chosen = labelled.join(F.broadcast(sample), "id").select("html")
     odds = F.log((F.col("inside") + 1) / (F.col("outside") + 1))
-    clear = ~F.col("what").startswith("name ") | (F.col("pages") >= NAME_PAGES) & (F.abs(odds) >= NAME_ODDS)
-    weights = {}
-    for what, inside, outside in counted.groupBy("what").agg(*[F.sum(c).alias(c) for c in ("inside", "outside", "pages")]).where(
-            clear).select("what", "inside", "outside").collect():
+
+    names = _count_words(chosen, _by_name).where((F.col("pages") >= NAME_PAGES) & (F.abs(odds) >= NAME_ODDS))
+    weights = {r.what: max(-4.0, min(4.0, r.odds)) for r in names.select("what", odds.alias("odds")).collect()}
+    known = dict(weights)
+    for what, inside, outside, _ in _count_words(chosen, lambda page: _by_place(page, known)).collect():
         if what.startswith("tag "):
             weights[what] = -0.01 - 0.5 * outside / (inside + outside)
-        elif what != "linked" or inside + outside:
+        elif inside + outside:
             weights[what] = max(-4.0, min(4.0, math.log((inside + 1) / (outside + 1))))
     return weights
 
 
+def _by_name(page: str) -> Iterator[tuple[str, bool, int]]:
+    """The words under each class name, id and page part, and whether they are in the marked content."""
+    for block in blocks(page, {}):
+        for name in set(block.names):
+            yield f"name {name}", block.marked, block.size
+
+
+def _by_place(page: str, weights: dict[str, float]) -> Iterator[tuple[str, bool, int]]:
+    """The words in each element and in links, and the tags, with names already learned."""
+    for block in blocks(page, weights):
+        content = block.marked and not block.furniture
+        yield f"word {block.place}", content, block.size
+        yield "linked", content, block.size * block.linked
+        for tag in block.tags:
+            yield f"tag {tag}", content, 1
+
+
+def _count_words(pages: DataFrame, counted: Callable[[str], Iterator[tuple[str, bool, int]]]) -> DataFrame:
+    """Sums of what `counted` finds in pages: `what`, `inside` and `outside` the content, and the `pages` that have it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums: dict[str, list[int]] = {}
+            for page in batch.column(0).to_pylist():
+                seen = set()
+                for what, content, n in counted(page):
+                    total = sums.setdefault(what, [0, 0, 0])
+                    total[not content] += n
+                    total[2] += what not in seen
+                    seen.add(what)
+            columns = zip(*sums.values()) if sums else [()] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(sums, pa.string()), *[pa.array(c, pa.int64()) for c in columns]], ["what", "inside", "outside", "pages"])
+
+    found = pages.mapInArrow(run, "what string, inside long, outside long, pages long")
+    return found.groupBy("what").agg(*[F.sum(c).alias(c) for c in ("inside", "outside", "pages")])
+
+
 def _best_region(scores: list[tuple[float, float]]) -> slice:
     """The contiguous blocks with the highest total of tags and words; the tags before the first one don't count."""
     best, region, total, start = 0.0, slice(0, 0), 0.0, 0
@@ -351,7 +370,8 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
         scores = []
         for block in found:
             if block.furniture:
-                each = min(weights.get(f"word {block.place}", FURNISHED), FURNISHED)
+                # An advert in marked content is left out, but is no sign that the content ends.
+                each = 0.0 if block.marked else min(weights.get(f"word {block.place}", FURNISHED), FURNISHED)
             else:
                 each = max(weights.get(f"word {block.place}", PLAIN), least)
                 # The mark says more about a linked paragraph than its link does.

@@ -361,6 +361,7 @@ LONG = "Many words of the text. " * 9
     (f"<body><div><a href='/'>Home</a> <a href='/n'>News</a></div><p>{LONG}</p><div><a href='/x'>Other page</a></div></body>", LONG),
     (f"<article><p><a href='/'>A linked paragraph.</a></p><p>{LONG}</p></article>", f"A linked paragraph. {LONG}"),
     ("<body><div>Only a div.</div></body>", "Only a div."),
+    (f"<article><h1>Title</h1><div class='ad'>Buy this and that now, at once.</div><p>{LONG}</p></article>", f"Title {LONG}"),
 ])
 def test_names_and_links_in_and_around_the_content(page, expected):
     """Made-up pages whose class names or links could be taken for page furniture, or for content."""
@@ -374,8 +375,8 @@ def test_furniture_names_are_learned_from_marked_pages(spark, monkeypatch):
     page = f"<body><nav><p>Home</p></nav><div class='zq'><p>{LONG}</p></div><article><div class='ad-story'><p>{LONG}</p></div><p>End.</p></article></body>"
     weights = extraction.learn_weights(spark.createDataFrame([(i, page) for i in range(30)], "page_id long, html string"))
     assert weights["name zq"] < 0 and weights["name nav"] < 0 < weights["name ad-story"]
-    unmarked = f"<body><nav><p>Home</p></nav><p>Start.</p><div class='zq'><p>Not this.</p></div><div class='ad-story'><p>{LONG}</p></div></body>"
-    assert extraction.main_text(unmarked, weights) == f"Start. {LONG}".strip()
+    unmarked = f"<body><nav><p>Home</p></nav><p>The story starts here.</p><div class='zq'><p>Not this.</p></div><div class='ad-story'><p>{LONG}</p></div></body>"
+    assert extraction.main_text(unmarked, weights) == f"The story starts here. {LONG}".strip()
 
 
 def test_likelihood_of_a_text_in_pieces_and_in_company(spark, monkeypatch):
