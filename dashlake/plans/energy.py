@@ -25,7 +25,6 @@ from dashlake.functions.calendar import (
     day_of_week_no, half_hour_slot, is_weekend, iso_week, month_name, season, time_text,
     weekday_name, year_month,
 )
-from dashlake.operators.dedup import latest_per_key
 from dashlake.operators.ranking import competition_rank, top_n_per_group
 from dashlake.operators.reshape import unpivot_members
 from dashlake.operators.time_intelligence import date_spine, fill_calendar
@@ -62,11 +61,14 @@ def current_intervals(raw: DataFrame, columns: Sequence[str] | None = None) -> D
     """One reading per (zone_id, interval_start): the latest publication.
 
     Exact repeats share zone, interval and publication time, so any copy
-    serves.  Pass `columns` to carry only what a report needs.
+    serves.  Pass `columns` to carry only what a report needs.  Readings are
+    numbers, so each column's latest value can be kept in a hash table; a
+    `max` over whole rows would sort them all first.
     """
     wanted = READING_COLUMNS if columns is None else columns
-    payload = ["published_at", *[c for c in wanted if c not in (*KEYS, "published_at")]]
-    return latest_per_key(raw, KEYS, ["published_at"], payload)
+    payload = [c for c in wanted if c not in (*KEYS, "published_at")]
+    return raw.groupBy(*KEYS).agg(
+        F.max("published_at").alias("published_at"), *[F.max_by(c, "published_at").alias(c) for c in payload])
 
 
 def in_date_range(raw: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
