@@ -28,6 +28,15 @@ def half_hour_number(ts: Column | str) -> Column:
     return (F.unix_date(F.to_date(ts)).cast("long") * 48 + half_hour_slot(ts) - 1)
 
 
+def _next_known(column: str, series: str, order: str) -> Column:
+    """The nearest later value that isn't NULL.
+
+    Unlike a frame that reaches to the series' end, which Spark adds up anew for
+    every row, this passes over the rows once.
+    """
+    return F.expr(f"lead({column}) IGNORE NULLS OVER (PARTITION BY {series} ORDER BY {order})")
+
+
 def fill_gaps(current: DataFrame) -> DataFrame:
     """Every half hour from a zone's first to its last reading, missing values on the line between their neighbours.
 
@@ -46,18 +55,18 @@ def fill_gaps(current: DataFrame) -> DataFrame:
         F.min("at").alias("first_at"), *[F.min(known(c)).alias(f"first_{c}") for c in FILLED_COLUMNS],
         *[F.max(known(c)).alias(f"last_{c}") for c in FILLED_COLUMNS])
     months = Window.partitionBy("zone_id").orderBy("month")
-    earlier, later = months.rowsBetween(Window.unboundedPreceding, -1), months.rowsBetween(1, Window.unboundedFollowing)
+    earlier = months.rowsBetween(Window.unboundedPreceding, -1)
     passed_on = edges.select(
         F.col("zone_id").alias("_zone"), F.col("month").alias("_month"), F.lead("first_at").over(months).alias("next_month_at"),
         *[F.last(f"last_{c}", True).over(earlier).alias(f"earlier_{c}") for c in FILLED_COLUMNS],
-        *[F.first(f"first_{c}", True).over(later).alias(f"later_{c}") for c in FILLED_COLUMNS])
+        *[_next_known(f"first_{c}", "zone_id", "month").alias(f"later_{c}") for c in FILLED_COLUMNS])
 
     month = Window.partitionBy("zone_id", "month").orderBy("at")
-    so_far, ahead = month.rowsBetween(Window.unboundedPreceding, 0), month.rowsBetween(1, Window.unboundedFollowing)
-    near = rows.select(
+    so_far = month.rowsBetween(Window.unboundedPreceding, 0)
+    near = rows.select("*", *[known(c).alias(f"known_{c}") for c in FILLED_COLUMNS]).select(
         "zone_id", "month", "at", "interval_start", *FILLED_COLUMNS, F.lead("at").over(month).alias("next_at"),
-        *[F.last(known(c), True).over(so_far).alias(f"before_{c}") for c in FILLED_COLUMNS],
-        *[F.first(known(c), True).over(ahead).alias(f"after_{c}") for c in FILLED_COLUMNS])
+        *[F.last(f"known_{c}", True).over(so_far).alias(f"before_{c}") for c in FILLED_COLUMNS],
+        *[_next_known(f"known_{c}", "zone_id, month", "at").alias(f"after_{c}") for c in FILLED_COLUMNS])
     joined = near.join(passed_on, near["zone_id"].eqNullSafe(passed_on["_zone"]) & (near["month"] == passed_on["_month"]))
 
     until = F.coalesce("next_at", "next_month_at", F.col("at") + 1) - F.col("at") - 1

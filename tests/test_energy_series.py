@@ -135,3 +135,10 @@ def test_a_refresh_replaces_the_tables_of_the_one_before(spark):
     spark.range(1).write.parquet(os.path.join(root, "kpi_cards", "0000000009-cut"))
     os.remove(os.path.join(root, "kpi_cards", "0000000009-cut", "_SUCCESS"))
     assert published.read_published(spark, root, "kpi_cards").count() == 20
+
+
+def test_gap_filling_passes_over_a_month_once(spark):
+    """A frame that reaches to the series' end is added up anew for every row, which takes the square of the rows."""
+    current = spark.createDataFrame([], "zone_id long, interval_start timestamp_ntz, " + ", ".join(f"{c} double" for c in energy_series.FILLED_COLUMNS))
+    plan = energy_series.fill_gaps(current)._jdf.queryExecution().analyzed().toString().lower()
+    assert "windowframe" in plan and "unboundedfollowing" not in plan
