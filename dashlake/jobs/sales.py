@@ -18,6 +18,9 @@ from dashlake.plans import sales
 from dashlake.sources.sinks import new_run_folder, rebuild_table
 from dashlake.sources.tables import read_table
 
+# A task that holds lines in memory gets about so many, however large the table.
+LINES_PER_TASK = 1_000_000
+
 
 def raw_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_lines")
@@ -211,7 +214,9 @@ def item_pairs_in_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingredient_use_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and orders per ingredient and week, to plan purchases."""
-    return sales.ingredient_use_by_week(clean_lines(spark, data_dir))
+    raw = raw_order_lines(spark, data_dir)
+    tasks = max(spark.sparkContext.defaultParallelism, -(-raw.count() // LINES_PER_TASK))
+    return sales.ingredient_use_by_week(sales.clean_order_lines(raw.repartition(tasks, "line_id")), tasks)
 
 
 def menu_review(spark: SparkSession, data_dir: str) -> DataFrame:

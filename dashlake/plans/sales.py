@@ -274,8 +274,14 @@ def item_pairs_in_orders(lines: DataFrame) -> DataFrame:
     return pairs.select("item_a", "item_b", F.col("orders").alias("orders_together"), "orders_a", "orders_b", lift.alias("lift"))
 
 
-def ingredient_use_by_week(lines: DataFrame) -> DataFrame:
-    """Units sold and distinct orders per ingredient and week (its Monday); an ingredient counts once a line."""
+def ingredient_use_by_week(lines: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Units sold and distinct orders per ingredient and week (its Monday); an ingredient counts once a line.
+
+    With `tasks`, each order's lines meet in one of so many tasks before their
+    ingredients are listed, so the much longer list isn't shuffled.
+    """
+    if tasks:
+        lines = lines.repartition(tasks, "order_id")
     named = F.transform(F.split("ingredients", ","), lambda part: F.lower(trim_spaces(part)))
     used = lines.select(
         F.date_sub("order_date", F.weekday("order_date")).alias("week_start"), "order_id", "quantity",

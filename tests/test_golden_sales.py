@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from dashlake.jobs import sales as sales_jobs
 from dashlake.plans import sales
 
 
@@ -128,3 +130,15 @@ def test_pairs_and_ingredients_by_hand(spark):
     found = sorted((str(r.week_start), r.ingredient, r.units, r.orders) for r in sales.ingredient_use_by_week(lines).collect())
     assert found == [("2021-12-27", "oil", 2, 1), ("2021-12-27", "rice", 1, 1), ("2021-12-27", "salt", 3, 1),
                      ("2022-01-03", "rice", 3, 1), ("2022-01-03", "salt", 8, 2)]
+
+
+def test_a_task_gets_no_more_order_lines_as_the_table_grows(spark, tmp_path, monkeypatch):
+    """Made-up lines: 900 of them, of two units and with two ingredients each."""
+    monkeypatch.setattr(sales_jobs, "LINES_PER_TASK", 10)
+    spark.range(900).selectExpr(
+        "id line_id", "id div 3 order_id", "'a_s' item_code", "2 quantity", "date'2022-01-03' order_date", "'12:00:00' order_time", "cast(1 as decimal(10,2)) unit_price",
+        "cast(2 as decimal(18,2)) total_price", "'S' size", "'Garden' category", "'Salt, Oil' ingredients", "'A' item_name").write.parquet(str(tmp_path / "order_lines.parquet"))
+    found = sales_jobs.ingredient_use_by_week(spark, str(tmp_path))
+    assert sorted((r.ingredient, r.units, r.orders) for r in found.collect()) == [("oil", 1800, 300), ("salt", 1800, 300)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert {int(n) for n in re.findall(r"hashpartitioning\((?:line|order)_id#\d+L?, (\d+)\)", plan)} == {90}
