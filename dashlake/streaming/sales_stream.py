@@ -19,6 +19,8 @@ from dashlake.sources.sinks import append_new_keys, new_run_folder, table_exists
 from dashlake.sources.tables import stream_glob, table_path
 from dashlake.streaming.runner import file_stream, refresh_derived, run_until_caught_up
 
+# A task that holds a batch's lines in memory gets about so many, however large the batch.
+LINES_PER_TASK = 1_000_000
 HOURLY_COLUMNS = ["order_date", "order_hour", "orders", "units", "revenue"]
 
 
@@ -38,7 +40,8 @@ def ingest_order_lines(spark: SparkSession, source: str, warehouse: str,
     }
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        clean = sales.clean_order_lines(batch)
+        tasks = max(spark.sparkContext.defaultParallelism, -(-batch.count() // LINES_PER_TASK))
+        clean = sales.clean_order_lines(batch.repartition(tasks, "line_id"))
         month_lines = append_new_keys(clean, paths["lines"], ["line_id"], "order_month",
                                       F.date_format("order_date", "yyyy-MM"))
         refresh_derived(month_lines, hourly_orders_by_month, paths["hourly"], "order_month")

@@ -292,3 +292,21 @@ def test_a_cut_merge_is_not_read_and_untouched_months_stay(spark):
     current_table.write_batch(rows((None, "2020-01-01", 7)), table.changes, 3)
     assert table.waiting(spark) == [3] and values() == [("", "2020-01-01", 7), *state[1:]]
     assert len(table.outdated(spark)) == 3
+
+
+def test_a_larger_batch_of_order_lines_is_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
+    """Made-up lines: 900 of them, three to an order."""
+    source, tasks, append = str(tmp_path / "order_lines"), [], sales_stream.append_new_keys
+    spark.range(900).selectExpr(
+        "id line_id", "id div 3 order_id", "'a_s' item_code", "2 quantity", "date'2022-01-03' order_date", "'12:00:00' order_time", "cast(1 as decimal(10,2)) unit_price",
+        "cast(2 as decimal(18,2)) total_price", "'S' size", "'Garden' category", "'Salt' ingredients", "'A' item_name").write.parquet(source)
+
+    def counted(lines, *rest):
+        tasks.append(lines.rdd.getNumPartitions())
+        return append(lines, *rest)
+
+    monkeypatch.setattr(sales_stream, "LINES_PER_TASK", 10)
+    monkeypatch.setattr(sales_stream, "append_new_keys", counted)
+    paths = sales_stream.ingest_order_lines(spark, source, str(tmp_path / "warehouse"))
+    assert tasks == [90]
+    assert [tuple(r)[1:4] for r in sales_stream.read_hourly_table(spark, paths["hourly"]).collect()] == [(12, 300, 1800)]
