@@ -4,11 +4,13 @@ A word's embedding is the sum of those of the word and of its first few bytes,
 each found by hashing, so new forms of a known stem are recognised.  Filters
 over one, two and three neighbouring words slide over the whole text, each keeps
 its highest response, and a weighted sum of these is the score.  A long text is
-read piece by piece, and the highest response of all pieces counts.  Training is
-plain numpy on a bounded sample of labelled texts.
+read piece by piece, and the highest response of all pieces counts.
 
-The score depends on the text alone.  Since one cut doesn't suit all languages
-alike, each also has its own threshold, found on texts kept from training.
+Training goes over every labelled text outside the held-out fifth, whole: each
+partition improves the network on its own texts, and the results are averaged
+by texts seen.  The score depends on the text alone.  Since one cut doesn't suit
+all languages alike, each also has its own threshold.  The thresholds come from
+a fifth of the labelled texts, which the weights aren't trained on.
 """
 
 from __future__ import annotations
@@ -22,13 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dashlake.llm.shingles import mix, powers_up_to
+from dashlake.llm.storage import saved
 
 BUCKETS, DEPTH = 1 << 18, 8
 WIDTHS, FILTERS = (1, 2, 3), 8
 STEMS = (4, 5, 6)
 TOXIC = 0.5
-# Training takes at most so many texts of each label, and none with more words; scoring has no limit.
-TEXTS_PER_LABEL, TRAINING_WORDS = 3_000, 5_000
+# A partition trains on about so many bytes of text, since a network learns little from a few texts.
+BYTES_PER_PARTITION = 1 << 24
 EPOCHS, BATCH, RATE = 5, 64, 0.02
 # Buckets that fewer training texts hold stay out, since a rare word tells its text apart, not its kind.
 LEAST_TEXTS = 5
@@ -114,6 +117,10 @@ class WordNetwork:
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         """The probability that each whole text is toxic."""
+        return 1 / (1 + np.exp(-self.margins(texts)))
+
+    def margins(self, texts: list[bytes]) -> np.ndarray:
+        """The log-odds that each whole text is toxic, from -30 to 30."""
         top = np.zeros((len(texts), self.filters.shape[1]), np.float32)
         waiting: list[np.ndarray] = []
         owners: list[int] = []
@@ -138,18 +145,29 @@ class WordNetwork:
                     waiting, owners, size = [], [], 0
         if waiting:
             pool()
-        return 1 / (1 + np.exp(-np.clip(self.log_odds(top).astype(float), -30, 30)))
+        return np.clip(self.log_odds(top).astype(float), -30, 30)
+
+    def packed(self) -> np.ndarray:
+        """All weights in rows of DEPTH, those of the embedding first."""
+        small = np.concatenate([self.filters.ravel(), self.bias, self.output, [self.output_bias]]).astype(np.float32)
+        return np.concatenate([self.embedding, np.pad(small, (0, -len(small) % DEPTH)).reshape(-1, DEPTH)])
+
+    @classmethod
+    def unpacked(cls, rows: np.ndarray) -> WordNetwork:
+        size, count = WIDTHS[-1] * DEPTH, len(WIDTHS) * FILTERS
+        filters, bias, output, rest = np.split(rows[BUCKETS + 1 :].ravel(), np.cumsum([size * count, count, count]))
+        return cls(rows[: BUCKETS + 1].copy(), filters.reshape(size, count).copy(), bias.copy(), output.copy(), float(rest[0]))
 
 
-def _start(texts: list[np.ndarray], label: np.ndarray, seed: int) -> WordNetwork:
-    """Small random weights, but the first filter of each width starts from how much more often toxic texts hold a word."""
+def _start(seen: np.ndarray, texts: np.ndarray, seed: int) -> WordNetwork:
+    """Small random weights, but the first filter of each width starts from how much more often toxic texts hold a word.
+
+    `seen` counts the clean and the toxic texts with each bucket, `texts` all clean and all toxic ones.
+    """
     rng = np.random.default_rng(seed)
     draw = lambda *shape, scale: (rng.standard_normal(shape) * scale).astype(np.float32)
-    seen = np.zeros((2, BUCKETS + 1))
-    for buckets, toxic in zip(texts, label):
-        seen[int(toxic), np.unique(buckets)] += 1
     embedding = draw(BUCKETS + 1, DEPTH, scale=0.1)
-    expected = seen.sum(axis=0) * np.array([[len(label) - label.sum()], [label.sum()]]) / len(label)
+    expected = seen.sum(axis=0) * texts[:, None] / texts.sum()
     shift = np.log(seen + 1) - np.log(expected + 1)
     embedding[:, 0] = shift[1] - shift[0]
     embedding[seen.sum(axis=0) < LEAST_TEXTS] = 0
@@ -162,47 +180,98 @@ def _start(texts: list[np.ndarray], label: np.ndarray, seed: int) -> WordNetwork
     return WordNetwork(embedding, filters, np.full(mask.shape[1], -0.1, np.float32), output, -1.0)
 
 
-def fit(texts: list[np.ndarray], label: np.ndarray, seed: int = 11) -> WordNetwork:
-    """Train on the buckets of texts and their 0/1 labels, with a step size for each weight (Adagrad)."""
-    net = _start(texts, label, seed)
-    known = net.embedding.any(axis=1)
-    texts = [np.where(known[t], t, BUCKETS) for t in texts]
-    mask = _filter_mask()
-    rng = np.random.default_rng(seed)
-    small = [net.filters, net.bias, net.output]
-    squares = [np.full_like(w, 1e-3) for w in small]
-    embedding_squares = np.full(net.embedding.shape, 1e-3, np.float32)
-    by_length = np.argsort([len(t) for t in texts], kind="stable")
-    groups = np.array_split(by_length, -(-len(texts) // BATCH))
-    for _ in range(EPOCHS):
-        for g in rng.permutation(len(groups)):
-            rows = groups[g]
-            x = np.full((len(rows), max(len(texts[i]) for i in rows) + WIDTHS[-1], 1 + len(STEMS)), BUCKETS, np.int32)
-            for place, i in enumerate(rows):
-                x[place, : len(texts[i])] = texts[i]
-            x[rng.random(x.shape, np.float32) < DROPPED] = BUCKETS
-            near = net.near(x)
-            response = near @ net.filters
-            at = response.argmax(axis=1)
-            top = np.take_along_axis(response, at[:, None, :], axis=1)[:, 0]
-            error = ((1 / (1 + np.exp(-np.clip(net.log_odds(top), -30, 30)))) - label[rows]).astype(np.float32) / len(rows)
-            back = error[:, None] * net.output * (top + net.bias > 0)
-            seen = np.take_along_axis(near, at[:, :, None], axis=1)
-            slopes = [np.einsum("nfd,nf->df", seen, back) * mask, back.sum(axis=0), np.maximum(top + net.bias, 0).T @ error]
-            to_near = (back[:, :, None] * net.filters.T).reshape(*back.shape, WIDTHS[-1], 1, DEPTH)
-            places = np.minimum(at[:, :, None] + np.arange(WIDTHS[-1]), x.shape[1] - 1)
-            touched = x[np.arange(len(rows))[:, None, None], places]
-            buckets, where = np.unique(touched, return_inverse=True)
-            to_embedding = np.zeros((len(buckets), DEPTH), np.float32)
-            np.add.at(to_embedding, where.reshape(-1), np.broadcast_to(to_near, (*touched.shape, DEPTH)).reshape(-1, DEPTH))
-            to_embedding[buckets == BUCKETS] = 0
-            for w, slope, total in zip(small, slopes, squares):
-                total += slope * slope
-                w -= RATE * slope / np.sqrt(total)
-            embedding_squares[buckets] += to_embedding * to_embedding
-            net.embedding[buckets] -= RATE * to_embedding / np.sqrt(embedding_squares[buckets])
-            net.output_bias -= RATE * float(error.sum())
-    return net
+def _strongest(net: WordNetwork, text: bytes, rng: np.random.Generator) -> np.ndarray:
+    """For each filter the buckets of the words in the whole text that it responds to most, with some of them hidden."""
+    top = np.zeros(net.filters.shape[1], np.float32)
+    found = np.full((len(top), WIDTHS[-1], 1 + len(STEMS)), BUCKETS, np.int32)
+    for words in segments(text):
+        if len(words) > len(_BLANK):
+            words = np.where(rng.random(words.shape, np.float32) < DROPPED, np.int32(BUCKETS), words)
+            response = net.near(words) @ net.filters
+            at = response.argmax(axis=0)
+            value = response[at, np.arange(len(at))]
+            better = value > top
+            top[better] = value[better]
+            found[better] = words[at[better, None] + np.arange(WIDTHS[-1])]
+    return found
+
+
+def _improve(net: WordNetwork, squares: WordNetwork, texts: list[bytes], label: np.ndarray, weight: np.ndarray, rng: np.random.Generator) -> None:
+    """One step on whole texts and their 0/1 labels, with a step size for each weight (Adagrad)."""
+    touched = np.stack([_strongest(net, t, rng) for t in texts])
+    # Buckets left out at the start stay out.
+    touched[~net.embedding.any(axis=1)[touched]] = BUCKETS
+    near = net.embedding[touched].sum(axis=-2).reshape(*touched.shape[:2], -1)
+    top = np.einsum("nfd,df->nf", near, net.filters)
+    error = ((1 / (1 + np.exp(-np.clip(net.log_odds(top), -30, 30)))) - label) * weight / len(texts)
+    error = error.astype(np.float32)
+    back = error[:, None] * net.output * (top + net.bias > 0)
+    slopes = [np.einsum("nfd,nf->df", near, back) * _filter_mask(), back.sum(axis=0), np.maximum(top + net.bias, 0).T @ error]
+    to_near = (back[:, :, None] * net.filters.T).reshape(*back.shape, WIDTHS[-1], 1, DEPTH)
+    buckets, where = np.unique(touched, return_inverse=True)
+    to_embedding = np.zeros((len(buckets), DEPTH), np.float32)
+    np.add.at(to_embedding, where.reshape(-1), np.broadcast_to(to_near, (*touched.shape, DEPTH)).reshape(-1, DEPTH))
+    to_embedding[buckets == BUCKETS] = 0
+    for w, slope, total in zip((net.filters, net.bias, net.output), slopes, (squares.filters, squares.bias, squares.output)):
+        total += slope * slope
+        w -= RATE * slope / np.sqrt(total)
+    squares.embedding[buckets] += to_embedding * to_embedding
+    net.embedding[buckets] -= RATE * to_embedding / np.sqrt(squares.embedding[buckets])
+    net.output_bias -= RATE * float(error.sum())
+
+
+def fit(texts: DataFrame, counts: np.ndarray, seed: int = 11) -> WordNetwork:
+    """Train on all rows of `texts` (label, text); `counts` are the numbers of clean and of toxic ones, which weigh the same together."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((2, BUCKETS), np.int64)
+        for batch in batches:
+            for label, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                parts = [np.unique(s) for s in segments(text.as_buffer().to_pybytes())]
+                found = np.unique(np.concatenate(parts))
+                seen[label, found[found < BUCKETS]] += 1
+        held = np.flatnonzero(seen.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(seen[0, held]), pa.array(seen[1, held])], ["i", "clean", "toxic"])
+
+    found = texts.mapInArrow(count, "i long, clean long, toxic long").groupBy("i").agg(F.sum("clean"), F.sum("toxic")).toArrow()
+    seen = np.zeros((2, BUCKETS + 1))
+    seen[:, found.column(0).to_numpy()] = found.column(1).to_numpy(), found.column(2).to_numpy()
+    state = _start(seen, counts, seed).packed()
+    state = np.concatenate([state, np.full_like(state, 1e-3)], axis=1)
+    names = [f"v{k}" for k in range(2 * DEPTH)]
+    for epoch in range(EPOCHS):
+        shared = texts.sparkSession.sparkContext.broadcast(state)
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            before, rng = shared.value, np.random.default_rng((seed, epoch))
+            net, squares = WordNetwork.unpacked(before[:, :DEPTH]), WordNetwork.unpacked(before[:, DEPTH:])
+            waiting, labels, seen = [], [], 0
+
+            def step() -> None:
+                label = np.array(labels)
+                _improve(net, squares, waiting, label, counts.sum() / 2 / counts[label], rng)
+                waiting.clear()
+                labels.clear()
+
+            for batch in batches:
+                for label, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                    waiting.append(text.as_buffer().to_pybytes())
+                    labels.append(label)
+                    seen += 1
+                    if len(waiting) == BATCH:
+                        step()
+            if waiting:
+                step()
+            after = np.concatenate([net.packed(), squares.packed()], axis=1)
+            changed = np.flatnonzero((after != before).any(axis=1))
+            values = after[changed] * np.float32(seen)
+            yield pa.RecordBatch.from_arrays([pa.array(changed), pa.array(np.full(len(changed), seen)), *map(pa.array, values.T.copy())], ["i", "n", *names])
+
+        schema = ", ".join(["i long", "n long", *(f"{v} float" for v in names)])
+        mean = texts.mapInArrow(learn, schema).groupBy("i").agg(*((F.sum(v) / F.sum("n")).alias(v) for v in names)).toArrow()
+        state = state.copy()
+        state[mean.column(0).to_numpy()] = np.stack([mean.column(v).to_numpy() for v in names], axis=1)
+        shared.unpersist()
+    return WordNetwork.unpacked(state[:, :DEPTH])
 
 
 def best_cut(value: np.ndarray, label: np.ndarray, weight: np.ndarray) -> float:
@@ -222,51 +291,44 @@ def held_out(id_col: Column) -> Column:
     return F.coalesce(F.pmod(F.crc32(id_col.cast("string")), F.lit(5)) == 0, F.lit(False))
 
 
-def train(docs: DataFrame, labels: DataFrame, texts: int = TEXTS_PER_LABEL) -> WordNetwork | None:
-    """Train on at most `texts` toxic and as many clean documents outside the held-out fifth; None without both kinds.
+def train(docs: DataFrame, labels: DataFrame) -> WordNetwork | None:
+    """Train on all labelled documents outside the held-out fifth; None without both toxic and clean ones.
 
     Null labels are left out; of repeated labels of a document the more frequent
-    one counts.  A fifth of the sample is kept back to find the cuts on, where
-    each text weighs as many documents as it stands for.
+    one counts.  A fifth of the texts is kept back to find the cuts on; where
+    these or the others lack a label, all serve for both.
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg((F.avg("toxic") >= 0.5).cast("int").alias("label")).where(
         ~held_out(F.col("doc_id")))
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    sample = known.where("label = 1").orderBy(*order).limit(texts).unionByName(known.where("label = 0").orderBy(*order).limit(texts))
+    text = F.coalesce("text", F.lit(""))
+    # Labels grow with the documents, so neither side of the join is broadcast.
+    labelled = docs.where(~held_out(F.col("doc_id"))).select("doc_id", F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), text.alias("text")).join(
+        known.hint("merge"), "doc_id")
+    # Copies of a text stay on one side of the split; the order by hashes mixes the texts of a partition.
+    texts = saved(labelled.withColumn("kept", F.pmod(F.xxhash64("text"), F.lit(5)) == 4).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id").drop("doc_id"))
+    sizes = texts.groupBy("kept", "label").agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("text")).alias("bytes")).collect()
+    if len({r.label for r in sizes}) < 2:
+        return None
+    apart = len(sizes) == 4
+    used = [r for r in sizes if not (apart and r.kept)]
+    counts = np.array([sum(r.n for r in used if r.label == k) for k in (0, 1)])
+    partitions = max(1, sum(r.bytes for r in used) // BYTES_PER_PARTITION)
+    net = fit((texts.where("not kept") if apart else texts).select("label", "text").coalesce(partitions), counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep, found = [], []
-            for i, text in enumerate(batch.column(2)):
-                buckets = np.concatenate([s[: len(s) - len(_BLANK)] for s in segments((text.as_py() or "").encode("utf-8", "surrogatepass"))])
-                if len(buckets) <= TRAINING_WORDS:
-                    keep.append(i)
-                    found.append(buckets.tobytes())
-            kept = batch.take(pa.array(keep, pa.int64()))
-            yield pa.RecordBatch.from_arrays([kept.column(0), kept.column(1), pa.array(found, pa.binary())], ["label", "lang", "buckets"])
-
-    chosen = docs.select("doc_id", F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").join(F.broadcast(sample), "doc_id")
-    found = chosen.select("label", "lang", "text").mapInArrow(run, "label int, lang string, buckets binary").orderBy(F.xxhash64("buckets"), "label", "lang").toPandas()
-    label = found["label"].to_numpy(float)
-    if len(label) < 2 or label.min() == label.max():
-        return None
-    counts = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
-    weight = np.where(label == 1, counts[1] / label.sum(), counts[0] / (len(label) - label.sum()))
-    buckets = [np.frombuffer(b, np.int32).reshape(-1, 1 + len(STEMS)) for b in found["buckets"]]
-    kept = np.arange(len(label)) % 5 == 4
-    if len(set(label[kept])) < 2 or len(set(label[~kept])) < 2:
-        kept[:] = True
-        net = fit(buckets, label)
-    else:
-        net = fit([b for b, k in zip(buckets, kept) if not k], label[~kept])
-    value = np.array([net.log_odds(np.maximum((net.near(np.concatenate([b, _BLANK])) @ net.filters).max(axis=0, initial=0), 0))
-                      for b, k in zip(buckets, kept) if k])
-    label, weight, lang = label[kept], weight[kept], found["lang"].to_numpy()[kept]
+            value = np.concatenate([np.zeros(0), *(net.margins([t.as_buffer().to_pybytes() for t in batch.column(2).slice(k, 256)]) for k in range(0, len(batch), 256))])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(np.round(value, 3))], ["label", "lang", "value"])
+
+    # Rounded to thousandths, the values of any number of texts are few enough to count.
+    found = (texts.where("kept") if apart else texts).select("label", "lang", "text").mapInArrow(run, "label int, lang string, value double").groupBy(
+        "label", "lang", "value").count().toArrow()
+    label, lang, value, weight = (c.to_numpy() for c in found.columns)
     common = best_cut(value, label, weight)
     net.output_bias -= common
     for name in sorted(set(lang)):
         own = lang == name
-        if min(label[own].sum(), (1 - label[own]).sum()) >= LEAST_FOR_THRESHOLD:
+        if min(weight[own & (label == k)].sum() for k in (0, 1)) >= LEAST_FOR_THRESHOLD:
             net.thresholds[name] = float(1 / (1 + np.exp(common - best_cut(value[own], label[own], weight[own]))))
     return net
 

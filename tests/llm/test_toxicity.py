@@ -78,3 +78,13 @@ def test_best_cut_lies_midway_between_the_labels():
     value, label = np.array([0.1, 0.9, 0.3, 0.7, 0.3]), np.array([0, 1, 0, 1, 0.0])
     assert toxicity.best_cut(value, label, np.ones(5)) == pytest.approx(0.5)
     assert toxicity.best_cut(np.array([0.2, 0.2, 0.6]), np.array([1.0, 0, 0]), np.array([3.0, 1, 1])) < 0.2
+
+
+def test_training_sees_long_texts_whole(spark):
+    """Made-up texts: one in 20 is toxic, and its one telling word comes after 6,000 others."""
+    words = ["tare", "miso", "ludé", "kino"]
+    filler = " ".join(random.Random(2).choices(words, k=6_000))
+    rows = [(i, f"{i} {filler} zubrag" if i % 20 == 0 else f"{i} {' '.join(words)}", "en", "a", 1, "n", i, 1, "k") for i in range(2_000)]
+    net = toxicity.train(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([(r[0], None, int(r[0] % 20 == 0)) for r in rows], LABELS))
+    scores = net.score([s.encode() for s in (filler + " zubrag", "zubrag", "tare miso")])
+    assert min(scores[:2]) > 0.5 > scores[2]
