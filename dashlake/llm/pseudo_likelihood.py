@@ -31,6 +31,8 @@ OWN, SHARED = 191, 64
 CLASSES = OWN + SHARED + 1
 OUTSIDE = CLASSES - 1
 AROUND = 2
+# The places around a word, counted from the first.
+SIDES = [k for k in range(2 * AROUND + 1) if k != AROUND]
 DEPTH, HIDDEN = 16, 32
 GROUP = 16
 WORDS_AT_ONCE, PIECE = 1 << 20, 1 << 16
@@ -38,12 +40,29 @@ PASSES, BATCH, RATE = 2, 4096, 0.05
 
 
 def _softmax(z: np.ndarray) -> np.ndarray:
-    # The limit keeps sums finite; a matrix product adds up short rows faster than a sum does.
-    z = np.exp(np.minimum(z, 80, out=z), out=z)
-    z /= (z @ np.ones(z.shape[1], z.dtype))[:, None]
+    """Turn each column into probabilities, in place."""
+    # The limit keeps sums finite.
+    np.exp(np.minimum(z, 80, out=z), out=z)
+    z /= np.ones(len(z), z.dtype) @ z
     return z
 
 
+@dataclass
+class Prediction:
+    """What the network makes of the words of a stretch, which are sorted by class: a column for each word.
+
+    `order` sorts them and `places` says where they stand; `groups` holds each
+    group among them with its columns.
+    """
+
+    order: np.ndarray
+    places: np.ndarray
+    groups: list[tuple[int, slice]]
+    hidden: np.ndarray
+    group: np.ndarray
+    within: np.ndarray
+
+
 @dataclass
 class WindowNetwork:
     """The words with a class of their own, sorted, and the weights: embedding, hidden layer, choice of group, choice within each group."""
@@ -51,33 +70,46 @@ class WindowNetwork:
     frequent: np.ndarray
     weights: list[np.ndarray]
 
+    def __post_init__(self) -> None:
+        # Where the frequent words with the same first 16 bits begin, and how many of them there are at most.
+        self.begin = np.searchsorted(self.frequent, np.arange(-1 << 15, 1 << 15) << 48).astype(np.int16)
+        self.most = int(np.diff(self.begin, append=len(self.frequent)).max())
+
     def classes(self, words: np.ndarray) -> np.ndarray:
-        shared = OWN + words % SHARED
+        shared = (OWN + words % SHARED).astype(np.uint8)
         if not len(self.frequent):
             return shared
-        at = np.minimum(np.searchsorted(self.frequent, words), len(self.frequent) - 1)
-        return np.where(self.frequent[at] == words, at, shared)
-
-    def hidden(self, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        x = self.weights[0][near].reshape(len(near), -1)
-        return x, np.tanh(x @ self.weights[1] + self.weights[2])
-
-    def by_group(self, h: np.ndarray, target: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each group among the targets: its number, the places of its words, and the probabilities within it."""
-        group = target // GROUP
-        order = np.argsort(group.astype(np.uint8), kind="stable")
-        ends = np.concatenate(([0], np.cumsum(np.bincount(group, minlength=CLASSES // GROUP))))
-        for g in np.flatnonzero(np.diff(ends)):
-            at = order[ends[g] : ends[g + 1]]
-            yield g, at, _softmax(h[at] @ self.weights[5][g] + self.weights[6][g])
+        last = len(self.frequent) - 1
+        at = np.minimum(self.begin.take((words >> 48) + (1 << 15)), last)
+        for _ in range(self.most - 1):
+            at = np.minimum(at + (self.frequent.take(at) < words), last)
+        return np.where(self.frequent.take(at) == words, at, shared).astype(np.uint8)
+
+    def predict(self, near: np.ndarray, target: np.ndarray) -> Prediction:
+        """Predict the words of a stretch, whose classes are `target`, from those around each."""
+        embedding, w1, b1, to_group, group_bias, within, within_bias = self.weights
+        order = np.argsort(target, kind="stable")
+        places = np.flatnonzero(near[AROUND:-AROUND] != OUTSIDE)[order]
+        ends = np.cumsum([0, *np.bincount(target // GROUP, minlength=CLASSES // GROUP)])
+        groups = [(g, slice(ends[g], ends[g + 1])) for g in np.flatnonzero(np.diff(ends))]
+        total = np.tile(b1, (len(target), 1))
+        for k, w in zip(SIDES, np.split(w1, len(SIDES))):
+            # What each class adds at this side is worked out once, not for every word.
+            total += (embedding @ w).take(near.take(places + k), axis=0)
+        h = np.ascontiguousarray(total.T)
+        np.tanh(h, out=h)
+        inner = np.empty((GROUP, len(target)), h.dtype)
+        for g, part in groups:
+            inner[:, part] = within[g].T @ h[:, part] + within_bias[g][:, None]
+        return Prediction(order, places, groups, h, _softmax(to_group.T @ h + group_bias[:, None]), _softmax(inner))
 
     def log_probabilities(self, near: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """The log-probability of each target class in its surroundings."""
-        _, h = self.hidden(near)
-        found = _softmax(h @ self.weights[3] + self.weights[4])[np.arange(len(target)), target // GROUP]
-        for _, at, p in self.by_group(h, target):
-            found[at] *= p[np.arange(len(at)), target[at] % GROUP]
-        return np.log(np.maximum(found, 1e-30))
+        """The log-probability of each word's class in its surroundings."""
+        found = self.predict(near, target)
+        ranked, each = target[found.order], np.arange(len(target))
+        out = np.empty(len(target), found.group.dtype)
+        out[found.order] = np.log(np.maximum(found.group[ranked // GROUP, each] * found.within[ranked % GROUP, each], 1e-30))
+        return out
 
 
 @dataclass
@@ -94,31 +126,44 @@ def _words(text: str | None) -> np.ndarray:
     return word_hashes(text).view(np.int64)
 
 
-def _windows(classes: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The classes around each position; beyond the text's ends they are OUTSIDE."""
-    padded = np.full(len(classes) + 2 * AROUND, OUTSIDE, np.int64)
-    padded[AROUND : AROUND + len(classes)] = classes
-    return padded[at[:, None] + np.array([k for k in range(2 * AROUND + 1) if k != AROUND])]
+def _stretches(texts: list[np.ndarray], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The classes of texts in stretches of `size` words: with those around them, and alone.  OUTSIDE stands between texts."""
+    edge = np.full(AROUND, OUTSIDE, np.uint8)
+    line = np.concatenate([edge, *(part for text in texts for part in (text, edge))])
+    places = np.flatnonzero(line != OUTSIDE)
+    for k in range(0, len(places), size):
+        at = places[k : k + size]
+        yield line[at[0] - AROUND : at[-1] + AROUND + 1], line[at]
 
 
 def _improve(net: WindowNetwork, near: np.ndarray, target: np.ndarray, squares: list[np.ndarray]) -> None:
-    """One step of Adagrad on the windows and the words they surround."""
+    """One step of Adagrad on the words of a stretch."""
     embedding, w1, _, to_group, _, within, within_bias = net.weights
-    x, h = net.hidden(near)
-    error = _softmax(h @ to_group + net.weights[4])
-    error[np.arange(len(target)), target // GROUP] -= 1
+    found = net.predict(near, target)
+    h, error, inner = found.hidden, found.group, found.within
+    ranked, each = target[found.order], np.arange(len(target))
+    error[ranked // GROUP, each] -= 1
+    inner[ranked % GROUP, each] -= 1
     error /= len(target)
-    back = error @ to_group.T
+    inner /= len(target)
+    back = to_group @ error
     to_within, to_bias = np.zeros_like(within), np.zeros_like(within_bias)
-    for g, at, p in net.by_group(h, target):
-        p[np.arange(len(at)), target[at] % GROUP] -= 1
-        p /= len(target)
-        to_within[g], to_bias[g] = h[at].T @ p, p.sum(0)
-        back[at] += p @ within[g].T
+    for g, part in found.groups:
+        to_within[g], to_bias[g] = h[:, part] @ inner[:, part].T, inner[:, part].sum(axis=1)
+        back[:, part] += within[g] @ inner[:, part]
     back *= 1 - h * h
-    places = (near.reshape(-1, 1) * DEPTH + np.arange(DEPTH)).ravel()
-    to_embedding = np.bincount(places, (back @ w1.T).ravel(), embedding.size).astype(np.float32).reshape(embedding.shape)
-    for w, g, s in zip(net.weights, (to_embedding, x.T @ back, back.sum(0), h.T @ error, error.sum(0), to_within, to_bias), squares):
+    n = len(near) - 2 * AROUND
+    in_place = np.zeros((n, HIDDEN), np.float32)
+    in_place[found.places] = back.T
+    e, to_near, to_w1 = embedding.take(near, axis=0), np.zeros((len(near), DEPTH), np.float32), []
+    for k, w in zip(SIDES, np.split(w1, len(SIDES))):
+        to_w1.append(e[k : k + n].T @ in_place)
+        to_near[k : k + n] += in_place @ w.T
+    order = np.argsort(near, kind="stable")
+    classes, first = np.unique(near[order], return_index=True)
+    to_embedding = np.zeros_like(embedding)
+    to_embedding[classes] = np.add.reduceat(to_near.take(order, axis=0), first, axis=0)
+    for w, g, s in zip(net.weights, (to_embedding, np.concatenate(to_w1), back.sum(axis=1), h @ error.T, error.sum(axis=1), to_within, to_bias), squares):
         s += g * g
         w -= RATE * g / (np.sqrt(s) + 1e-6)
 
@@ -156,19 +201,15 @@ def train(docs: DataFrame, text_col: str = "text", seed: int = 3) -> LanguageMod
             squares, waiting, size, seen = [np.zeros_like(w) for w in own.weights], [], 0, 0
             for batch in batches:
                 for text in batch.column(0).to_pylist():
-                    classes = own.classes(_words(text))
-                    for start in range(0, len(classes), WORDS_AT_ONCE):
-                        at = np.arange(start, min(start + WORDS_AT_ONCE, len(classes)))
-                        waiting.append((_windows(classes, at), classes[at]))
-                        size += len(at)
-                        if size >= 4 * BATCH:
-                            near, target = (np.concatenate(x) for x in zip(*waiting))
-                            for k in range(0, len(near), BATCH):
-                                _improve(own, near[k : k + BATCH], target[k : k + BATCH], squares)
-                            seen, waiting, size = seen + size, [], 0
-            if size:
-                _improve(own, *(np.concatenate(x) for x in zip(*waiting)), squares)
-                seen += size
+                    waiting.append(own.classes(_words(text)))
+                    size += len(waiting[-1])
+                    if size >= 4 * BATCH:
+                        for near, target in _stretches(waiting, BATCH):
+                            _improve(own, near, target, squares)
+                        seen, waiting, size = seen + size, [], 0
+            for near, target in _stretches(waiting, max(size, 1)):
+                _improve(own, near, target, squares)
+            seen += size
             if seen:
                 values = np.concatenate([w.ravel() for w in own.weights]).astype(np.float64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values * seen), pa.array(np.full(len(values), seen))], ["i", "v", "n"])
@@ -193,30 +234,30 @@ def score(docs: DataFrame, model: LanguageModel, text_col: str = "text", id_col:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, shared, done, size = [], [], 0, 0
-            sums, waiting = np.zeros(len(batch)), []
+            sums, waiting, owners, held = np.zeros(len(batch)), [], [], 0
 
             def add_up() -> None:
-                near, target, owner = (np.concatenate(x) for x in zip(*waiting))
-                for k in range(0, len(near), BATCH):
-                    part = slice(k, k + BATCH)
-                    np.add.at(sums, owner[part], net.log_probabilities(near[part], target[part]))
+                owner = np.repeat(owners, [len(w) for w in waiting])
+                for near, target in _stretches(waiting, BATCH):
+                    part, owner = owner[: len(target)], owner[len(target) :]
+                    sums[part[0] : part[-1] + 1] += np.bincount(part - part[0], net.log_probabilities(near, target))
                 waiting.clear()
+                owners.clear()
 
             for i, text in enumerate(batch.column(1), 1):
                 words = _words(text.as_py())
                 classes = net.classes(words)
-                for k in range(0, len(classes), PIECE):
-                    at = np.arange(k, min(k + PIECE, len(classes)))
-                    first = max(k - AROUND, 0)
-                    waiting.append((_windows(classes[first : k + PIECE + AROUND], at - first), classes[at], np.full(len(at), i - 1)))
-                    if sum(len(x[1]) for x in waiting) >= BATCH:
-                        add_up()
+                waiting.append(classes)
+                owners.append(i - 1)
+                held += len(classes)
+                if held >= PIECE:
+                    add_up()
+                    held = 0
                 counts.append(len(classes))
                 shared.append(np.unique(words[classes >= OWN], return_counts=True))
                 size += len(shared[-1][0])
                 if size >= WORDS_AT_ONCE or i == len(batch):
-                    if waiting:
-                        add_up()
+                    add_up()
                     ends = np.cumsum([0, *(len(w) for w, _ in shared)]).astype(np.int32)
                     word, times = (pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(c))) for c in zip(*shared))
                     yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, i - done), pa.array(counts, pa.int64()), pa.array(sums[done:i]), word, times],

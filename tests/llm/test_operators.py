@@ -286,6 +286,15 @@ def test_likelihood_tells_words_of_a_class_apart(spark):
     assert len(compared) > 3
 
 
+def test_likelihood_finds_the_class_of_each_frequent_word():
+    """Words whose numbers begin alike, the lowest and the highest number among them."""
+    frequent = np.sort(np.array([-(1 << 63), -5, -1, 0, 3, 4, 1 << 50, (1 << 50) + 1, (1 << 63) - 1], np.int64))
+    net = pseudo_likelihood.WindowNetwork(frequent, [])
+    assert net.classes(frequent).tolist() == list(range(len(frequent)))
+    others = np.array([-6, -2, 1, 5, (1 << 50) + 2, (1 << 63) - 2], np.int64)
+    assert net.classes(others).tolist() == (pseudo_likelihood.OWN + others % pseudo_likelihood.SHARED).tolist()
+
+
 def test_likelihood_learns_from_every_word(spark, monkeypatch):
     """Texts of one and two words count as well."""
     texts = ["one", "one two", "one two three four five six seven eight nine"]
