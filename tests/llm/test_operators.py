@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from dashlake.llm import bpe, exact_dedup, extraction, fingerprints, jobs, language, mixing, near_dedup, pseudo_likelihood, quality, repeats
+from dashlake.llm import bpe, exact_dedup, extraction, fingerprints, jobs, language, mixing, near_dedup, pseudo_likelihood, quality, repeats, shingles
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, name string, _id long, size int, key string"
 SPACES = re.compile("[\x20\x09-\x0D]+")
@@ -308,6 +308,33 @@ def test_likelihood_learns_from_every_word(spark, monkeypatch):
     pseudo_likelihood.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1))
 
 
+@pytest.mark.parametrize("slots", [2, 1 << 20])
+def test_likelihood_looks_up_common_words_and_joins_the_others(spark, monkeypatch, slots):
+    """The scores are the same whether all words, some or none are common, and where common words share a slot."""
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(600)]
+    texts = [" ".join(rng.choices(words, [1 / (i + 1) for i in range(600)], k=n)) for n in (3000, 0, 500, 1, 40)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    monkeypatch.setattr(pseudo_likelihood, "SLOTS", slots)
+    found, common = [], []
+    for most in (1, 2000, 1 << 20):
+        monkeypatch.setattr(pseudo_likelihood, "COMMON", most)
+        model = pseudo_likelihood.train(table)
+        common.append(len(model.common[0]))
+        found.append([r.log_likelihood for r in pseudo_likelihood.score(table, model).orderBy("doc_id").collect()])
+    assert common[0] == 0 < common[1] < common[2] == model.counts.count()
+    assert found[1] == pytest.approx(found[0]) and found[2] == pytest.approx(found[0])
+
+
+def test_words_hashed_together_are_those_of_each_text():
+    texts = ["One two", None, "", " ", "three", "x" * 40000 + " y", "\0 a\tb", "é ü", *["many short texts "] * 5000]
+    parts = [*shingles.word_hashes_by_text(texts)]
+    alone = [shingles.word_hashes(t) for t in texts]
+    assert np.concatenate([n for _, n in parts]).tolist() == [len(w) for w in alone]
+    assert np.array_equal(np.concatenate([w for w, _ in parts]), np.concatenate(alone))
+    assert len(parts) < 10
+
+
 PAGE = """<html><head><title>T</title><script>if (a < b) {{ x("</p>") }}</script></head><body><nav><a href="/">Home</a> <a>News</a></nav>
 <{tag}><h1>A  title</h1><p>First&nbsp;part &amp; <b>mo</b>re words of it.</p><div class="ad">Buy this now</div><p>Second<br>part.</p></{tag}>
 <div class="comments"><p>I liked reading this a lot, thanks for it</p></div><footer>&copy; us</footer></body></html>"""
